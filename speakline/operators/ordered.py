@@ -122,3 +122,29 @@ def with_previous(
         *[F.col(c).alias(prefix + c) for c in columns],
     )
     return df.join(prev, [*keys, index], "left")
+
+
+def with_next(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    column: str,
+    name: str,
+    block: Column,
+) -> DataFrame:
+    """Add `name`: the value of `column` on the next row in `order` within `keys`
+    (null on the last row). `column` must be non-null."""
+    keys = list(keys)
+    staged = df.withColumn(BLOCK, block)
+    heads = staged.groupBy(*keys, BLOCK).agg(F.min_by(column, order).alias("_head"))
+    following = heads.select(
+        *keys,
+        BLOCK,
+        F.lead("_head").over(Window.partitionBy(*keys).orderBy(BLOCK)).alias("_next_head"),
+    )
+    inner = Window.partitionBy(*keys, BLOCK).orderBy(order)
+    return (
+        staged.join(following, [*keys, BLOCK])
+        .withColumn(name, F.coalesce(F.lead(column).over(inner), F.col("_next_head")))
+        .drop("_next_head", BLOCK)
+    )

@@ -27,16 +27,17 @@ def run_segments(
 
     `doc_table` is the output of `parse_docs_table`; `runs` holds
     (recording_id, run_id). Returns (segments, problems): segments
-    have (recording_id, run_id, seg_no, source_id, words); problems have
+    have (recording_id, run_id, source_id, seg_no, start, end, text, words); problems have
     (recording_id, run_id, reason) with reason 'no_words' when a delivered
     segment has no word list, else 'bad_document' when a document is unreadable.
     """
     keys = ["recording_id", "run_id"]
     seg = distinct_segments(segments).join(runs, keys, "left_semi")
     doc_segs, doc_bad = split_docs(doc_table.join(runs, keys, "left_semi"))
-    unified = seg.select(
-        *keys, "seg_no", F.col("segment_id").alias("source_id"), "words"
-    ).unionByName(doc_segs.select(*keys, "seg_no", F.col("doc_id").alias("source_id"), "words"))
+    fields = ["seg_no", "start", "end", "text", "words"]
+    unified = seg.select(*keys, F.col("segment_id").alias("source_id"), *fields).unionByName(
+        doc_segs.select(*keys, F.col("doc_id").alias("source_id"), *fields)
+    )
     problems = (
         seg.where(F.col("words").isNull())
         .select(*keys, F.lit(1).alias("rank"))

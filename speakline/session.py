@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +26,39 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "speak
     )
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors (Arrow UDFs and the file writer run there).
+
+    The package is zipped once per application and added with `addPyFile`,
+    which serves it to every executor, as `--py-files` would.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="speakline-pkg-")
+    archive = os.path.join(folder, "speakline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as z:
+        for base, dirs, files in os.walk(package):
+            dirs[:] = [d for d in dirs if d != "__pycache__"]
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(package)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
+
+
 def configure(spark: SparkSession) -> None:
-    """Session settings every job relies on: UTC timestamps and adaptive execution."""
+    """Session settings every job relies on: UTC timestamps, adaptive execution, and the
+    package on the executors."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    ship_package(spark)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
