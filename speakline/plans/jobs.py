@@ -22,7 +22,7 @@ from speakline.plans import exports, requests as req, status
 from speakline.plans.pipeline import Pipeline
 from speakline.session import configure, work_dir
 from speakline.sources import deliveries, probes, recordings as rec
-from speakline.sources.archive import Archive
+from speakline.sources.archive import Archive, snapshot
 from speakline.sources.files import write_files
 from speakline.sources.transcripts import ingest_transcript_segments as _ingest
 from speakline.sources.transcripts import parse_transcript_docs as _parse_docs
@@ -31,9 +31,22 @@ from speakline.sources.transcripts import parse_transcript_docs as _parse_docs
 DEFAULT_TERM = "drani"
 
 
+# Pipelines already built in this application, by archive folder and its file listing.
+_PIPELINES: dict[tuple[str, str, tuple], Pipeline] = {}
+
+
 def pipeline(spark: SparkSession, root: str) -> Pipeline:
+    """The stage tables for the archive at `root`.
+
+    Stages are written once and shared by every job of the application that
+    reads the same archive; a change to any input file (new, removed, resized or
+    touched) starts a fresh pipeline.
+    """
     configure(spark)
-    return Pipeline(Archive.load(spark, root))
+    key = (spark.sparkContext.applicationId, root, snapshot(root))
+    if key not in _PIPELINES:
+        _PIPELINES[key] = Pipeline(Archive.load(spark, root))
+    return _PIPELINES[key]
 
 
 def _archive(spark: SparkSession, root: str) -> Archive:

@@ -13,6 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from speakline.sources import schemas
 
+def snapshot(root: str) -> tuple:
+    """(path, size, modification time) of every file under `root`, sorted.
+
+    Two equal snapshots mean the archive has not changed, so stage tables
+    built from it can be reused.
+    """
+    from pyarrow import fs
+
+    if "://" in root:
+        filesystem, base = fs.FileSystem.from_uri(root)
+    else:
+        filesystem, base = fs.LocalFileSystem(), root[len("file:"):] if root.startswith("file:") else root
+    infos = filesystem.get_file_info(fs.FileSelector(base, recursive=True, allow_not_found=True))
+    return tuple(sorted((i.path, i.size, i.mtime_ns) for i in infos if i.type == fs.FileType.File))
+
+
 TABLES = (
     "recordings",
     "model_runs",

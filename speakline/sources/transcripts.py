@@ -42,7 +42,11 @@ def ingest_transcript_segments(segments: DataFrame) -> tuple[DataFrame, DataFram
     is changed. The quarantine lists segments whose words are missing
     ('no_words') or hold a word with a null start or end ('null_time').
     """
-    seg = distinct_segments(segments)
+    return segment_rows(distinct_segments(segments))
+
+
+def segment_rows(seg: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(table rows, quarantine rows) of segments that are already distinct."""
     table = seg.select(
         "segment_id",
         "recording_id",
