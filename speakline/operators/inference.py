@@ -1,0 +1,291 @@
+"""Transcription, diarization and media probing as Spark jobs over the manifest.
+
+The models themselves are third-party libraries that work on one audio file at a
+time. These jobs run them where the data is: each task gets an Arrow batch of
+recordings, loads the backend once per Python worker (cached by backend and
+settings, so later batches reuse it), and emits typed rows. A failure on one
+file becomes an `error` value on that recording's row; it never fails the job.
+
+A backend is any object with:
+
+    key() -> hashable                  settings that identify a loaded model
+    load() -> model                    called once per worker and key
+    transcribe(model, path, options) -> {"language": str, "segments": [...]}
+        segments as the model writes them: start, end, text, words (start, end, word)
+    diarize(model, path, hints) -> [(start_s, end_s, label), ...] in track order
+    probe(model, path) -> (return_code, stdout, stderr)
+
+Only the methods a job needs must exist. Backends are passed by value to the
+executors, so they must be picklable and import their libraries lazily.
+"""
+
+from __future__ import annotations
+
+import subprocess
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from speakline.functions.timecode import seconds_to_ms
+from speakline.sources.schemas import WORDS
+
+# Models loaded in this Python worker, by backend key.
+_MODELS: dict = {}
+
+
+def _model(backend):
+    key = backend.key()
+    if key not in _MODELS:
+        _MODELS[key] = backend.load()
+    return _MODELS[key]
+
+
+TRANSCRIBE_OPTIONS = {
+    "language": None,
+    "beam_size": None,
+    "condition_on_previous_text": True,
+    "word_timestamps": True,
+}
+
+TRANSCRIPTS = (
+    "recording_id bigint, language string, "
+    f"segments array<struct<start:double,end:double,text:string,words:{WORDS}>>, error string"
+)
+
+
+def transcribe_recordings(recordings: DataFrame, backend, **options) -> DataFrame:
+    """One word-timed transcript per recording, or an error.
+
+    `recordings` needs recording_id and path. Options default as in
+    TRANSCRIBE_OPTIONS, then keyword arguments; columns of `recordings` named
+    like an option (language, beam_size, ...) override both per recording
+    where they are not null, so each run can carry its own settings.
+    """
+    opts = {**TRANSCRIBE_OPTIONS, **options}
+    per_row = [c for c in TRANSCRIBE_OPTIONS if c in recordings.columns]
+    cols = ["recording_id", "path", *per_row]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = _model(backend)
+        for pdf in batches:
+            out = []
+            for row in pdf.to_dict("records"):
+                per = dict(opts)
+                for c in per_row:
+                    v = row[c]
+                    if v is not None and not (isinstance(v, float) and pd.isna(v)):
+                        per[c] = v.item() if hasattr(v, "item") else v
+                row = pd.Series(row)
+                try:
+                    result = backend.transcribe(model, row.path, per)
+                    segs = [
+                        {
+                            "start": float(s["start"]),
+                            "end": float(s["end"]),
+                            "text": s["text"],
+                            "words": None if s.get("words") is None else [
+                                {"start": w.get("start"), "end": w.get("end"), "word": w["word"]}
+                                for w in s["words"]
+                            ],
+                        }
+                        for s in result["segments"]
+                    ]
+                    out.append((row.recording_id, result.get("language"), segs, None))
+                except Exception as e:
+                    out.append((row.recording_id, None, None, f"{type(e).__name__}: {e}"))
+            yield pd.DataFrame(out, columns=["recording_id", "language", "segments", "error"])
+
+    return recordings.select(*cols).mapInPandas(run, TRANSCRIPTS)
+
+
+def transcript_segments(transcripts: DataFrame) -> DataFrame:
+    """Transcripts as rows shaped like the delivered segment feed (seg_no from 0)."""
+    return transcripts.where(F.col("error").isNull()).select(
+        "recording_id", F.posexplode("segments").alias("seg_no", "s")
+    ).select(
+        "recording_id",
+        F.col("seg_no").cast("long").alias("seg_no"),
+        F.col("s.start").alias("start"),
+        F.col("s.end").alias("end"),
+        F.col("s.text").alias("text"),
+        F.col("s.words").alias("words"),
+    )
+
+
+DIARIZATION = "recording_id bigint, turns array<struct<start:double,end:double,speaker:string>>, error string"
+
+
+def diarize_recordings(recordings: DataFrame, hints: DataFrame, backend) -> DataFrame:
+    """Speaker turns per recording, honouring the resolved hints.
+
+    `hints` is the output of `resolve_speaker_hints` (mode, num_speakers,
+    min_speakers, max_speakers, conflict). A recording whose hints conflict is
+    not run and gets an error. Returns one row per recording with its turns in
+    track order (seconds), or an error.
+    """
+    work = recordings.select("recording_id", "path").join(
+        hints.select("recording_id", "mode", "num_speakers", "min_speakers", "max_speakers", "conflict"),
+        "recording_id",
+        "left",
+    )
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = _model(backend)
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                if row.conflict is True:
+                    out.append((row.recording_id, None, "conflicting speaker hints"))
+                    continue
+                given = {
+                    "num_speakers": row.num_speakers if row.mode == "exact" else None,
+                    "min_speakers": row.min_speakers if row.mode == "range" else None,
+                    "max_speakers": row.max_speakers if row.mode == "range" else None,
+                }
+                given = {k: int(v) for k, v in given.items() if v is not None and not pd.isna(v)}
+                try:
+                    turns = [
+                        {"start": float(a), "end": float(b), "speaker": str(label)}
+                        for a, b, label in backend.diarize(model, row.path, given)
+                    ]
+                    out.append((row.recording_id, turns, None))
+                except Exception as e:
+                    out.append((row.recording_id, None, f"{type(e).__name__}: {e}"))
+            yield pd.DataFrame(out, columns=["recording_id", "turns", "error"])
+
+    return work.mapInPandas(run, DIARIZATION)
+
+
+def turn_rows(diarization: DataFrame) -> DataFrame:
+    """Diarization results as typed turns: turn_idx in track order, times in ms."""
+    return diarization.where(F.col("error").isNull()).select(
+        "recording_id", F.posexplode("turns").alias("turn_idx", "t")
+    ).select(
+        "recording_id",
+        F.col("turn_idx").cast("long").alias("turn_idx"),
+        seconds_to_ms(F.col("t.start")).alias("start_ms"),
+        seconds_to_ms(F.col("t.end")).alias("end_ms"),
+        F.col("t.speaker").alias("speaker"),
+    )
+
+
+PROBES = "recording_id bigint, return_code int, stdout string, stderr string, probed_at timestamp_ntz"
+
+
+def probe_recordings(recordings: DataFrame, backend) -> DataFrame:
+    """One probe result per recording, shaped like the probe feed."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model = _model(backend)
+        for pdf in batches:
+            out = []
+            for row in pdf.itertuples(index=False):
+                try:
+                    code, stdout, stderr = backend.probe(model, row.path)
+                except Exception as e:
+                    code, stdout, stderr = -1, "", f"{type(e).__name__}: {e}"
+                out.append((row.recording_id, int(code), stdout, stderr, pd.Timestamp.utcnow().tz_localize(None)))
+            yield pd.DataFrame(out, columns=["recording_id", "return_code", "stdout", "stderr", "probed_at"])
+
+    return recordings.select("recording_id", "path").mapInPandas(run, PROBES)
+
+
+class FFProbe:
+    """Media probing with the `ffprobe` command, called with an argument list (no shell)."""
+
+    def __init__(self, command: str = "ffprobe", timeout_s: float = 120.0):
+        self.command = command
+        self.timeout_s = timeout_s
+
+    def key(self):
+        return ("ffprobe", self.command)
+
+    def load(self):
+        return None
+
+    def probe(self, model, path: str):
+        args = [self.command, "-v", "error", "-print_format", "json", "-show_format", "-show_streams", path]
+        try:
+            done = subprocess.run(args, capture_output=True, text=True, timeout=self.timeout_s)
+        except FileNotFoundError as e:
+            return 127, "", str(e)
+        return done.returncode, done.stdout, done.stderr
+
+
+class WhisperBackend:
+    """Speech recognition with the faster-whisper package, when it is installed."""
+
+    def __init__(self, model: str = "base", device: str = "auto", threads: int = 8):
+        self.model, self.device, self.threads = model, device, threads
+
+    def key(self):
+        return ("whisper", self.model, self.device, self.threads)
+
+    def load(self):
+        from faster_whisper import WhisperModel
+
+        return WhisperModel(self.model, device=self.device, cpu_threads=self.threads)
+
+    def transcribe(self, model, path: str, options: dict):
+        segments, info = model.transcribe(
+            path,
+            language=options.get("language"),
+            beam_size=options.get("beam_size") or 5,
+            condition_on_previous_text=options.get("condition_on_previous_text", True),
+            word_timestamps=options.get("word_timestamps", True),
+        )
+        out = []
+        for s in segments:
+            words = None
+            if s.words is not None:
+                words = [{"start": w.start, "end": w.end, "word": w.word} for w in s.words]
+            out.append({"start": s.start, "end": s.end, "text": s.text, "words": words})
+        return {"language": info.language, "segments": out}
+
+
+class PyannoteBackend:
+    """Speaker diarization with the pyannote.audio package, when it is installed.
+
+    The access token for the model hub is read by the package from its usual
+    environment setting; it is never passed through Spark.
+    """
+
+    def __init__(self, pipeline: str = "pyannote/speaker-diarization-3.1"):
+        self.pipeline = pipeline
+
+    def key(self):
+        return ("pyannote", self.pipeline)
+
+    def load(self):
+        from pyannote.audio import Pipeline
+
+        return Pipeline.from_pretrained(self.pipeline)
+
+    def diarize(self, model, path: str, hints: dict):
+        annotation = model(path, **hints)
+        return [(t.start, t.end, label) for t, _, label in annotation.itertracks(yield_label=True)]
+
+
+def probe_summary(probes: DataFrame) -> DataFrame:
+    """Duration and stream count from probe output, for quick checks of a probe job."""
+    return probes.select(
+        "recording_id",
+        "return_code",
+        F.expr("try_cast(get_json_object(stdout, '$.format.duration') as double)").alias("duration_s"),
+        F.coalesce(F.json_array_length(F.get_json_object("stdout", "$.streams")), F.lit(0)).alias("n_streams"),
+    )
+
+
+__all__ = [
+    "FFProbe",
+    "PyannoteBackend",
+    "WhisperBackend",
+    "diarize_recordings",
+    "probe_recordings",
+    "probe_summary",
+    "transcribe_recordings",
+    "transcript_segments",
+    "turn_rows",
+]

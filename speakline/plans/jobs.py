@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speakline.operators import analysis
+from speakline.operators import agreement, analysis
 from speakline.operators.cues import DEFAULT_WORDS_PER_LINE, merge_adjacent_cues
 from speakline.operators.intervals import turn_overlap_time as _overlap
 from speakline.operators.render import srt_documents, transcript_documents
-from speakline.operators.runs import TRANSCRIBE, previous_ok_run, run_history as _history
+from speakline.operators.runs import DIARIZE, TRANSCRIBE, previous_ok_run, run_history as _history
 from speakline.operators.runs import select_current_runs as _current
 from speakline.operators.words import number_words, run_segments
 from speakline.plans import exports, requests as req, status
@@ -26,6 +26,7 @@ from speakline.sources.archive import Archive, snapshot
 from speakline.sources.files import write_files
 from speakline.sources.transcripts import ingest_transcript_segments as _ingest
 from speakline.sources.transcripts import parse_transcript_docs as _parse_docs
+from speakline.sources.turns import parse_turn_files
 
 # Search term used when keyword_search runs without one.
 DEFAULT_TERM = "drani"
@@ -411,6 +412,22 @@ def transcription_run_diff(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def diarization_run_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Current against previous successful diarization: do they give sentences the same speaker?"""
+    p = pipeline(spark, root)
+    pairs = previous_ok_run(p.archive.model_runs, DIARIZE)
+    runs = pairs.select("recording_id", F.col("current_run").alias("run_id")).unionByName(
+        pairs.select("recording_id", F.col("previous_run").alias("run_id"))
+    )
+    turns, _ = parse_turn_files(p.archive.turn_lines, runs)
+
+    def side(column: str) -> DataFrame:
+        chosen = pairs.select("recording_id", F.col(column).alias("run_id"))
+        return turns.join(chosen, ["recording_id", "run_id"], "left_semi").drop("run_id")
+
+    return agreement.run_agreement(p.sentences, side("current_run"), side("previous_run"), pairs)
+
+
 # Status ----------------------------------------------------------------------------------
 
 

@@ -1,0 +1,169 @@
+"""Audio to subtitles for a whole archive, running only the stages each recording needs.
+
+    pending stages ─┬─ probe ──────── probe_results rows ─┐
+                    ├─ transcribe ─── model_runs + transcript_segments rows ─┼─ merged archive ─ render
+                    └─ diarize ────── model_runs + turn_lines rows ──────────┘
+
+The stages still needed come from `status.pending_work_queue`. Each stage runs
+its backend (see `operators.inference`) over just those recordings, and the
+results are written as new deliveries in the archive's own shapes under
+`<out>/<table>.parquet`, so later jobs read them like any other delivery.
+Rendering then fulfils the latest render requests over the archive plus the new
+deliveries. Model options of a re-run come from the recording's latest run of
+that kind; speaker hints from the manifest.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from speakline.operators import inference
+from speakline.operators.runs import DIARIZE, TRANSCRIBE
+from speakline.plans import requests as req
+from speakline.plans import status
+from speakline.plans.pipeline import Pipeline
+from speakline.session import configure, write_table
+from speakline.sources import recordings as rec
+from speakline.sources.archive import Archive
+from speakline.sources.files import write_files
+
+SUMMARY = "recording_id bigint, stage string, outcome string, detail string"
+
+
+def _id(*cols) -> F.Column:
+    """A positive 63-bit id from a hash of the given columns."""
+    return F.abs(F.xxhash64(*cols)).cast("long")
+
+
+def _run_rows(results: DataFrame, kind: str, model: str, batch: int, now: dt.datetime) -> DataFrame:
+    stamp = F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz")
+    return results.select(
+        _id("recording_id", F.lit(kind), F.lit(batch)).alias("run_id"),
+        "recording_id",
+        F.lit(kind).alias("kind"),
+        F.lit(model).alias("model"),
+        F.lit(None).cast("string").alias("language"),
+        F.lit(None).cast("int").alias("beam_size"),
+        F.lit(None).cast("boolean").alias("condition_on_previous_text"),
+        F.lit(None).cast("boolean").alias("word_timestamps"),
+        F.lit(None).cast("int").alias("speaker_count"),
+        F.lit(None).cast("int").alias("min_speakers"),
+        F.lit(None).cast("int").alias("max_speakers"),
+        F.when(F.col("error").isNull(), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
+        stamp.alias("started_at"),
+        stamp.alias("finished_at"),
+        F.col("error"),
+    )
+
+
+def process_recordings(
+    spark: SparkSession,
+    archive: Archive,
+    out: str,
+    prober=None,
+    transcriber=None,
+    diarizer=None,
+    batch: int = 0,
+    model: str = "base",
+    diarization_model: str = "diarization",
+) -> DataFrame:
+    """Run the stages each recording still needs, write them as new deliveries, then render.
+
+    Stages whose backend is None are skipped. Returns one row per stage run
+    per recording (outcome 'ok' or 'failed' with the error) and one per
+    recording rendered (outcome 'written', detail the number of files).
+    """
+    configure(spark)
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    base = Pipeline(archive)
+    quarantine = status.quarantine_inputs(base.transcript_problems, base.turn_quarantine)
+    pending = write_table(
+        status.pending_work_queue(archive.recordings, archive.model_runs, archive.probe_results, quarantine),
+        "pending_stages",
+    )
+    recordings = archive.recordings
+
+    def needing(stage: str) -> DataFrame:
+        return recordings.join(pending.where(F.col("stage") == stage), "recording_id", "left_semi")
+
+    summary = []
+    new = {}
+    if prober is not None:
+        probes = write_table(inference.probe_recordings(needing("probe"), prober), "new_probes")
+        new["probe_results"] = probes.select(
+            _id("recording_id", F.lit("probe"), F.lit(batch)).alias("probe_id"),
+            "recording_id", "return_code", "stdout", "stderr", "probed_at",
+        )
+        summary.append(probes.select(
+            "recording_id", F.lit("probe").alias("stage"),
+            F.when(F.col("return_code") == 0, "ok").otherwise("failed").alias("outcome"),
+            F.when(F.col("return_code") != 0, F.col("stderr")).alias("detail"),
+        ))
+    if transcriber is not None:
+        latest = archive.model_runs.where(F.col("kind") == TRANSCRIBE).groupBy("recording_id").agg(
+            F.max_by(
+                F.struct("language", "beam_size", "condition_on_previous_text", "word_timestamps"),
+                F.struct("started_at", "run_id"),
+            ).alias("o")
+        ).select("recording_id", "o.*")
+        work = needing(TRANSCRIBE).select("recording_id", "path", F.col("language").alias("hint")).join(
+            latest, "recording_id", "left"
+        ).withColumn("language", F.coalesce("language", "hint"))
+        transcripts = write_table(inference.transcribe_recordings(work, transcriber), "new_transcripts")
+        runs = _run_rows(transcripts, TRANSCRIBE, model, batch, now)
+        segments = inference.transcript_segments(transcripts).join(
+            runs.select("recording_id", "run_id"), "recording_id"
+        )
+        new["model_runs"] = runs
+        new["transcript_segments"] = segments.select(
+            _id("run_id", "seg_no").alias("segment_id"), "recording_id", "run_id", "seg_no",
+            "start", "end", "text", "words",
+            F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("written_at"),
+        )
+        summary.append(transcripts.select(
+            "recording_id", F.lit(TRANSCRIBE).alias("stage"),
+            F.when(F.col("error").isNull(), "ok").otherwise("failed").alias("outcome"),
+            F.col("error").alias("detail"),
+        ))
+    if diarizer is not None:
+        hints = rec.resolve_speaker_hints(recordings)
+        diarized = write_table(inference.diarize_recordings(needing(DIARIZE), hints, diarizer), "new_turns")
+        runs = _run_rows(diarized, DIARIZE, diarization_model, batch, now)
+        turns = inference.turn_rows(diarized).join(runs.select("recording_id", "run_id"), "recording_id")
+        new["model_runs"] = runs if "model_runs" not in new else new["model_runs"].unionByName(runs)
+        new["turn_lines"] = turns.select(
+            _id("run_id", "turn_idx").alias("line_id"), "recording_id", "run_id",
+            F.col("turn_idx").alias("line_no"),
+            F.concat_ws(",", F.col("start_ms").cast("string"), F.col("end_ms").cast("string"), "speaker")
+            .alias("line"),
+            F.lit(now.isoformat(sep=" ")).cast("timestamp_ntz").alias("written_at"),
+        )
+        summary.append(diarized.select(
+            "recording_id", F.lit(DIARIZE).alias("stage"),
+            F.when(F.col("error").isNull(), "ok").otherwise("failed").alias("outcome"),
+            F.col("error").alias("detail"),
+        ))
+
+    stored = {}
+    for name, df in new.items():
+        df.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+        stored[name] = spark.read.parquet(f"{out}/{name}.parquet")
+    merged = archive.replace(**{
+        name: archive.table(name).unionByName(df.select(*archive.table(name).columns))
+        for name, df in stored.items()
+    })
+    after = Pipeline(merged)
+    files, _ = req.fulfil_render_requests(after.cues, merged.render_requests)
+    files = write_table(files, "rendered_files")
+    write_files(files, f"{out}/rendered")
+    summary.append(files.groupBy("recording_id").agg(F.count(F.lit(1)).alias("n")).select(
+        "recording_id", F.lit("render").alias("stage"), F.lit("written").alias("outcome"),
+        F.col("n").cast("string").alias("detail"),
+    ))
+    result = summary[0]
+    for df in summary[1:]:
+        result = result.unionByName(df)
+    return result
