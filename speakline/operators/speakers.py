@@ -20,50 +20,50 @@ def containment_matches(sentences: DataFrame, turns: DataFrame) -> DataFrame:
     A turn contains a sentence when turn.start_ms <= sentence.start_ms and
     sentence.end_ms <= turn.end_ms, both ends inclusive; null bounds never match.
 
-    Rather than comparing every sentence of a recording with every turn, each
-    sentence goes to the time bucket of its start, and each turn is repeated over
-    the buckets it covers. A containing turn always covers the bucket of the
-    sentence's start, so every match is found exactly once. Turn repetition is
-    clipped to the buckets where the recording's sentences start, so a turn with
-    a wild end time cannot blow up.
+    Rather than comparing every sentence of a recording with every turn, time
+    is cut into buckets of BUCKET_MS. Each sentence and each turn is repeated
+    over the buckets its span [min(start, end), max(start, end)] covers; the two
+    spans of a containing pair always meet (this holds for reversed word times
+    too), and the pair is kept only in the first bucket both cover, so every
+    match is found exactly once by an equi-join on (recording_id, bucket). Turn
+    repetition is clipped to the buckets where the recording's sentences lie, so
+    a turn with a wild end time cannot blow up.
     """
+    def span(prefix: str):
+        lo = F.least(F.col("start_ms"), F.col("end_ms"))
+        hi = F.greatest(F.col("start_ms"), F.col("end_ms"))
+        return [
+            F.col("start_ms").alias(f"{prefix}_start"),
+            F.col("end_ms").alias(f"{prefix}_end"),
+            F.floor(lo / F.lit(BUCKET_MS)).cast("long").alias(f"{prefix}_b0"),
+            F.floor(hi / F.lit(BUCKET_MS)).cast("long").alias(f"{prefix}_b1"),
+        ]
+
     s = sentences.where(F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull()).select(
-        "recording_id",
-        "sentence_id",
-        F.col("start_ms").alias("s_start"),
-        F.col("end_ms").alias("s_end"),
-        F.floor(F.col("start_ms") / F.lit(BUCKET_MS)).cast("long").alias("bucket"),
-    )
-    span = s.groupBy("recording_id").agg(
-        F.min("bucket").alias("lo"), F.max("bucket").alias("hi")
+        "recording_id", "sentence_id", *span("s")
     )
+    bounds = s.groupBy("recording_id").agg(F.min("s_b0").alias("lo"), F.max("s_b1").alias("hi"))
+    s = s.withColumn("bucket", F.explode(F.sequence("s_b0", "s_b1")))
     t = (
-        turns.where(F.col("end_ms") >= F.col("start_ms"))
-        .join(span, "recording_id")
-        .select(
-            "recording_id",
-            "turn_idx",
-            "speaker",
-            F.col("start_ms").alias("t_start"),
-            F.col("end_ms").alias("t_end"),
-            F.greatest(F.floor(F.col("start_ms") / F.lit(BUCKET_MS)).cast("long"), F.col("lo")).alias(
-                "b0"
-            ),
-            F.least(F.floor(F.col("end_ms") / F.lit(BUCKET_MS)).cast("long"), F.col("hi")).alias("b1"),
+        turns.where(F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull())
+        .select("recording_id", "turn_idx", "speaker", *span("t"))
+        .join(bounds, "recording_id")
+        .where((F.col("t_b0") <= F.col("hi")) & (F.col("t_b1") >= F.col("lo")))
+        .withColumn(
+            "bucket",
+            F.explode(F.sequence(F.greatest("t_b0", "lo"), F.least("t_b1", "hi"))),
         )
-        .where(F.col("b0") <= F.col("b1"))
-        .select(
-            "recording_id",
-            "turn_idx",
-            "speaker",
-            "t_start",
-            "t_end",
-            F.explode(F.sequence("b0", "b1")).alias("bucket"),
+        .drop("lo", "hi")
+    )
+    return (
+        s.join(t, ["recording_id", "bucket"])
+        .where(
+            (F.col("t_start") <= F.col("s_start"))
+            & (F.col("s_end") <= F.col("t_end"))
+            & (F.col("bucket") == F.greatest("s_b0", "t_b0"))
         )
+        .select("recording_id", "sentence_id", "turn_idx", "speaker")
     )
-    return s.join(t, ["recording_id", "bucket"]).where(
-        (F.col("t_start") <= F.col("s_start")) & (F.col("s_end") <= F.col("t_end"))
-    ).select("recording_id", "sentence_id", "turn_idx", "speaker")
 
 
 def attribute_speakers(sentences: DataFrame, turns: DataFrame) -> DataFrame:

@@ -36,20 +36,22 @@ def bucket_of(recording_id, buckets: int = DEFAULT_BUCKETS):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """True when a Parquet table is stored at `path`."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    """True when a table has been written at `path` (its folder exists)."""
+    from pyarrow import fs
+
+    if "://" in path:
+        filesystem, base = fs.FileSystem.from_uri(path)
+    else:
+        filesystem, base = fs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
+    return filesystem.get_file_info(base).type == fs.FileType.Directory
 
 
 def read_cue_table(spark: SparkSession, path: str, schema: str = CUES) -> DataFrame:
-    """The stored rows, without the bucket column."""
+    """The stored rows, without the bucket column (an empty table reads as no rows)."""
     columns = spark.createDataFrame([], schema).columns
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*columns)
+    return spark.read.schema(f"{schema}, {BUCKET} int").parquet(path).select(*columns)
 
 
 def _write_buckets(
@@ -100,7 +102,7 @@ def replace_recordings(
         return
     scope = scope.select("recording_id").distinct()
     touched = scope.select(bucket_of("recording_id", buckets).alias(BUCKET)).distinct()
-    stored = spark.read.parquet(path)
+    stored = spark.read.schema(f"{schema}, {BUCKET} int").parquet(path)
     kept = (
         stored.join(F.broadcast(touched), BUCKET, "left_semi")
         .join(scope, "recording_id", "left_anti")
@@ -109,7 +111,7 @@ def replace_recordings(
     new_rows = kept.unionByName(fresh.join(scope, "recording_id", "left_semi").select(*columns))
     staging = work_dir(spark, "table_staging")
     _write_buckets(new_rows, staging, buckets, "overwrite", columns=columns, order=order)
-    staged = spark.read.parquet(staging)
+    staged = spark.read.schema(f"{schema}, {BUCKET} int").parquet(staging)
     _write_buckets(
         staged.select(*columns), path, buckets, "overwrite", dynamic=True, columns=columns, order=order
     )

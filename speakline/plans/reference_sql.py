@@ -136,3 +136,76 @@ LANGUAGE_HINT_MISMATCH_SQL = """SELECT m.run_id, m.recording_id, m.language AS r
 FROM model_runs m JOIN recordings r USING (recording_id)
 WHERE m.kind = 'transcribe' AND m.language IS NOT NULL AND r.language IS NOT NULL
   AND lower(trim(m.language)) <> lower(trim(r.language))"""
+
+INGESTED_SEGMENTS_SQL = """SELECT segment_id, recording_id, run_id, seg_no, start, "end", text,
+  CAST(len(words) AS INTEGER) AS n_words, words IS NOT NULL AS has_words, written_at
+FROM (SELECT DISTINCT ON (segment_id) * FROM transcript_segments)"""
+
+_CHOSEN_PROBES = """WITH ok AS (
+  SELECT * FROM probe_results
+  WHERE return_code = 0 AND json_valid(stdout) AND json_type(stdout) = 'OBJECT'),
+chosen AS (
+  SELECT recording_id, arg_max(probe_id, (probed_at, probe_id)) AS probe_id FROM ok GROUP BY recording_id),
+media AS (
+  SELECT c.recording_id, c.probe_id,
+    TRY_CAST(json_extract_string(p.stdout, '$.format.duration') AS DOUBLE) AS duration_s,
+    json_extract_string(p.stdout, '$.format.format_name') AS format_name,
+    CAST(coalesce(json_array_length(p.stdout, '$.streams'), 0) AS INTEGER) AS n_streams,
+    p.stdout
+  FROM chosen c JOIN probe_results p USING (probe_id)),
+streams AS (
+  SELECT m.recording_id, CAST(s.i - 1 AS INTEGER) AS stream_pos,
+    coalesce(json_extract_string(m.stdout, '$.streams[' || (s.i - 1) || '].codec_type'), 'unknown') AS codec_type,
+    json_extract_string(m.stdout, '$.streams[' || (s.i - 1) || '].codec_long_name') AS codec_long_name
+  FROM media m,
+    LATERAL (SELECT unnest(range(1, CAST(coalesce(json_array_length(m.stdout, '$.streams'), 0) AS BIGINT) + 1)) AS i) s)
+"""
+
+PROBED_MEDIA_SQL = _CHOSEN_PROBES + (
+    "SELECT recording_id, probe_id, duration_s, format_name, n_streams FROM media"
+)
+
+MEDIA_STREAMS_SQL = _CHOSEN_PROBES + (
+    "SELECT recording_id, stream_pos, codec_type, codec_long_name FROM streams"
+)
+
+CODEC_INVENTORY_SQL = _CHOSEN_PROBES + """SELECT codec_type, codec_long_name, count(*) AS n_streams,
+  count(DISTINCT recording_id) AS n_recordings FROM streams GROUP BY codec_type, codec_long_name"""
+
+MEDIA_DURATION_BY_FORMAT_SQL = _CHOSEN_PROBES + """SELECT format_name, count(*) AS n_recordings,
+  count(duration_s) AS n_with_duration, sum(duration_s) / 3600 AS total_hours, max(duration_s) AS max_s
+FROM media GROUP BY format_name"""
+
+DUPLICATE_DELIVERIES_SQL = """SELECT 'transcript_segments' AS source, segment_id AS id, count(*) AS copies,
+  count(DISTINCT CAST(t AS VARCHAR)) = 1 AS identical
+FROM transcript_segments t GROUP BY segment_id HAVING count(*) >= 2
+UNION ALL
+SELECT 'turn_lines', line_id, count(*), count(DISTINCT CAST(t AS VARCHAR)) = 1
+FROM turn_lines t GROUP BY line_id HAVING count(*) >= 2"""
+
+DAILY_DELIVERY_VOLUME_SQL = """WITH s AS (
+  SELECT segment_id, min(written_at) AS t, any_value(recording_id) AS r,
+         any_value(coalesce(len(words), 0)) AS n
+  FROM transcript_segments GROUP BY segment_id),
+l AS (SELECT line_id, min(written_at) AS t, any_value(recording_id) AS r FROM turn_lines GROUP BY line_id),
+u AS (
+  SELECT CAST(t AS DATE) AS day, r, 1 AS s, n AS w, 0 AS l FROM s
+  UNION ALL SELECT CAST(t AS DATE), r, 0, 0, 1 FROM l)
+SELECT day, CAST(sum(s) AS BIGINT) AS segments, CAST(sum(w) AS BIGINT) AS words,
+  CAST(sum(l) AS BIGINT) AS turn_lines, count(DISTINCT r) AS recordings
+FROM u GROUP BY day"""
+
+SEGMENT_TEXT_MISMATCH_SQL = _with_core(
+    """SELECT segment_id, recording_id, run_id, text, joined FROM (
+  SELECT s.segment_id, s.recording_id, s.run_id, s.text,
+         array_to_string(list_transform(s.words, lambda w: w.word), '') AS joined
+  FROM segs s WHERE s.words IS NOT NULL) x, ws
+WHERE trim(x.text, ws.chars) <> trim(x.joined, ws.chars)"""
+)
+
+KEYWORD_SEARCH_SQL = _with_core(
+    """SELECT recording_id, cue_idx, speaker,
+  printf('%02d:%02d:%02d.%03d', start_ms // 3600000, (start_ms % 3600000) // 60000,
+         (start_ms % 60000) // 1000, start_ms % 1000) AS timecode, text
+FROM cues WHERE contains(lower(text), lower('drani'))"""
+)

@@ -157,3 +157,35 @@ def test_plan_has_no_python_or_cartesian_product(spark):
     plan = p.cues._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "ArrowEvalPython", "BatchEvalPython"):
         assert bad not in plan
+
+
+def test_containment_matches_brute_force(spark):
+    """The bucketed join finds exactly the pairs a full comparison finds, reversed spans included."""
+    import random
+
+    from speakline.operators.speakers import BUCKET_MS, containment_matches
+
+    rnd = random.Random(5)
+    sent, turn = [], []
+    for rec in (1, 2):
+        for i in range(60):
+            a = rnd.randrange(0, 4 * BUCKET_MS)
+            b = a + rnd.choice([0, 1, 500, 40_000, -300])  # some reversed spans
+            sent.append((rec, i, a, b))
+        for j in range(40):
+            a = rnd.randrange(-BUCKET_MS, 4 * BUCKET_MS)
+            b = a + rnd.choice([0, 2000, 70_000, 200_000, -1000])
+            turn.append((rec, j, a, b, f"S{j % 3}"))
+    turn.append((1, 99, None, 5000, "N"))
+    s = spark.createDataFrame(sent, "recording_id long, sentence_id long, start_ms long, end_ms long")
+    t = spark.createDataFrame(
+        turn, "recording_id long, turn_idx long, start_ms long, end_ms long, speaker string"
+    )
+    got = sorted(tuple(r) for r in containment_matches(s, t).collect())
+    want = sorted(
+        (r, i, j, sp)
+        for (r, i, a, b) in sent
+        for (r2, j, c, d, sp) in turn
+        if r == r2 and c is not None and d is not None and c <= a and b <= d
+    )
+    assert got == want and len(want) > 50
