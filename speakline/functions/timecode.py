@@ -14,9 +14,11 @@ def seconds_to_ms(c: Column | str) -> Column:
     """Seconds (double) to integer milliseconds, truncating toward zero.
 
     The product is taken in binary double arithmetic, so 2.01 s gives 2009 ms,
-    exactly as model output has always been converted. Null stays null.
+    exactly as model output has always been converted. Null stays null, and so
+    does a value no integer can hold (NaN, infinite or out of range), rather
+    than failing the whole job under ANSI casts.
     """
-    return (_col(c).cast("double") * F.lit(1000.0)).cast("long")
+    return (_col(c).cast("double") * F.lit(1000.0)).try_cast("long")
 
 
 def _floor_div(x: Column, d: int) -> Column:

@@ -28,6 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speakline.functions.text import SENTENCE_STOPS, ends_with_any, word_count
+from speakline.operators.ordered import block_of
+from speakline.operators.sentences import WORD_BLOCK
 
 DEFAULT_WORDS_PER_LINE = 7
 
@@ -241,14 +243,29 @@ def phrase_cues(words: DataFrame, filled: DataFrame) -> DataFrame:
     start_ms is the first word's start and end_ms the last word's end; the
     speaker is the filled speaker of the sentence holding the first word.
     """
-    phrases = words.groupBy("recording_id", "phrase_id").agg(
-        F.min_by("start_ms", "word_idx").alias("start_ms"),
-        F.max_by("end_ms", "word_idx").alias("end_ms"),
-        F.min_by("sentence_id", "word_idx").alias("sentence_id"),
+    keys = ["recording_id", "phrase_id"]
+    # Two levels, as for sentences: a phrase has no length limit.
+    pieces = (
+        words.withColumn("_wb", block_of("word_idx", WORD_BLOCK))
+        .groupBy(*keys, "_wb")
+        .agg(
+            F.min_by("start_ms", "word_idx").alias("start_ms"),
+            F.max_by("end_ms", "word_idx").alias("end_ms"),
+            F.min_by("sentence_id", "word_idx").alias("sentence_id"),
+            F.array_join(
+                F.transform(
+                    F.array_sort(F.collect_list(F.struct("word_idx", "text"))), lambda x: x["text"]
+                ),
+                " ",
+            ).alias("piece"),
+        )
+    )
+    phrases = pieces.groupBy(*keys).agg(
+        F.min_by("start_ms", "_wb").alias("start_ms"),
+        F.max_by("end_ms", "_wb").alias("end_ms"),
+        F.min_by("sentence_id", "_wb").alias("sentence_id"),
         F.array_join(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("word_idx", "text"))), lambda x: x["text"]
-            ),
+            F.transform(F.array_sort(F.collect_list(F.struct("_wb", "piece"))), lambda x: x["piece"]),
             " ",
         ).alias("text"),
     )

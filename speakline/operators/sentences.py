@@ -1,4 +1,11 @@
-"""Sentences: words grouped between sentence stops."""
+"""Sentences: words grouped between sentence stops.
+
+A sentence has no length limit (a transcript without punctuation is one long
+sentence), so its words are never collected in one place: they are first
+summarised per block of WORD_BLOCK consecutive words (min, max, count and the
+block's text), then the few block summaries of each sentence are combined in
+block order.
+"""
 
 from __future__ import annotations
 
@@ -6,10 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speakline.functions.text import strip_text
+from speakline.operators.ordered import block_of
+
+# Consecutive words summarised together before a sentence is assembled.
+WORD_BLOCK = 4096
 
 
-def _ordered(items: str, field: str):
-    return F.transform(F.array_sort(F.col(items)), lambda x: x[field])
+def _in_order(items, field: str):
+    return F.transform(F.array_sort(items), lambda x: x[field])
 
 
 def build_sentences(words: DataFrame) -> DataFrame:
@@ -19,25 +30,36 @@ def build_sentences(words: DataFrame) -> DataFrame:
     and last: order is by position, never by time). text is the words joined by
     one space in order, then stripped; n_words counts the words.
     """
-    return words.groupBy("recording_id", "sentence_id").agg(
+    keys = ["recording_id", "sentence_id"]
+    pieces = (
+        words.withColumn("_wb", block_of("word_idx", WORD_BLOCK))
+        .groupBy(*keys, "_wb")
+        .agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max("end_ms").alias("end_ms"),
+            F.count(F.lit(1)).alias("n_words"),
+            F.array_join(_in_order(F.collect_list(F.struct("word_idx", "text")), "text"), " ").alias("piece"),
+        )
+    )
+    return pieces.groupBy(*keys).agg(
         F.min("start_ms").alias("start_ms"),
         F.max("end_ms").alias("end_ms"),
         strip_text(
-            F.array_join(
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("word_idx", "text"))), lambda x: x["text"]
-                ),
-                " ",
-            )
+            F.array_join(_in_order(F.collect_list(F.struct("_wb", "piece")), "piece"), " ")
         ).alias("text"),
-        F.count(F.lit(1)).alias("n_words"),
+        F.sum("n_words").alias("n_words"),
     )
 
 
 def sentence_parts(words: DataFrame) -> DataFrame:
     """Each sentence with its timed words nested in word_idx order."""
-    return words.groupBy("recording_id", "sentence_id").agg(
-        F.array_sort(
-            F.collect_list(F.struct("word_idx", "start_ms", "end_ms", "text"))
-        ).alias("parts")
+    keys = ["recording_id", "sentence_id"]
+    part = F.struct("word_idx", "start_ms", "end_ms", "text")
+    pieces = (
+        words.withColumn("_wb", block_of("word_idx", WORD_BLOCK))
+        .groupBy(*keys, "_wb")
+        .agg(F.array_sort(F.collect_list(part)).alias("parts"))
+    )
+    return pieces.groupBy(*keys).agg(
+        F.flatten(_in_order(F.collect_list(F.struct("_wb", "parts")), "parts")).alias("parts")
     )

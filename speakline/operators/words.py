@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from speakline.functions.text import PHRASE_STOPS, SENTENCE_STOPS, ends_with_any, strip_text
 from speakline.functions.timecode import seconds_to_ms
 from speakline.operators.ordered import BLOCK, block_of
-from speakline.sources.transcripts import distinct_segments, split_docs
+from speakline.sources.transcripts import split_docs
 
 # Segments per block for the running word and sentence counts.
 SEGMENT_BLOCK = 256
@@ -27,16 +27,26 @@ def run_segments(
 
     `doc_table` is the output of `parse_docs_table`; `runs` holds
     (recording_id, run_id). Returns (segments, problems): segments
-    have (recording_id, run_id, source_id, seg_no, start, end, text, words); problems have
-    (recording_id, run_id, reason) with reason 'no_words' when a delivered
-    segment has no word list, else 'bad_document' when a document is unreadable.
+    have (recording_id, run_id, source_id, seg_no, start, end, text, words,
+    _block), hash-partitioned by (recording_id, run_id, _block) with each
+    segment once; problems have (recording_id, run_id, reason) with reason
+    'no_words' when a delivered segment has no word list, else 'bad_document'
+    when a document is unreadable.
+
+    Repeated deliveries are dropped after the one shuffle that also serves
+    the word numbering (same partitioning), so the largest table crosses the
+    network once.
     """
     keys = ["recording_id", "run_id"]
-    seg = distinct_segments(segments).join(runs, keys, "left_semi")
+    seg = segments.join(runs, keys, "left_semi")
     doc_segs, doc_bad = split_docs(doc_table.join(runs, keys, "left_semi"))
     fields = ["seg_no", "start", "end", "text", "words"]
-    unified = seg.select(*keys, F.col("segment_id").alias("source_id"), *fields).unionByName(
-        doc_segs.select(*keys, F.col("doc_id").alias("source_id"), *fields)
+    unified = (
+        seg.select(*keys, F.col("segment_id").alias("source_id"), *fields)
+        .unionByName(doc_segs.select(*keys, F.col("doc_id").alias("source_id"), *fields))
+        .withColumn(BLOCK, block_of("seg_no", SEGMENT_BLOCK))
+        .repartition(*keys, BLOCK)
+        .dropDuplicates([*keys, BLOCK, "seg_no", "source_id"])
     )
     problems = (
         seg.where(F.col("words").isNull())
@@ -75,7 +85,7 @@ def number_words(
     def is_phrase_stop(w):
         return ends_with_any(strip_text(w["word"]), phrase_stops)
 
-    staged = segs.withColumn(BLOCK, block_of("seg_no", SEGMENT_BLOCK))
+    staged = segs if BLOCK in segs.columns else segs.withColumn(BLOCK, block_of("seg_no", SEGMENT_BLOCK))
     per_block = staged.groupBy(*keys, BLOCK).agg(
         F.sum(F.size("words")).alias("_n_words"),
         F.sum(F.size(F.filter("words", is_stop))).alias("_n_stops"),

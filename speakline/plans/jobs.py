@@ -1,8 +1,9 @@
 """Archive jobs: each takes a session and the folder holding the archive tables.
 
 Every job reads `<root>/<table>.parquet`, builds its plan from the operators,
-and returns a DataFrame. Jobs that produce files or tables write them under the
-session's checkpoint root (see `speakline.session.work_dir`) and return what
+and returns a DataFrame. Jobs that produce files or tables write them to the
+archive's stable output folder under the checkpoint root (see
+`speakline.session.output_dir`), replacing an earlier run's, and return what
 they wrote.
 """
 
@@ -20,7 +21,7 @@ from speakline.operators.runs import select_current_runs as _current
 from speakline.operators.words import number_words, run_segments
 from speakline.plans import exports, requests as req, status
 from speakline.plans.pipeline import Pipeline
-from speakline.session import configure, work_dir
+from speakline.session import configure, output_dir
 from speakline.sources import deliveries, probes, recordings as rec
 from speakline.sources.archive import Archive, snapshot
 from speakline.sources.files import write_files
@@ -55,10 +56,14 @@ def _archive(spark: SparkSession, root: str) -> Archive:
     return Archive.load(spark, root)
 
 
-def _write(df: DataFrame, name: str, sort: list[str]) -> DataFrame:
-    """Write a keyed table range-partitioned and sorted by its key, and read it back."""
+def _write(df: DataFrame, root: str, name: str, sort: list[str]) -> DataFrame:
+    """Write a keyed output table range-partitioned and sorted by its key, and read it back.
+
+    The table goes to the archive's stable output folder, replacing an earlier
+    run's, so re-running a job on the same input leaves the same table.
+    """
     spark = df.sparkSession
-    path = work_dir(spark, name)
+    path = output_dir(spark, root, name)
     df.repartitionByRange(*sort).sortWithinPartitions(*sort).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -82,15 +87,15 @@ def run_history(spark: SparkSession, root: str) -> DataFrame:
 def ingest_transcript_segments(spark: SparkSession, root: str) -> DataFrame:
     """Write the clean segment table and its quarantine; return the table."""
     table, quarantine = _ingest(_archive(spark, root).transcript_segments)
-    _write(quarantine, "segment_quarantine", ["segment_id"])
-    return _write(table, "segments", ["segment_id"])
+    _write(quarantine, root, "segment_quarantine", ["segment_id"])
+    return _write(table, root, "segments", ["segment_id"])
 
 
 def parse_transcript_docs(spark: SparkSession, root: str) -> DataFrame:
     """Write parsed document segments and the document quarantine; return the segments."""
     segments, quarantine = _parse_docs(_archive(spark, root).transcript_docs)
-    _write(quarantine, "document_quarantine", ["doc_id"])
-    return _write(segments, "document_segments", ["doc_id", "seg_no"])
+    _write(quarantine, root, "document_quarantine", ["doc_id"])
+    return _write(segments, root, "document_segments", ["doc_id", "seg_no"])
 
 
 def explode_words(spark: SparkSession, root: str) -> DataFrame:
@@ -101,7 +106,7 @@ def explode_words(spark: SparkSession, root: str) -> DataFrame:
 def parse_turn_lines(spark: SparkSession, root: str) -> DataFrame:
     """Typed turns of each recording's current, valid diarization file."""
     p = pipeline(spark, root)
-    _write(p.turn_quarantine, "turn_quarantine", ["recording_id"])
+    _write(p.turn_quarantine, root, "turn_quarantine", ["recording_id"])
     return p.turns.select("recording_id", "turn_idx", "start_ms", "end_ms", "speaker")
 
 
@@ -145,7 +150,7 @@ def build_cues(spark: SparkSession, root: str) -> DataFrame:
     cues = pipeline(spark, root).cues.select(
         "recording_id", "cue_idx", "start_ms", "end_ms", "speaker", "text"
     )
-    return _write(cues, "cues", ["recording_id", "cue_idx"])
+    return _write(cues, root, "cues", ["recording_id", "cue_idx"])
 
 
 def merge_adjacent_cues_job(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +171,7 @@ def phrase_cues(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _document_cues(p: Pipeline) -> DataFrame:
-    return merge_adjacent_cues(p.cues, DEFAULT_WORDS_PER_LINE)
+    return p.document_cues
 
 
 def render_srt_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -187,10 +192,10 @@ def render_plain_transcripts(spark: SparkSession, root: str) -> DataFrame:
 def fulfil_render_requests(spark: SparkSession, root: str) -> DataFrame:
     """Write the files each latest render request asks for; list those that cannot be served."""
     p = pipeline(spark, root)
-    files, unserved = req.fulfil_render_requests(p.cues, p.archive.render_requests)
-    files = _write(files, "render_files", ["recording_id", "format"])
-    write_files(files, work_dir(spark, "rendered"))
-    _write(unserved, "unserved_requests", ["recording_id"])
+    files, unserved = req.fulfil_render_requests(p.cues, p.archive.render_requests, p.document_cues)
+    files = _write(files, root, "render_files", ["recording_id", "format"])
+    write_files(files, output_dir(spark, root, "rendered"))
+    _write(unserved, root, "unserved_requests", ["recording_id"])
     return files
 
 
@@ -210,13 +215,13 @@ def write_transcript_json(spark: SparkSession, root: str) -> DataFrame:
     usable = segs.join(problems, ["recording_id", "run_id"], "left_anti").join(
         p.words.select("recording_id").distinct(), "recording_id", "left_semi"
     )
-    docs = _write(exports.transcript_json(usable), "transcript_json", ["recording_id"])
+    docs = _write(exports.transcript_json(usable), root, "transcript_json", ["recording_id"])
     write_files(
         docs.select(
             F.concat(F.col("recording_id").cast("string"), F.lit(".json")).alias("path"),
             F.col("json").alias("content"),
         ),
-        work_dir(spark, "transcript_json_files"),
+        output_dir(spark, root, "transcript_json_files"),
     )
     return docs
 
@@ -224,10 +229,10 @@ def write_transcript_json(spark: SparkSession, root: str) -> DataFrame:
 def write_turn_csv(spark: SparkSession, root: str) -> DataFrame:
     """Each current valid turn file as headerless CSV; one file per recording."""
     p = pipeline(spark, root)
-    docs = _write(exports.turn_csv(p.turns), "turn_csv", ["recording_id"])
+    docs = _write(exports.turn_csv(p.turns), root, "turn_csv", ["recording_id"])
     write_files(
         docs.select(F.concat(F.col("recording_id").cast("string"), F.lit(".csv")).alias("path"), "content"),
-        work_dir(spark, "turn_csv_files"),
+        output_dir(spark, root, "turn_csv_files"),
     )
     return docs
 
@@ -238,7 +243,7 @@ def write_turn_csv(spark: SparkSession, root: str) -> DataFrame:
 def probe_media(spark: SparkSession, root: str) -> DataFrame:
     """Container facts from each recording's latest successful probe."""
     media, failed = probes.probe_media(_archive(spark, root).probe_results)
-    _write(failed, "failed_probes", ["recording_id"])
+    _write(failed, root, "failed_probes", ["recording_id"])
     return media
 
 

@@ -209,3 +209,114 @@ KEYWORD_SEARCH_SQL = _with_core(
          (start_ms % 60000) // 1000, start_ms % 1000) AS timecode, text
 FROM cues WHERE contains(lower(text), lower('drani'))"""
 )
+
+
+def _timecode(ms: str, delim: str) -> str:
+    """SQL for HH:MM:SS<delim>mmm from integer milliseconds, hours not wrapping."""
+    def mod(m: int) -> str:
+        return f"((({ms}) % {m}) + {m}) % {m}"
+
+    return (
+        f"printf('%02d:%02d:%02d{delim}%03d', CAST(floor(({ms}) / 3600000.0) AS BIGINT), "
+        f"{mod(3600000)} // 60000, {mod(60000)} // 1000, {mod(1000)})"
+    )
+
+
+RENDERED_SRT_SQL = _with_core(
+    f"""SELECT recording_id, string_agg(
+  CAST(cue_idx AS VARCHAR) || chr(10) || {_timecode('start_ms', ',')} || ' --> ' || {_timecode('end_ms', ',')}
+  || chr(10) || '[' || coalesce(speaker, 'nan') || ']' || chr(10) || trim(text, (SELECT chars FROM ws))
+  || chr(10) || chr(10), '' ORDER BY cue_idx) AS content
+FROM cues GROUP BY recording_id"""
+)
+
+RENUMBERED_SRT_SQL = _with_core(
+    f"""SELECT recording_id, string_agg(
+  CAST(n AS VARCHAR) || chr(10) || {_timecode('start_ms', ',')} || ' --> ' || {_timecode('end_ms', ',')}
+  || chr(10) || '[' || coalesce(speaker, 'nan') || ']' || chr(10) || trim(text, (SELECT chars FROM ws))
+  || chr(10) || chr(10), '' ORDER BY cue_idx) AS content
+FROM (SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY cue_idx) AS n FROM cues)
+GROUP BY recording_id"""
+)
+
+PLAIN_TRANSCRIPTS_SQL = _with_core(
+    f"""SELECT recording_id, string_agg(
+  coalesce(speaker, 'nan') || ' ' || {_timecode('start_ms', '.')} || ' '
+  || trim(text, (SELECT chars FROM ws)) || chr(10) || chr(10), '' ORDER BY cue_idx) AS content
+FROM cues GROUP BY recording_id"""
+)
+
+SENTENCE_PARTS_SQL = _with_core(
+    """SELECT recording_id, sentence_id,
+  list({'word_idx': word_idx, 'start_ms': start_ms, 'end_ms': end_ms, 'text': text} ORDER BY word_idx) AS parts
+FROM wsent GROUP BY recording_id, sentence_id"""
+)
+
+LONGEST_MONOLOGUES_SQL = _with_core(
+    """, c AS (
+  SELECT *, CASE WHEN speaker IS NOT NULL AND coalesce(lag(speaker) OVER w <> speaker, true) THEN 1 ELSE 0 END AS st
+  FROM cues WINDOW w AS (PARTITION BY recording_id ORDER BY cue_idx)),
+g AS (SELECT *, sum(st) OVER (PARTITION BY recording_id ORDER BY cue_idx ROWS UNBOUNDED PRECEDING) AS grp FROM c),
+s AS (
+  SELECT recording_id, grp, min(cue_idx) AS first_cue, any_value(speaker) AS speaker, count(*) AS n_cues,
+         max(end_ms) - min(start_ms) AS duration_ms
+  FROM g WHERE speaker IS NOT NULL GROUP BY recording_id, grp)
+SELECT CAST(row_number() OVER (ORDER BY duration_ms DESC, recording_id, first_cue) AS INTEGER) AS rank,
+  recording_id, first_cue, speaker, n_cues, duration_ms
+FROM s WHERE duration_ms IS NOT NULL ORDER BY rank LIMIT 100"""
+)
+
+SPEAKER_COUNT_VS_HINT_SQL = _with_core(
+    f""", found AS (
+  SELECT recording_id, count(DISTINCT nullif(speaker, '')) AS n_found FROM turns GROUP BY recording_id),
+hints AS ({RESOLVED_SPEAKER_HINTS_SQL})
+SELECT f.recording_id, h.mode, f.n_found,
+  CASE WHEN h.mode = 'exact' THEN f.n_found = h.num_speakers
+       WHEN h.mode = 'range' THEN f.n_found BETWEEN h.min_speakers AND h.max_speakers END AS agrees
+FROM found f JOIN hints h USING (recording_id)"""
+)
+
+UNATTRIBUTED_RECORDINGS_SQL = _with_core(
+    """SELECT c.recording_id, count(*) AS n_cues,
+  CASE WHEN any_value(d.run_id) IS NULL THEN 'no_diarization'
+       WHEN c.recording_id NOT IN (SELECT recording_id FROM turns) THEN 'no_turns'
+       ELSE 'no_match' END AS reason
+FROM cues c LEFT JOIN cur_d d USING (recording_id)
+GROUP BY c.recording_id HAVING count(c.speaker) = 0"""
+)
+
+TURN_OVERLAP_TIME_SQL = _with_core(
+    """, v AS (SELECT * FROM turns WHERE end_ms > start_ms),
+edges AS (
+  SELECT recording_id, t, sum(d) AS d FROM (
+    SELECT recording_id, start_ms AS t, 1 AS d FROM v UNION ALL SELECT recording_id, end_ms, -1 FROM v)
+  GROUP BY recording_id, t),
+active AS (
+  SELECT recording_id, t,
+    sum(d) OVER (PARTITION BY recording_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS n,
+    lead(t) OVER (PARTITION BY recording_id ORDER BY t) - t AS len
+  FROM edges),
+cov AS (
+  SELECT recording_id, sum(CASE WHEN n >= 1 THEN len ELSE 0 END) AS covered,
+         sum(CASE WHEN n >= 2 THEN len ELSE 0 END) AS overlap
+  FROM active GROUP BY recording_id),
+tot AS (
+  SELECT recording_id, count(*) AS n_turns,
+         sum(CASE WHEN end_ms > start_ms THEN end_ms - start_ms ELSE 0 END) AS total
+  FROM turns GROUP BY recording_id)
+SELECT recording_id, n_turns, CAST(total AS BIGINT) AS total_ms, CAST(coalesce(covered, 0) AS BIGINT) AS covered_ms,
+  CAST(coalesce(overlap, 0) AS BIGINT) AS overlap_ms
+FROM tot LEFT JOIN cov USING (recording_id)"""
+)
+
+RENDER_REQUEST_OUTCOMES_SQL = _with_core(
+    """SELECT request_id, recording_id,
+  CASE WHEN rn > 1 THEN 'superseded'
+       WHEN NOT want_srt AND NOT want_transcript THEN 'nothing_asked'
+       WHEN recording_id NOT IN (SELECT recording_id FROM cues) THEN 'no_cues'
+       ELSE 'served' END AS outcome,
+  CAST(CASE WHEN rn = 1 AND (want_srt OR want_transcript) AND recording_id IN (SELECT recording_id FROM cues)
+            THEN CAST(want_srt AS INTEGER) + CAST(want_transcript AS INTEGER) ELSE 0 END AS INTEGER) AS n_files
+FROM (SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY requested_at DESC, request_id DESC) AS rn
+      FROM render_requests)"""
+)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -18,6 +19,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "speak
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
@@ -87,6 +89,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/speakline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, root: str, name: str) -> str:
+    """The stable folder where a job writes its output `name` for the archive at `root`.
+
+    Unlike `work_dir`, the same archive always gets the same folder, so a
+    re-run overwrites its earlier output instead of adding a copy.
+    """
+    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/speakline/outputs/{digest}/{name}"
+
+
 def write_table(df: DataFrame, name: str, partitions: int | None = None) -> DataFrame:
     """Write `df` as Parquet under the checkpoint root and read it back.
 
