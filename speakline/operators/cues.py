@@ -15,8 +15,9 @@ walk run in parallel over chunks of cues:
 
 1. per chunk, the exit state and last line start for every entry state 0..N-1
    (higher-order functions over the chunk's cue array, in the JVM);
-2. per recording, a scan over the chunk summaries picks each chunk's real entry
-   state (Arrow-batched, one small row per chunk);
+2. the chunk summaries are composed per super-chunk, the super-chunks are
+   scanned per recording, and each chunk's real entry state is resolved
+   (Arrow-batched, small rows; see `_chunk_entries`);
 3. per chunk, each cue's line is found from its entry state, and lines are
    aggregated.
 """
@@ -55,41 +56,117 @@ def _step(s: Column, wc: Column, n: Column) -> Column:
     return F.when(total >= n, F.lit(0)).otherwise(total)
 
 
-_SCAN_SCHEMA = "recording_id long, chunk long, entry int, carry long"
+_ENTRY_SCHEMA = "recording_id long, chunk long, entry int, carry long"
+_SUPER_SCHEMA = (
+    "recording_id long, super long, first_speaker string, last_speaker string, last_stop boolean, "
+    "table array<struct<s:int,last:long>>"
+)
+_SUPER_ENTRY_SCHEMA = "recording_id long, super long, entry int, carry long"
 
+# Chunk summaries composed together before the per-recording scan.
+SUPER_CHUNK = 256
 
-def _scan_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one recording's chunk summaries in order and fix each chunk's entry state."""
-    pdf = pdf.sort_values("chunk")
-    state, carry = 0, None
-    prev_speaker, prev_stop, has_prev = None, False, False
-    entries, carries = [], []
-    for first_speaker, last_speaker, last_stop, table in zip(
-        pdf["first_speaker"], pdf["last_speaker"], pdf["last_stop"], pdf["table"]
-    ):
+
+def _present(v) -> bool:
+    return v is not None and not (isinstance(v, float) and pd.isna(v))
+
+
+def _walk(rows, state, carry, prev_speaker, prev_stop, has_prev, force_first=False):
+    """Walk ordered summaries (first_speaker, last_speaker, last_stop, table).
+
+    Each summary's entry state is the running state when its first cue can
+    join the previous summary's last cue, else 0; with `force_first`, the
+    first summary enters with `state` as given. Returns the (entry, carry)
+    of every summary and the final (state, carry).
+    """
+    out = []
+    for k, (first_speaker, last_speaker, last_stop, table) in enumerate(rows):
         joinable = (
             has_prev
-            and prev_speaker is not None
-            and first_speaker is not None
+            and _present(prev_speaker)
+            and _present(first_speaker)
             and prev_speaker == first_speaker
             and not prev_stop
         )
-        entry = state if joinable else 0
-        entries.append(entry)
-        carries.append(carry)
-        exit_state, last_start = table[entry]["s"], table[entry]["last"]
-        state = int(exit_state)
-        if last_start is not None and not pd.isna(last_start):
-            carry = int(last_start)
+        entry = state if (joinable or (force_first and k == 0)) else 0
+        out.append((entry, carry))
+        step = table[entry]
+        state = int(step["s"])
+        if _present(step["last"]):
+            carry = int(step["last"])
         prev_speaker, prev_stop, has_prev = last_speaker, bool(last_stop), True
-    return pd.DataFrame(
-        {
-            "recording_id": pdf["recording_id"].to_numpy(),
-            "chunk": pdf["chunk"].to_numpy(),
-            "entry": pd.array(entries, dtype="Int32"),
-            "carry": pd.array(carries, dtype="Int64"),
-        }
+    return out, state, carry
+
+
+def _rows(pdf: pd.DataFrame):
+    return list(zip(pdf["first_speaker"], pdf["last_speaker"], pdf["last_stop"], pdf["table"]))
+
+
+def _compose_super(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Compose the chunk summaries of one super-chunk into one summary of the same shape."""
+    pdf = pdf.sort_values("chunk")
+    rows = _rows(pdf)
+    n = len(rows[0][3])
+    table = []
+    for e in range(n):
+        _, state, carry = _walk(rows, e, None, None, False, False, force_first=True)
+        table.append({"s": state, "last": carry})
+    return pd.DataFrame({
+        "recording_id": [pdf["recording_id"].iloc[0]],
+        "super": [pdf["super"].iloc[0]],
+        "first_speaker": [rows[0][0]],
+        "last_speaker": [rows[-1][1]],
+        "last_stop": [bool(rows[-1][2])],
+        "table": [table],
+    })
+
+
+def _scan_supers(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk one recording's super-chunk summaries in order and fix each one's entry state."""
+    pdf = pdf.sort_values("super")
+    out, _, _ = _walk(_rows(pdf), 0, None, None, False, False)
+    return pd.DataFrame({
+        "recording_id": pdf["recording_id"].to_numpy(),
+        "super": pdf["super"].to_numpy(),
+        "entry": pd.array([e for e, _ in out], dtype="Int32"),
+        "carry": pd.array([c for _, c in out], dtype="Int64"),
+    })
+
+
+def _resolve_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Each chunk's entry state inside one super-chunk whose own entry is known."""
+    pdf = pdf.sort_values("chunk")
+    carry = pdf["super_carry"].iloc[0]
+    out, _, _ = _walk(
+        _rows(pdf), int(pdf["super_entry"].iloc[0]), int(carry) if _present(carry) else None,
+        None, False, False, force_first=True,
+    )
+    return pd.DataFrame({
+        "recording_id": pdf["recording_id"].to_numpy(),
+        "chunk": pdf["chunk"].to_numpy(),
+        "entry": pd.array([e for e, _ in out], dtype="Int32"),
+        "carry": pd.array([c for _, c in out], dtype="Int64"),
+    })
+
+
+def _chunk_entries(summaries: DataFrame) -> DataFrame:
+    """(recording_id, chunk, entry, carry) from per-chunk summaries, in three levels.
+
+    Chunk summaries are composed per super-chunk of SUPER_CHUNK chunks, the
+    super-chunks are scanned per recording (one row per 65,536 cues), and each
+    super-chunk's chunks are then resolved from its entry state. No group ever
+    holds more than SUPER_CHUNK chunks, or one row per 65,536 cues of a recording.
+    """
+    staged = summaries.withColumn("super", F.floor(F.col("chunk") / F.lit(SUPER_CHUNK)).cast("long"))
+    supers = staged.groupBy("recording_id", "super").applyInPandas(_compose_super, _SUPER_SCHEMA)
+    super_entries = supers.groupBy("recording_id").applyInPandas(_scan_supers, _SUPER_ENTRY_SCHEMA)
+    located = staged.join(
+        super_entries.select(
+            "recording_id", "super", F.col("entry").alias("super_entry"), F.col("carry").alias("super_carry")
+        ),
+        ["recording_id", "super"],
     )
+    return located.groupBy("recording_id", "super").applyInPandas(_resolve_chunks, _ENTRY_SCHEMA)
 
 
 def merge_adjacent_cues(
@@ -157,7 +234,7 @@ def merge_adjacent_cues(
             lambda e: walk_from(e, F.lit(None).cast("long")),
         ).alias("table"),
     )
-    entries = summaries.groupBy("recording_id").applyInPandas(_scan_chunks, _SCAN_SCHEMA)
+    entries = _chunk_entries(summaries)
 
     located = chunks.join(entries, ["recording_id", "chunk"])
 

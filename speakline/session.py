@@ -33,13 +33,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors (Arrow UDFs and the file writer run there).
+    """Make this package importable by local Python workers (Arrow UDFs and the
+    file writer run there).
 
-    The package is zipped once per application and added with `addPyFile`,
-    which serves it to every executor, as `--py-files` would.
+    In local mode the package is zipped once per application and added with
+    `addPyFile`. On a cluster it is deployed with the job instead
+    (`--py-files speakline.zip` or an installed wheel), so nothing is staged in
+    a machine-local folder.
     """
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package = os.path.dirname(os.path.abspath(__file__))
     folder = tempfile.mkdtemp(prefix="speakline-pkg-")

@@ -88,3 +88,45 @@ def test_long_runs_across_chunks_match_a_sequential_walk(spark):
     for n in (2, 3, 7):
         got, _ = merge(spark, items, n)
         assert got == _sequential(items, n)
+
+
+def test_small_chunks_and_super_chunks_match_a_sequential_walk(spark, monkeypatch):
+    """Many chunks per super-chunk and many super-chunks per recording, over two recordings."""
+    monkeypatch.setattr(cue_ops, "CUE_CHUNK", 4)
+    monkeypatch.setattr(cue_ops, "SUPER_CHUNK", 3)
+    rnd = random.Random(3)
+    vocab = ["a", "b", "c d", "e.", "", "f g h"]
+    data = {
+        rec: [(rnd.choice(["A", "A", "A", "A", "B", None]), rnd.choice(vocab)) for _ in range(150)]
+        for rec in (1, 2)
+    }
+    rows = [(rec, i, i, i + 1, sp, t) for rec, items in data.items() for i, (sp, t) in enumerate(items)]
+    df = spark.createDataFrame(rows, CUES)
+    for n in (2, 5):
+        out = cue_ops.merge_adjacent_cues(df, n).orderBy("recording_id", "cue_idx").collect()
+        for rec, items in data.items():
+            got = [(r["cue_idx"], r["text"]) for r in out if r["recording_id"] == rec]
+            assert got == _sequential(items, n)
+
+
+def test_archive_merge_matches_a_sequential_walk(spark, data_dir):
+    """Phrase cues of the sf0.01 archive, merged per recording with its requested N."""
+    import os
+    from collections import defaultdict
+
+    from speakline.plans import jobs
+    from speakline.plans import requests as req
+
+    root = os.path.join(data_dir, "sf0.01")
+    p = jobs.pipeline(spark, root)
+    n_of = {r["recording_id"]: r["max_words"] for r in req.words_per_line(p.archive.render_requests).collect()}
+    by_rec = defaultdict(list)
+    for r in p.phrase_cues_unmerged().orderBy("recording_id", "cue_idx").collect():
+        by_rec[r["recording_id"]].append((r["cue_idx"], r["speaker"], r["text"]))
+    want = []
+    for rec, items in by_rec.items():
+        idx = [i for i, _, _ in items]
+        for pos, text in _sequential([(sp, t) for _, sp, t in items], n_of.get(rec, 7)):
+            want.append((rec, idx[pos], text))
+    got = [(r["recording_id"], r["cue_idx"], r["text"]) for r in jobs.merge_adjacent_cues_job(spark, root).collect()]
+    assert sorted(got) == sorted(want)
