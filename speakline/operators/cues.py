@@ -149,14 +149,31 @@ def _resolve_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def _chunk_entries(summaries: DataFrame) -> DataFrame:
-    """(recording_id, chunk, entry, carry) from per-chunk summaries, in three levels.
+def _scan_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Walk all chunk summaries of one recording in order and fix each chunk's entry state."""
+    pdf = pdf.sort_values("chunk")
+    out, _, _ = _walk(_rows(pdf), 0, None, None, False, False)
+    return pd.DataFrame({
+        "recording_id": pdf["recording_id"].to_numpy(),
+        "chunk": pdf["chunk"].to_numpy(),
+        "entry": pd.array([e for e, _ in out], dtype="Int32"),
+        "carry": pd.array([c for _, c in out], dtype="Int64"),
+    })
+
+
+def _chunk_entries(summaries: DataFrame, spread: int) -> DataFrame:
+    """(recording_id, chunk, entry, carry) from per-chunk summaries.
 
-    Chunk summaries are composed per super-chunk of SUPER_CHUNK chunks, the
-    super-chunks are scanned per recording (one row per 65,536 cues), and each
-    super-chunk's chunks are then resolved from its entry state. No group ever
-    holds more than SUPER_CHUNK chunks, or one row per 65,536 cues of a recording.
+    `spread` is the largest number of chunks any recording has. When it is at
+    most SUPER_CHUNK, one scan per recording suffices. Otherwise the scan runs
+    in three levels: chunk summaries are composed per super-chunk of
+    SUPER_CHUNK chunks, the super-chunks are scanned per recording (one row per
+    SUPER_CHUNK * CUE_CHUNK cues), and each super-chunk's chunks are resolved
+    from its entry state. Either way no group holds more than SUPER_CHUNK
+    chunk summaries, or one row per 65,536 cues of a recording.
     """
+    if spread <= SUPER_CHUNK:
+        return summaries.groupBy("recording_id").applyInPandas(_scan_chunks, _ENTRY_SCHEMA)
     staged = summaries.withColumn("super", F.floor(F.col("chunk") / F.lit(SUPER_CHUNK)).cast("long"))
     supers = staged.groupBy("recording_id", "super").applyInPandas(_compose_super, _SUPER_SCHEMA)
     super_entries = supers.groupBy("recording_id").applyInPandas(_scan_supers, _SUPER_ENTRY_SCHEMA)
@@ -234,7 +251,11 @@ def merge_adjacent_cues(
             lambda e: walk_from(e, F.lit(None).cast("long")),
         ).alias("table"),
     )
-    entries = _chunk_entries(summaries)
+    # A bounded number: the most chunks any one recording spans.
+    spread = work.groupBy("recording_id").agg(
+        (F.max("chunk") - F.min("chunk") + F.lit(1)).alias("n")
+    ).agg(F.max("n")).collect()[0][0] or 0
+    entries = _chunk_entries(summaries, int(spread))
 
     located = chunks.join(entries, ["recording_id", "chunk"])
 

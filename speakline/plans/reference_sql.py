@@ -320,3 +320,41 @@ RENDER_REQUEST_OUTCOMES_SQL = _with_core(
 FROM (SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY requested_at DESC, request_id DESC) AS rn
       FROM render_requests)"""
 )
+
+DURATION_CHECK_SQL = _with_core(
+    ", " + _CHOSEN_PROBES.strip()[len("WITH "):] + """
+SELECT m.recording_id, CAST(trunc(m.duration_s * 1000.0) AS BIGINT) AS duration_ms, w.last_word_ms,
+  w.last_word_ms - CAST(trunc(m.duration_s * 1000.0) AS BIGINT) AS excess_ms,
+  w.last_word_ms - CAST(trunc(m.duration_s * 1000.0) AS BIGINT) > 0 AS overrun
+FROM media m JOIN (SELECT recording_id, max(end_ms) AS last_word_ms FROM words GROUP BY recording_id) w
+  USING (recording_id)
+WHERE m.duration_s IS NOT NULL"""
+)
+
+PENDING_WORK_QUEUE_SQL = _with_core(
+    """, probe_state AS (
+  SELECT recording_id, bool_or(return_code = 0) AS ok FROM probe_results GROUP BY recording_id),
+run_state AS (
+  SELECT recording_id, kind, bool_or(status = 'ok') AS ok, bool_or(status = 'running') AS running
+  FROM model_runs GROUP BY recording_id, kind),
+bad AS (
+  SELECT recording_id, 'transcribe' AS kind FROM run_bad
+  UNION SELECT recording_id, 'diarize' FROM turn_quarantine),
+grid AS (SELECT recording_id, k.kind FROM recordings, (VALUES ('transcribe'), ('diarize')) k(kind))
+SELECT r.recording_id, 'probe' AS stage, CASE WHEN p.ok IS NULL THEN 'never_run' ELSE 'failed' END AS reason
+FROM recordings r LEFT JOIN probe_state p USING (recording_id) WHERE NOT coalesce(p.ok, false)
+UNION ALL
+SELECT g.recording_id, g.kind,
+  CASE WHEN s.ok IS NULL THEN 'never_run' WHEN s.ok THEN 'unusable' WHEN s.running THEN 'running'
+       ELSE 'failed' END
+FROM grid g LEFT JOIN run_state s USING (recording_id, kind)
+WHERE NOT coalesce(s.ok, false)
+   OR (g.recording_id, g.kind) IN (SELECT recording_id, kind FROM bad)"""
+)
+
+TURN_CSV_SQL = _with_core(
+    """SELECT recording_id,
+  string_agg(CAST(start_ms AS VARCHAR) || ',' || CAST(end_ms AS VARCHAR) || ',' || speaker || chr(10), ''
+             ORDER BY turn_idx) AS content
+FROM turns GROUP BY recording_id"""
+)
