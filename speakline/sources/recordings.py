@@ -45,12 +45,12 @@ def audio_manifest_check(recordings: DataFrame) -> DataFrame:
     )
 
 
-def resolve_speaker_hints(recordings: DataFrame) -> DataFrame:
+def resolve_speaker_hints(recordings: DataFrame, strict: bool = False) -> DataFrame:
     """Exact count, count range or automatic detection per recording, with a conflict flag.
 
     A null hint counts as 0. A non-zero count wins; a range needs both bounds
     non-zero, so a lone bound is ignored. A count given together with a full
-    range is a conflict.
+    range is a conflict; with `strict`, the job fails on the first one instead.
     """
     count = F.coalesce(F.col("speaker_count"), F.lit(0))
     lo = F.coalesce(F.col("min_speakers"), F.lit(0))
@@ -58,6 +58,11 @@ def resolve_speaker_hints(recordings: DataFrame) -> DataFrame:
     exact = count != 0
     ranged = (lo != 0) & (hi != 0)
     mode = F.when(exact, F.lit("exact")).when(ranged, F.lit("range")).otherwise(F.lit("auto"))
+    if strict:
+        message = F.concat(
+            F.lit("conflicting speaker hints for recording "), F.col("recording_id").cast("string")
+        )
+        mode = F.when(exact & ranged, F.raise_error(message)).otherwise(mode)
     return recordings.select(
         "recording_id",
         mode.alias("mode"),

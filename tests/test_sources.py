@@ -57,3 +57,19 @@ def test_probe_choice_and_streams(spark):
 def test_relative_paths(spark):
     df = spark.createDataFrame([("out/1/a.srt",), ("/etc/x",), ("out/../../x",), ("s3://b/x",), ("",), ("a..b/c",)], "p string")
     assert [r[0] for r in df.select(is_relative_path(F.col("p"))).collect()] == [True, False, False, False, False, True]
+
+
+def test_speaker_hints(spark):
+    import pytest
+
+    from speakline.sources.recordings import resolve_speaker_hints
+
+    rows = [(1, 2, None, None), (2, None, 2, 4), (3, 0, 2, 4), (4, None, 2, None), (5, 2, 1, 3)]
+    rec = spark.createDataFrame(rows, "recording_id long, speaker_count int, min_speakers int, max_speakers int")
+    got = sorted(tuple(r) for r in resolve_speaker_hints(rec).collect())
+    assert got == [
+        (1, "exact", 2, None, None, False), (2, "range", None, 2, 4, False), (3, "range", None, 2, 4, False),
+        (4, "auto", None, None, None, False), (5, "exact", 2, None, None, True),
+    ]
+    with pytest.raises(Exception):
+        resolve_speaker_hints(rec, strict=True).collect()
