@@ -149,6 +149,62 @@ def _resolve_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
+def _entries(summaries: DataFrame) -> DataFrame:
+    """Each chunk's entry state and carried line start.
+
+    A chunk's entry depends on the previous chunk's exit, and that exit
+    depends on the previous chunk's own entry only when no cue inside it
+    starts a new line. So in the usual case each chunk is resolved from its
+    predecessor alone, with an equi-join on (recording_id, chunk - 1) and no
+    scan. Recordings with a chain of chunks that all continue one line (or
+    with gaps in their cue numbers) are resolved by the scan of
+    `_chunk_entries` instead.
+    """
+    keys = ["recording_id", "chunk"]
+    prev = summaries.select(
+        "recording_id",
+        (F.col("chunk") + 1).alias("chunk"),
+        F.col("last_speaker").alias("_p_speaker"),
+        F.col("last_stop").alias("_p_stop"),
+        F.col("internal_reset").alias("_p_internal"),
+        F.get(F.col("table"), 0).alias("_p_step"),
+    )
+    linked = summaries.join(prev, keys, "left").withColumn(
+        "_joinable_in",
+        F.coalesce(
+            F.col("_p_speaker").isNotNull()
+            & F.col("first_speaker").isNotNull()
+            & (F.col("_p_speaker") == F.col("first_speaker"))
+            & ~F.col("_p_stop"),
+            F.lit(False),
+        ),
+    )
+    prev_in = linked.select(
+        "recording_id", (F.col("chunk") + 1).alias("chunk"), F.col("_joinable_in").alias("_p_joinable_in")
+    )
+    linked = linked.join(prev_in, keys, "left")
+    chained = F.col("_joinable_in") & ~F.col("_p_internal") & F.coalesce(F.col("_p_joinable_in"), F.lit(False))
+    per_recording = linked.groupBy("recording_id").agg(
+        F.max(chained.cast("int")).alias("_chained"),
+        (F.max("chunk") - F.min("chunk") + 1 - F.count(F.lit(1))).alias("_gaps"),
+        (F.max("chunk") - F.min("chunk") + 1).alias("_span"),
+    )
+    hard = per_recording.where((F.col("_chained") > 0) | (F.col("_gaps") > 0))
+    easy = linked.join(hard.select("recording_id"), "recording_id", "left_anti").select(
+        *keys,
+        F.when(F.col("_joinable_in"), F.col("_p_step.s")).otherwise(F.lit(0)).cast("int").alias("entry"),
+        F.col("_p_step.last").cast("long").alias("carry"),
+    )
+    # A bounded number: the most chunks any recording needing the scan spans.
+    spread = hard.agg(F.max("_span")).collect()[0][0]
+    if spread is None:
+        return easy
+    scanned = _chunk_entries(
+        summaries.join(hard.select("recording_id"), "recording_id", "left_semi"), int(spread)
+    )
+    return easy.unionByName(scanned)
+
+
 def _scan_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
     """Walk all chunk summaries of one recording in order and fix each chunk's entry state."""
     pdf = pdf.sort_values("chunk")
@@ -246,16 +302,13 @@ def merge_adjacent_cues(
         F.get(F.col("cues"), 0)["speaker"].alias("first_speaker"),
         F.element_at(F.col("cues"), -1)["speaker"].alias("last_speaker"),
         F.element_at(F.col("cues"), -1)["stop"].alias("last_stop"),
+        F.exists("cues", lambda x: x["reset"]).alias("internal_reset"),
         F.transform(
             F.sequence(F.lit(0), F.col("n") - 1),
             lambda e: walk_from(e, F.lit(None).cast("long")),
         ).alias("table"),
     )
-    # A bounded number: the most chunks any one recording spans.
-    spread = work.groupBy("recording_id").agg(
-        (F.max("chunk") - F.min("chunk") + F.lit(1)).alias("n")
-    ).agg(F.max("n")).collect()[0][0] or 0
-    entries = _chunk_entries(summaries, int(spread))
+    entries = _entries(summaries)
 
     located = chunks.join(entries, ["recording_id", "chunk"])
 

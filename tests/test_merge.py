@@ -130,3 +130,11 @@ def test_archive_merge_matches_a_sequential_walk(spark, data_dir):
             want.append((rec, idx[pos], text))
     got = [(r["recording_id"], r["cue_idx"], r["text"]) for r in jobs.merge_adjacent_cues_job(spark, root).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_one_line_chain_across_many_chunks(spark):
+    """Hundreds of joinable cues in a row: chunks depend on each other and need the scan."""
+    items = [("A", "w")] * (2 * cue_ops.CUE_CHUNK + 40) + [("A", "x y")] * 300 + [("B", "z.")] * 5
+    for n in (3, 7):
+        got, _ = merge(spark, items, n)
+        assert got == _sequential(items, n)
