@@ -195,12 +195,9 @@ def _entries(summaries: DataFrame) -> DataFrame:
         F.when(F.col("_joinable_in"), F.col("_p_step.s")).otherwise(F.lit(0)).cast("int").alias("entry"),
         F.col("_p_step.last").cast("long").alias("carry"),
     )
-    # A bounded number: the most chunks any recording needing the scan spans.
-    spread = hard.agg(F.max("_span")).collect()[0][0]
-    if spread is None:
-        return easy
+    # Usually empty; then the scan stages get no rows and no Python worker runs.
     scanned = _chunk_entries(
-        summaries.join(hard.select("recording_id"), "recording_id", "left_semi"), int(spread)
+        summaries.join(hard.select("recording_id"), "recording_id", "left_semi"), None
     )
     return easy.unionByName(scanned)
 
@@ -217,18 +214,18 @@ def _scan_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def _chunk_entries(summaries: DataFrame, spread: int) -> DataFrame:
+def _chunk_entries(summaries: DataFrame, spread: int | None) -> DataFrame:
     """(recording_id, chunk, entry, carry) from per-chunk summaries.
 
-    `spread` is the largest number of chunks any recording has. When it is at
-    most SUPER_CHUNK, one scan per recording suffices. Otherwise the scan runs
-    in three levels: chunk summaries are composed per super-chunk of
+    `spread` is the largest number of chunks any recording has, if known. When
+    it is at most SUPER_CHUNK, one scan per recording suffices. Otherwise the
+    scan runs in three levels: chunk summaries are composed per super-chunk of
     SUPER_CHUNK chunks, the super-chunks are scanned per recording (one row per
     SUPER_CHUNK * CUE_CHUNK cues), and each super-chunk's chunks are resolved
     from its entry state. Either way no group holds more than SUPER_CHUNK
     chunk summaries, or one row per 65,536 cues of a recording.
     """
-    if spread <= SUPER_CHUNK:
+    if spread is not None and spread <= SUPER_CHUNK:
         return summaries.groupBy("recording_id").applyInPandas(_scan_chunks, _ENTRY_SCHEMA)
     staged = summaries.withColumn("super", F.floor(F.col("chunk") / F.lit(SUPER_CHUNK)).cast("long"))
     supers = staged.groupBy("recording_id", "super").applyInPandas(_compose_super, _SUPER_SCHEMA)
