@@ -316,67 +316,83 @@ def segment_text_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def speaker_talk_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per recording and speaker: cues, words and attributed milliseconds."""
     p = pipeline(spark, root)
     return analysis.speaker_talk_time(p.cues, p.sentences)
 
 
 def speaking_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Words per minute of each recording's current transcription."""
     return analysis.speaking_rate(pipeline(spark, root).words)
 
 
 def attribution_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Per recording, how sentences got their speakers: matched by one or several turns,
+    filled forward or backward, or left unknown."""
     p = pipeline(spark, root)
     return analysis.attribution_outcomes(p.filled, p.attributed)
 
 
 def ambiguous_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """Sentences inside turns of two or more labels, where turn order picks the speaker."""
     return analysis.ambiguous_sentences(pipeline(spark, root).attributed)
 
 
 def turn_overlap_time(spark: SparkSession, root: str) -> DataFrame:
+    """Per recording: total turn time, time covered by any turn, and time covered by two or more."""
     return _overlap(pipeline(spark, root).turns)
 
 
 def silence_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pauses of two seconds or more between consecutive words."""
     return analysis.silence_gaps(pipeline(spark, root).words)
 
 
 def speaker_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Every cue whose speaker differs from the previous cue's."""
     return analysis.speaker_changes(pipeline(spark, root).cues)
 
 
 def longest_monologues(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 longest uninterrupted stretches by one speaker across the archive."""
     return analysis.longest_monologues(pipeline(spark, root).cues)
 
 
 def word_time_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Words whose times are missing, reversed, or earlier than the previous word's."""
     return analysis.word_time_anomalies(pipeline(spark, root).words)
 
 
 def keyword_search(spark: SparkSession, root: str, term: str = DEFAULT_TERM) -> DataFrame:
+    """Cues mentioning `term` (case-blind), with speaker and dotted timecode."""
     return analysis.keyword_search(pipeline(spark, root).cues, term)
 
 
 def unattributed_recordings(spark: SparkSession, root: str) -> DataFrame:
+    """Recordings whose cues all lack a speaker, and why."""
     p = pipeline(spark, root)
     return analysis.unattributed_recordings(p.cues, p.diarization_runs, p.turns)
 
 
 def speaker_count_vs_hint(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct speakers diarization found against the hints given for the recording."""
     p = pipeline(spark, root)
     return analysis.speaker_count_vs_hint(p.turns, rec.resolve_speaker_hints(p.archive.recordings))
 
 
 def approx_sentence_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Archive-wide p50, p90 and p99 of sentence duration, in one approximate pass."""
     return analysis.sentence_duration_quantiles(pipeline(spark, root).sentences)
 
 
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
+    """Words and approximate vocabulary size per recording language hint."""
     p = pipeline(spark, root)
     return analysis.distinct_words_by_language(p.words, p.archive.recordings)
 
 
 def approx_speaking_rate_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 95th percentile of words per minute by transcription model."""
     p = pipeline(spark, root)
     runs = p.current_runs.where(F.col("kind") == TRANSCRIBE)
     return analysis.speaking_rate_quantiles(analysis.speaking_rate(p.words), runs)
@@ -437,6 +453,7 @@ def diarization_run_agreement(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pending_work_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Per recording, the stages still to run before subtitles can be made, and why."""
     p = pipeline(spark, root)
     q = status.quarantine_inputs(p.transcript_problems, p.turn_quarantine)
     a = p.archive
@@ -444,6 +461,7 @@ def pending_work_queue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recording_status_report(spark: SparkSession, root: str) -> DataFrame:
+    """One status line per registered recording, from probe to rendered files."""
     p = pipeline(spark, root)
     a = p.archive
     media, _ = probes.probe_media(a.probe_results)

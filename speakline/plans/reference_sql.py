@@ -358,3 +358,35 @@ TURN_CSV_SQL = _with_core(
              ORDER BY turn_idx) AS content
 FROM turns GROUP BY recording_id"""
 )
+
+RECORDING_STATUS_REPORT_SQL = _with_core(
+    ", " + _CHOSEN_PROBES.strip()[len("WITH "):] + """,
+latest AS (
+  SELECT recording_id, arg_max(request_id, (requested_at, request_id)) AS request_id
+  FROM render_requests GROUP BY recording_id),
+outcome AS (
+  SELECT l.recording_id,
+    CASE WHEN NOT r.want_srt AND NOT r.want_transcript THEN 'nothing_asked'
+         WHEN l.recording_id NOT IN (SELECT recording_id FROM cues) THEN 'no_cues'
+         ELSE 'served' END AS request_outcome
+  FROM latest l JOIN render_requests r USING (request_id)),
+cue_stats AS (
+  SELECT recording_id, count(*) AS n_cues, count(DISTINCT speaker) AS speakers FROM cues GROUP BY recording_id)
+SELECT r.recording_id,
+  r.recording_id IN (SELECT recording_id FROM media) AS probed,
+  t.run_id AS transcript_run, d.run_id AS diarization_run,
+  r.recording_id IN (SELECT recording_id FROM run_bad UNION SELECT recording_id FROM turn_quarantine) AS quarantined,
+  coalesce(c.n_cues, 0) AS n_cues, coalesce(c.speakers, 0) AS speakers, o.request_outcome
+FROM recordings r
+  LEFT JOIN cur_t t USING (recording_id) LEFT JOIN cur_d d USING (recording_id)
+  LEFT JOIN cue_stats c USING (recording_id) LEFT JOIN outcome o USING (recording_id)"""
+)
+
+PARSED_DOCUMENTS_SQL = _with_core(
+    """SELECT s.doc_id, s.recording_id, s.run_id, CAST(s.seg_no AS BIGINT) AS seg_no,
+  CAST(json_extract(s.seg, '$.start') AS DOUBLE) AS start,
+  CAST(json_extract(s.seg, '$.end') AS DOUBLE) AS "end",
+  json_extract_string(s.seg, '$.text') AS text,
+  from_json(json_extract(s.seg, '$.words'), '[{"start": "DOUBLE", "end": "DOUBLE", "word": "VARCHAR"}]') AS words
+FROM doc_segs s WHERE s.doc_id NOT IN (SELECT doc_id FROM doc_bad)"""
+)
