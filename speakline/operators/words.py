@@ -45,8 +45,6 @@ def run_segments(
         seg.select(*keys, F.col("segment_id").alias("source_id"), *fields)
         .unionByName(doc_segs.select(*keys, F.col("doc_id").alias("source_id"), *fields))
         .withColumn(BLOCK, block_of("seg_no", SEGMENT_BLOCK))
-        .repartition(*keys, BLOCK)
-        .dropDuplicates([*keys, BLOCK, "seg_no", "source_id"])
     )
     problems = (
         seg.where(F.col("words").isNull())
@@ -64,6 +62,17 @@ def run_segments(
     return unified, problems
 
 
+def distinct_run_segments(segs: DataFrame) -> DataFrame:
+    """Each segment once, hash-partitioned by (recording_id, run_id, _block).
+
+    Repeated deliveries are identical, so dropping them right after this
+    shuffle is exact, and the word numbering reuses the same partitioning:
+    the widest rows cross the network once.
+    """
+    keys = ["recording_id", "run_id", BLOCK]
+    return segs.repartition(*keys).dropDuplicates([*keys, "seg_no", "source_id"])
+
+
 def number_words(
     segs: DataFrame,
     stops: tuple[str, ...] = SENTENCE_STOPS,
@@ -85,11 +94,28 @@ def number_words(
     def is_phrase_stop(w):
         return ends_with_any(strip_text(w["word"]), phrase_stops)
 
-    staged = segs if BLOCK in segs.columns else segs.withColumn(BLOCK, block_of("seg_no", SEGMENT_BLOCK))
-    per_block = staged.groupBy(*keys, BLOCK).agg(
-        F.sum(F.size("words")).alias("_n_words"),
-        F.sum(F.size(F.filter("words", is_stop))).alias("_n_stops"),
-        F.sum(F.size(F.filter("words", is_phrase_stop))).alias("_n_phrase_stops"),
+    if BLOCK not in segs.columns:
+        segs = segs.withColumn(BLOCK, block_of("seg_no", SEGMENT_BLOCK))
+    staged = distinct_run_segments(segs)
+    # Block totals come from a narrow projection counted before any shuffle
+    # (a few numbers per segment), not from a second pass over the words.
+    per_block = (
+        segs.select(
+            *keys,
+            BLOCK,
+            "seg_no",
+            "source_id",
+            F.size("words").alias("_w"),
+            F.size(F.filter("words", is_stop)).alias("_s"),
+            F.size(F.filter("words", is_phrase_stop)).alias("_p"),
+        )
+        .dropDuplicates([*keys, BLOCK, "seg_no", "source_id"])
+        .groupBy(*keys, BLOCK)
+        .agg(
+            F.sum("_w").alias("_n_words"),
+            F.sum("_s").alias("_n_stops"),
+            F.sum("_p").alias("_n_phrase_stops"),
+        )
     )
     earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_block.select(

@@ -18,7 +18,7 @@ from speakline.operators.intervals import turn_overlap_time as _overlap
 from speakline.operators.render import srt_documents, transcript_documents
 from speakline.operators.runs import DIARIZE, TRANSCRIBE, previous_ok_run, run_history as _history
 from speakline.operators.runs import select_current_runs as _current
-from speakline.operators.words import number_words, run_segments
+from speakline.operators.words import distinct_run_segments, number_words, run_segments
 from speakline.plans import exports, requests as req, status
 from speakline.plans.pipeline import Pipeline
 from speakline.session import configure, output_dir
@@ -212,7 +212,7 @@ def write_transcript_json(spark: SparkSession, root: str) -> DataFrame:
     """Each current transcription as one JSON document; one file per recording."""
     p = pipeline(spark, root)
     segs, problems = run_segments(p.archive.transcript_segments, p.doc_table, p.transcription_runs)
-    usable = segs.join(problems, ["recording_id", "run_id"], "left_anti").join(
+    usable = distinct_run_segments(segs).join(problems, ["recording_id", "run_id"], "left_anti").join(
         p.words.select("recording_id").distinct(), "recording_id", "left_semi"
     )
     docs = _write(exports.transcript_json(usable), root, "transcript_json", ["recording_id"])

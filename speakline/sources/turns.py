@@ -22,11 +22,6 @@ LINE_BLOCK = 4096
 INTEGER = r"^-?[0-9]+$"
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Each line_id once; repeated deliveries are identical copies."""
-    return lines.dropDuplicates(["line_id"])
-
-
 def parse_turn_lines(lines: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Every kept line of every file, parsed, with a `good` flag.
 
@@ -34,12 +29,17 @@ def parse_turn_lines(lines: DataFrame, runs: DataFrame | None = None) -> DataFra
     speaker, good. A file is valid when all its kept lines are good.
     """
     keys = ["recording_id", "run_id"]
-    lines = distinct_lines(lines)
     if runs is not None:
         lines = lines.join(runs, keys, "left_semi")
     text = F.regexp_replace(F.col("line"), "\r$", "")
-    staged = lines.select(*keys, "line_no", text.alias("line")).withColumn(
-        BLOCK, block_of("line_no", LINE_BLOCK)
+    # Repeated deliveries are dropped after the shuffle by (file, block) that
+    # every later step of the parse reuses, so the lines cross the network once.
+    staged = (
+        lines.select(*keys, "line_id", "line_no", text.alias("line"))
+        .withColumn(BLOCK, block_of("line_no", LINE_BLOCK))
+        .repartition(*keys, BLOCK)
+        .dropDuplicates([*keys, BLOCK, "line_no", "line_id"])
+        .drop("line_id")
     )
     blank = strip_text("line") == F.lit("")
     first_field = F.split(F.col("line"), ",", -1).getItem(0)
