@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from speakline.functions.text import SENTENCE_STOPS, ends_with_any, word_count
 from speakline.operators.ordered import block_of
 from speakline.operators.sentences import WORD_BLOCK
+from speakline.session import write_table
 
 DEFAULT_WORDS_PER_LINE = 7
 
@@ -282,6 +283,9 @@ def merge_adjacent_cues(
             ),
         ),
     )
+    # The chunks feed both the summaries and the final walk; writing them once
+    # keeps the (possibly costly) input plan from running twice.
+    chunks = write_table(chunks, "merge_chunks")
 
     def walk_from(entry: Column, carry: Column):
         start = F.struct(entry.alias("s"), carry.alias("last"))
@@ -305,7 +309,7 @@ def merge_adjacent_cues(
             lambda e: walk_from(e, F.lit(None).cast("long")),
         ).alias("table"),
     )
-    entries = _entries(summaries)
+    entries = _entries(write_table(summaries, "merge_summaries"))
 
     located = chunks.join(entries, ["recording_id", "chunk"])
 
