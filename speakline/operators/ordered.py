@@ -7,11 +7,15 @@ computation here is done in two levels instead:
 1. Rows are cut into *blocks*: a column that is monotone in the sort order and
    bounded in rows per value (for example `word_idx div 4096`).
 2. A small per-block summary is aggregated (partial aggregation before the
-   shuffle) and scanned per key with a window over block rows only.
+   shuffle) and scanned per key (`exclusive_prefix`), itself in two levels:
+   blocks are grouped into super-blocks of SUPER_BLOCK blocks, the super-block
+   totals are scanned per key, and each super-block's blocks are scanned
+   inside it.
 3. The block results are joined back on `(keys, block)`, and a window partitioned
    by `(keys, block)` finishes the job inside each block.
 
-No task ever sees more than one block of rows, whatever the key distribution.
+No task sees more than one block of rows, SUPER_BLOCK block summaries, or one
+summary per SUPER_BLOCK blocks of a key, whatever the key distribution.
 """
 
 from __future__ import annotations
@@ -23,6 +27,40 @@ from pyspark.sql import functions as F
 
 BLOCK = "_block"
 
+# Block summaries per super-block in the two-level scan of block summaries.
+SUPER_BLOCK = 4096
+
+
+def exclusive_prefix(per_block: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add `_off_<c>` for each column c: the sum of c over the key's earlier blocks.
+
+    `per_block` has one row per (keys, _block). The scan runs in two levels,
+    so one key with very many blocks is still spread over many tasks.
+    """
+    keys = list(keys)
+    sup = F.floor(F.col(BLOCK) / F.lit(SUPER_BLOCK)).cast("long")
+    staged = per_block.withColumn("_super", sup)
+    totals = staged.groupBy(*keys, "_super").agg(*[F.sum(c).alias(c) for c in columns])
+    before_super = Window.partitionBy(*keys).orderBy("_super").rowsBetween(Window.unboundedPreceding, -1)
+    super_off = totals.select(
+        *keys,
+        "_super",
+        *[F.coalesce(F.sum(c).over(before_super), F.lit(0)).alias(f"_soff_{c}") for c in columns],
+    )
+    before_block = (
+        Window.partitionBy(*keys, "_super").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        staged.join(super_off, [*keys, "_super"])
+        .select(
+            *per_block.columns,
+            *[
+                (F.col(f"_soff_{c}") + F.coalesce(F.sum(c).over(before_block), F.lit(0))).alias(f"_off_{c}")
+                for c in columns
+            ],
+        )
+    )
+
 
 def block_of(c: Column | str, size: int) -> Column:
     """Block number of a non-negative, increasing integer column."""
@@ -48,11 +86,8 @@ def running_total(
     keys = list(keys)
     staged = df.withColumn(BLOCK, block).withColumn("_val", val.cast("long"))
     totals = staged.groupBy(*keys, BLOCK).agg(F.sum("_val").alias("_block_total"))
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys,
-        BLOCK,
-        F.coalesce(F.sum("_block_total").over(earlier), F.lit(0)).alias("_block_offset"),
+    offsets = exclusive_prefix(totals, keys, ["_block_total"]).select(
+        *keys, BLOCK, F.col("_off__block_total").alias("_block_offset")
     )
     inner = (
         Window.partitionBy(*keys, BLOCK)
@@ -82,16 +117,34 @@ def fill_from_neighbours(
         F.max_by(F.col(value), F.when(known, F.col(order))).alias("_block_last"),
         F.min_by(F.col(value), F.when(known, F.col(order))).alias("_block_first"),
     )
-    by_block = Window.partitionBy(*keys).orderBy(BLOCK)
-    per_block = per_block.select(
+    # Two levels, as in `exclusive_prefix`: the last known value of each
+    # super-block is carried across super-blocks, then across blocks inside.
+    per_block = per_block.withColumn("_super", F.floor(F.col(BLOCK) / F.lit(SUPER_BLOCK)).cast("long"))
+    supers = per_block.groupBy(*keys, "_super").agg(
+        F.max_by("_block_last", F.when(F.col("_block_last").isNotNull(), F.col(BLOCK))).alias("_super_last")
+    )
+    super_carry = supers.select(
         *keys,
-        BLOCK,
-        F.last("_block_last", ignorenulls=True)
-        .over(by_block.rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
-        F.first("_block_first", ignorenulls=True)
-        .over(by_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        .alias("_first"),
+        "_super",
+        F.last("_super_last", ignorenulls=True)
+        .over(Window.partitionBy(*keys).orderBy("_super").rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_super_carry"),
+    )
+    firsts = per_block.groupBy(*keys).agg(
+        F.min_by("_block_first", F.when(F.col("_block_first").isNotNull(), F.col(BLOCK))).alias("_first")
+    )
+    inside = Window.partitionBy(*keys, "_super").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    per_block = (
+        per_block.join(super_carry, [*keys, "_super"])
+        .join(firsts, keys)
+        .select(
+            *keys,
+            BLOCK,
+            F.coalesce(
+                F.last("_block_last", ignorenulls=True).over(inside), F.col("_super_carry")
+            ).alias("_carry"),
+            "_first",
+        )
     )
     inner = Window.partitionBy(*keys, BLOCK).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (

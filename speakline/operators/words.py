@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from speakline.functions.text import PHRASE_STOPS, SENTENCE_STOPS, ends_with_any, strip_text
 from speakline.functions.timecode import seconds_to_ms
-from speakline.operators.ordered import BLOCK, block_of
+from speakline.operators.ordered import BLOCK, block_of, exclusive_prefix
 from speakline.sources.transcripts import split_docs
 
 # Segments per block for the running word and sentence counts.
@@ -117,13 +117,12 @@ def number_words(
             F.sum("_p").alias("_n_phrase_stops"),
         )
     )
-    earlier = Window.partitionBy(*keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_block.select(
+    offsets = exclusive_prefix(per_block, keys, ["_n_words", "_n_stops", "_n_phrase_stops"]).select(
         *keys,
         BLOCK,
-        F.coalesce(F.sum("_n_words").over(earlier), F.lit(0)).alias("_word_offset"),
-        F.coalesce(F.sum("_n_stops").over(earlier), F.lit(0)).alias("_stop_offset"),
-        F.coalesce(F.sum("_n_phrase_stops").over(earlier), F.lit(0)).alias("_phrase_offset"),
+        F.col("_off__n_words").alias("_word_offset"),
+        F.col("_off__n_stops").alias("_stop_offset"),
+        F.col("_off__n_phrase_stops").alias("_phrase_offset"),
     )
     exploded = staged.join(offsets, [*keys, BLOCK]).select(
         *keys,

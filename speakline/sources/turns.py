@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speakline.functions.text import rstrip_text, strip_text
-from speakline.operators.ordered import BLOCK, block_of
+from speakline.operators.ordered import BLOCK, block_of, exclusive_prefix
 
 # Lines per block for the running turn number.
 LINE_BLOCK = 4096
@@ -49,17 +49,15 @@ def parse_turn_lines(lines: DataFrame, runs: DataFrame | None = None) -> DataFra
         F.min_by(first_field == F.lit("start"), F.col("line_no")).alias("_starts_with_header"),
         F.min("line_no").alias("_first_no"),
     )
-    per_file = Window.partitionBy(*keys).orderBy(BLOCK)
-    whole = per_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    facts = per_block.select(
-        *keys,
-        BLOCK,
-        F.coalesce(
-            F.sum("_n").over(per_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_rank_offset"),
-        F.max("_last_content").over(whole).alias("_last_keep"),
-        F.min("_first_no").over(whole).alias("_first_no"),
-        F.first("_starts_with_header").over(whole).alias("_header"),
+    file_facts = per_block.groupBy(*keys).agg(
+        F.max("_last_content").alias("_last_keep"),
+        F.min("_first_no").alias("_first_no"),
+        F.min_by("_starts_with_header", BLOCK).alias("_header"),
+    )
+    facts = (
+        exclusive_prefix(per_block.select(*keys, BLOCK, "_n"), keys, ["_n"])
+        .join(file_facts, keys)
+        .select(*keys, BLOCK, F.col("_off__n").alias("_rank_offset"), "_last_keep", "_first_no", "_header")
     )
     in_block = Window.partitionBy(*keys, BLOCK).orderBy("line_no")
     ranked = staged.join(facts, [*keys, BLOCK]).select(
