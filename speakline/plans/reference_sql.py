@@ -390,3 +390,65 @@ PARSED_DOCUMENTS_SQL = _with_core(
   from_json(json_extract(s.seg, '$.words'), '[{"start": "DOUBLE", "end": "DOUBLE", "word": "VARCHAR"}]') AS words
 FROM doc_segs s WHERE s.doc_id NOT IN (SELECT doc_id FROM doc_bad)"""
 )
+
+
+def _merged(cue_sql: str, n_sql: str) -> str:
+    """The greedy line merge as a recursive walk over each recording's cues.
+
+    `cue_sql` yields (recording_id, cue_idx, start_ms, end_ms, speaker, text);
+    `n_sql` yields (recording_id, n), the words per line of each recording.
+    """
+    return _with_core(
+        f""", pc AS ({cue_sql}),
+nn AS ({n_sql}),
+c AS (
+  SELECT pc.*, coalesce(nn.n, 7) AS n,
+    row_number() OVER (PARTITION BY pc.recording_id ORDER BY pc.cue_idx) AS pos,
+    len(string_split(pc.text, ' ')) AS wc,
+    coalesce(right(pc.text, 1) IN ('.', '?', '!'), false) AS stop
+  FROM pc LEFT JOIN nn USING (recording_id)),
+walk AS (
+  WITH RECURSIVE w(recording_id, pos, line, wc_open, speaker, stop) AS (
+    SELECT recording_id, pos, cue_idx, wc, speaker, stop FROM c WHERE pos = 1
+    UNION ALL
+    SELECT c.recording_id, c.pos,
+      CASE WHEN c.n > 1 AND w.speaker IS NOT NULL AND c.speaker IS NOT NULL AND w.speaker = c.speaker
+                AND NOT w.stop AND w.wc_open < c.n THEN w.line ELSE c.cue_idx END,
+      CASE WHEN c.n > 1 AND w.speaker IS NOT NULL AND c.speaker IS NOT NULL AND w.speaker = c.speaker
+                AND NOT w.stop AND w.wc_open < c.n THEN w.wc_open + c.wc ELSE c.wc END,
+      c.speaker, c.stop
+    FROM w JOIN c ON c.recording_id = w.recording_id AND c.pos = w.pos + 1)
+  SELECT * FROM w)
+SELECT c.recording_id, walk.line AS cue_idx,
+  list(c.start_ms ORDER BY c.pos)[1] AS start_ms,
+  list(c.end_ms ORDER BY c.pos DESC)[1] AS end_ms,
+  list(c.speaker ORDER BY c.pos)[1] AS speaker,
+  string_agg(c.text, ' ' ORDER BY c.pos) AS text
+FROM c JOIN walk USING (recording_id, pos)
+GROUP BY c.recording_id, walk.line"""
+    )
+
+
+_PHRASES = """SELECT p.recording_id, p.cue_idx, p.start_ms, p.end_ms, f.speaker, p.text FROM (
+  SELECT recording_id, phrase_id AS cue_idx,
+    list(start_ms ORDER BY word_idx)[1] AS start_ms,
+    list(end_ms ORDER BY word_idx DESC)[1] AS end_ms,
+    list(sentence_id ORDER BY word_idx)[1] AS sentence_id,
+    string_agg(text, ' ' ORDER BY word_idx) AS text
+  FROM wsent WHERE recording_id IN (SELECT recording_id FROM cues)
+  GROUP BY recording_id, phrase_id) p
+JOIN filled f ON f.recording_id = p.recording_id AND f.sentence_id = p.sentence_id"""
+
+_WORD_CUES = """SELECT w.recording_id, w.word_idx AS cue_idx, w.start_ms, w.end_ms, f.speaker, w.text
+FROM wsent w JOIN filled f ON f.recording_id = w.recording_id AND f.sentence_id = w.sentence_id
+WHERE w.recording_id IN (SELECT recording_id FROM cues)"""
+
+_SEVEN = "SELECT NULL::BIGINT AS recording_id, 7 AS n WHERE false"
+
+_REQUESTED_N = """SELECT recording_id,
+  coalesce(list(max_words_per_line ORDER BY requested_at DESC, request_id DESC)[1], 7) AS n
+FROM render_requests GROUP BY recording_id"""
+
+PHRASE_CUES_SQL = _merged(_PHRASES, _SEVEN)
+WORD_CUES_SQL = _merged(_WORD_CUES, _SEVEN)
+MERGED_CUES_SQL = _merged(_PHRASES, _REQUESTED_N)
