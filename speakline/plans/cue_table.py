@@ -12,7 +12,9 @@ lineage, since the target is read and written in one update), then swapped in
 with dynamic partition overwrite. Spark's commit replaces each bucket folder as
 one unit, so readers see a recording either entirely before or entirely after
 the update, and a repeated update with the same input writes the same rows.
-Buckets left empty are overwritten with an empty result.
+Buckets left empty are overwritten with an empty result. Other tables keyed by
+recording_id (the streamed turn table and its quarantine) use the same layout
+through `read_table` and the `schema`/`order` arguments.
 """
 
 from __future__ import annotations
@@ -46,8 +48,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.get_file_info(base).type == fs.FileType.Directory
 
 
-def read_cue_table(spark: SparkSession, path: str, schema: str = CUES) -> DataFrame:
-    """The stored rows, without the bucket column (an empty table reads as no rows)."""
+def read_cue_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored cues, without the bucket column."""
+    return read_table(spark, path, CUES)
+
+
+def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a bucketed table with the given schema, without the bucket
+    column (an empty or missing table reads as no rows)."""
     columns = spark.createDataFrame([], schema).columns
     if not exists(spark, path):
         return spark.createDataFrame([], schema)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speakline.operators.runs import DIARIZE, current_run
-from speakline.plans.cue_table import BUCKET, bucket_of, read_cue_table, replace_recordings
+from speakline.plans.cue_table import BUCKET, bucket_of, read_table, replace_recordings
 from speakline.sources import schemas
 from speakline.sources.turns import parse_turn_files
 
@@ -83,8 +83,8 @@ def ingest_turn_stream(
 
 
 def read_turn_table(spark: SparkSession, turns: str) -> DataFrame:
-    return read_cue_table(spark, turns, TURNS)
+    return read_table(spark, turns, TURNS)
 
 
 def read_turn_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return read_cue_table(spark, quarantine, TURN_QUARANTINE)
+    return read_table(spark, quarantine, TURN_QUARANTINE)
