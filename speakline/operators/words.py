@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from speakline.functions.text import PHRASE_STOPS, SENTENCE_STOPS, ends_with_any, strip_text
+from speakline.functions.text import PHRASE_STOPS, SENTENCE_STOPS, ends_with_any, rstrip_text, strip_text
 from speakline.functions.timecode import seconds_to_ms
 from speakline.operators.ordered import BLOCK, block_of, exclusive_prefix
 from speakline.sources.transcripts import split_docs
@@ -88,11 +88,12 @@ def number_words(
     """
     keys = ["recording_id", "run_id"]
 
+    # Only the last character matters, so trimming the end is enough here.
     def is_stop(w):
-        return ends_with_any(strip_text(w["word"]), stops)
+        return ends_with_any(rstrip_text(w["word"]), stops)
 
     def is_phrase_stop(w):
-        return ends_with_any(strip_text(w["word"]), phrase_stops)
+        return ends_with_any(rstrip_text(w["word"]), phrase_stops)
 
     if BLOCK not in segs.columns:
         segs = segs.withColumn(BLOCK, block_of("seg_no", SEGMENT_BLOCK))
