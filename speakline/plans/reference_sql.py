@@ -452,3 +452,44 @@ FROM render_requests GROUP BY recording_id"""
 PHRASE_CUES_SQL = _merged(_PHRASES, _SEVEN)
 WORD_CUES_SQL = _merged(_WORD_CUES, _SEVEN)
 MERGED_CUES_SQL = _merged(_PHRASES, _REQUESTED_N)
+
+TRANSCRIPTION_RUN_DIFF_SQL = _with_core(
+    """, ranked AS (
+  SELECT recording_id, run_id,
+    row_number() OVER (PARTITION BY recording_id ORDER BY started_at DESC, run_id DESC) AS rn
+  FROM model_runs WHERE kind = 'transcribe' AND status = 'ok'),
+pairs AS (
+  SELECT a.recording_id, a.run_id AS current_run, b.run_id AS previous_run
+  FROM ranked a JOIN ranked b ON a.recording_id = b.recording_id AND a.rn = 1 AND b.rn = 2),
+pair_runs AS (
+  SELECT recording_id, current_run AS run_id FROM pairs
+  UNION ALL SELECT recording_id, previous_run FROM pairs),
+rsegs AS (SELECT s.* FROM segs s JOIN pair_runs USING (recording_id, run_id)),
+bad AS (
+  SELECT recording_id, run_id FROM rsegs WHERE words IS NULL
+  UNION SELECT b.recording_id, b.run_id FROM doc_bad b JOIN pair_runs USING (recording_id, run_id)),
+rw AS (
+  SELECT s.recording_id, s.run_id, s.seg_no, s.segment_id AS source_id, w.pos, w.wd.word AS word
+  FROM rsegs s, LATERAL (SELECT unnest(s.words) AS wd, generate_subscripts(s.words, 1) AS pos) w
+  UNION ALL
+  SELECT d.recording_id, d.run_id, dw.seg_no, d.doc_id, dw.pos + 1, json_extract_string(dw.w, '$.word')
+  FROM doc_words dw JOIN doc_parsed d USING (doc_id) JOIN pair_runs USING (recording_id, run_id)),
+rwords AS (
+  SELECT recording_id, run_id,
+    row_number() OVER (PARTITION BY recording_id, run_id ORDER BY seg_no, source_id, pos) - 1 AS word_idx,
+    trim(word, (SELECT chars FROM ws)) AS text
+  FROM rw WHERE (recording_id, run_id) NOT IN (SELECT recording_id, run_id FROM bad)),
+counts AS (SELECT recording_id, run_id, count(*) AS n FROM rwords GROUP BY recording_id, run_id),
+diff AS (
+  SELECT p.recording_id, count(*) FILTER (WHERE a.text IS DISTINCT FROM b.text) AS n_diff
+  FROM pairs p
+    JOIN rwords a ON a.recording_id = p.recording_id AND a.run_id = p.current_run
+    JOIN rwords b ON b.recording_id = p.recording_id AND b.run_id = p.previous_run AND b.word_idx = a.word_idx
+  GROUP BY p.recording_id)
+SELECT p.recording_id, p.current_run, p.previous_run,
+  coalesce(c1.n, 0) AS current_words, coalesce(c2.n, 0) AS previous_words, coalesce(d.n_diff, 0) AS n_diff
+FROM pairs p
+  LEFT JOIN counts c1 ON c1.recording_id = p.recording_id AND c1.run_id = p.current_run
+  LEFT JOIN counts c2 ON c2.recording_id = p.recording_id AND c2.run_id = p.previous_run
+  LEFT JOIN diff d ON d.recording_id = p.recording_id"""
+)

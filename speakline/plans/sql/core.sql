@@ -22,8 +22,11 @@ segs AS (
   SELECT DISTINCT ON (segment_id) * FROM transcript_segments
 ),
 doc_parsed AS (
-  SELECT d.doc_id, d.recording_id, d.run_id, d.body,
-         json_valid(d.body) AND json_type(d.body) = 'OBJECT' AS is_obj
+  -- An unreadable body becomes NULL, so no JSON function below ever sees it.
+  SELECT d.doc_id, d.recording_id, d.run_id,
+         CASE WHEN json_valid(d.body) THEN d.body END AS body,
+         coalesce(json_valid(d.body) AND json_type(CASE WHEN json_valid(d.body) THEN d.body END) = 'OBJECT', false)
+           AS is_obj
   FROM transcript_docs d
 ),
 doc_segs AS (
