@@ -493,3 +493,32 @@ FROM pairs p
   LEFT JOIN counts c2 ON c2.recording_id = p.recording_id AND c2.run_id = p.previous_run
   LEFT JOIN diff d ON d.recording_id = p.recording_id"""
 )
+
+# Sentence cues are never joined by the line merge (every cue but a recording's
+# last ends in a stop), so the files hold the cues as they are, at any N.
+FULFILLED_REQUESTS_SQL = _with_core(
+    f""", latest AS (
+  SELECT list(request_id ORDER BY requested_at DESC, request_id DESC)[1] AS request_id
+  FROM render_requests GROUP BY recording_id),
+req AS (SELECT r.* FROM render_requests r JOIN latest USING (request_id)),
+srt AS (
+  SELECT recording_id, string_agg(
+    CAST(cue_idx AS VARCHAR) || chr(10) || {_timecode('start_ms', ',')} || ' --> ' || {_timecode('end_ms', ',')}
+    || chr(10) || '[' || coalesce(speaker, 'nan') || ']' || chr(10) || trim(text, (SELECT chars FROM ws))
+    || chr(10) || chr(10), '' ORDER BY cue_idx) AS content
+  FROM cues GROUP BY recording_id),
+plain AS (
+  SELECT recording_id, string_agg(
+    coalesce(speaker, 'nan') || ' ' || {_timecode('start_ms', '.')} || ' '
+    || trim(text, (SELECT chars FROM ws)) || chr(10) || chr(10), '' ORDER BY cue_idx) AS content
+  FROM cues GROUP BY recording_id),
+wanted AS (
+  SELECT recording_id, request_id, output_prefix || 'subtitles.srt' AS path, 'srt' AS format FROM req WHERE want_srt
+  UNION ALL
+  SELECT recording_id, request_id, output_prefix || 'transcript.txt', 'transcript' FROM req WHERE want_transcript)
+SELECT w.recording_id, w.format, w.request_id, w.path,
+  CASE WHEN w.format = 'srt' THEN s.content ELSE p.content END AS content
+FROM wanted w JOIN srt s USING (recording_id) JOIN plain p USING (recording_id)
+WHERE length(w.path) > 0 AND NOT starts_with(w.path, '/') AND NOT contains(w.path, '://')
+  AND NOT regexp_matches(w.path, '(^|/)\\.\\.(/|$)')"""
+)
