@@ -189,3 +189,15 @@ def test_containment_matches_brute_force(spark):
         if r == r2 and c is not None and d is not None and c <= a and b <= d
     )
     assert got == want and len(want) > 50
+
+
+def test_containment_is_an_equi_join_on_recording_and_bucket(spark):
+    from speakline.operators.speakers import containment_matches
+
+    s = spark.createDataFrame([(1, 0, 100, 200)], "recording_id long, sentence_id long, start_ms long, end_ms long")
+    t = spark.createDataFrame([(1, 0, 0, 900, "A")], "recording_id long, turn_idx long, start_ms long, end_ms long, speaker string")
+    m = containment_matches(s, t)
+    assert [tuple(r) for r in m.collect()] == [(1, 0, 0, "A")]
+    plan = m._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    assert "HashJoin" in plan or "SortMergeJoin" in plan
