@@ -37,6 +37,13 @@ CASES = [
     (jobs.audio_manifest_check, ref.AUDIO_MANIFEST_CHECK_SQL),
     (jobs.late_segments, ref.LATE_SEGMENTS_SQL),
     (jobs.language_hint_mismatch, ref.LANGUAGE_HINT_MISMATCH_SQL),
+    (jobs.phrase_cues, ref.PHRASE_CUES_SQL),
+    (jobs.word_cues, ref.WORD_CUES_SQL),
+    (jobs.merge_adjacent_cues_job, ref.MERGED_CUES_SQL),
+    (jobs.render_srt_documents, ref.RENDERED_SRT_SQL),
+    (jobs.render_plain_transcripts, ref.PLAIN_TRANSCRIPTS_SQL),
+    (jobs.fulfil_render_requests, ref.FULFILLED_REQUESTS_SQL),
+    (jobs.transcription_run_diff, ref.TRANSCRIPTION_RUN_DIFF_SQL),
 ]
 
 
