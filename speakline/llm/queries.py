@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speakline.llm import decontamination, language, packing, quality, sharding, token_files
+from speakline.llm import decontamination, language, ngram_join, packing, quality, sharding, token_files, vector_dedup
 from speakline.session import work_dir
 
 
@@ -61,3 +61,13 @@ def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def place_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of every document, out of 256."""
     return sharding.assign_shards(table(spark, folder, "documents"), [f"shard-{i:03d}" for i in range(256)])
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate vectors of each label, by cosine of 0.98 or more."""
+    return vector_dedup.link_vectors(table(spark, folder, "embeddings"), 0.98)
+
+
+def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents whose sets of five-word shingles are 75 % similar or more, as connected groups."""
+    return ngram_join.link_texts(table(spark, folder, "documents"))
