@@ -170,3 +170,14 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(network.score(*joined(batch["text"])))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, SCORED)
+
+
+def keep_good(docs: DataFrame, network: Network, least: float = 0.5) -> DataFrame:
+    """The rows of `docs` whose text scores `least` or more, with all their columns."""
+    configure(docs.sparkSession)
+
+    def keep(batches):
+        for batch in by_size(batches, "text", 1 << 20):
+            yield batch.filter(pa.array(network.score(*joined(batch["text"])) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

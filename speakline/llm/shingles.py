@@ -9,8 +9,8 @@ import numpy as np
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -20,11 +20,11 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 @cache
-def _powers(base: int, bits: int) -> np.ndarray:
+def powers(base: int, bits: int) -> np.ndarray:
     """base**i modulo 2**64 for every i below 2**bits."""
     found = np.ones(1, np.uint64)
     for bit in range(bits):
@@ -41,8 +41,8 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))  # a word's first byte, then the space after it
     begin, end = edges[::2], edges[1::2]
     bits = max(20, int(data.size).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[_LOWER[data]] * _powers(_BASE, bits)[: data.size])])
-    hashes = mixed((sums[end] - sums[begin]) * _powers(_INVERSE, bits)[begin])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[_LOWER[data]] * powers(BASE, bits)[: data.size])])
+    hashes = mixed((sums[end] - sums[begin]) * powers(INVERSE, bits)[begin])
     ends = np.cumsum([len(t) + 1 for t in encoded])
     return hashes, np.diff(np.searchsorted(begin, ends), prepend=0)
 
@@ -52,7 +52,7 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     words, counts = word_hashes(texts)
     runs = np.zeros(max(len(words) - size + 1, 0), np.uint64)
     for i in range(size):
-        runs = runs * np.uint64(_BASE) + words[i : i + len(runs)]
+        runs = runs * np.uint64(BASE) + words[i : i + len(runs)]
     runs, found, at = mixed(runs), [], 0
     for n in counts.tolist():
         if n >= size:
@@ -60,7 +60,7 @@ def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
         else:
             whole = n + 1
             for word in words[at : at + n].tolist():
-                whole = (whole * _INVERSE + word) % (1 << 64)
+                whole = (whole * INVERSE + word) % (1 << 64)
             found.append(mixed(np.array([whole] if n else [], np.uint64)))
         at += n
     return found
