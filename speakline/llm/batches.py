@@ -7,6 +7,9 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from speakline.session import configure
 
 SLICE_BYTES = 4 << 20
 
@@ -41,3 +44,14 @@ def joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds = np.frombuffer(offsets, np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
     whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     return whole[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def prune_joins(spark: SparkSession) -> None:
+    """Prepare a session for jobs that fetch the texts of some documents.
+
+    Where the wanted ids are few enough, Spark then drops other texts by a Bloom filter as it reads them,
+    before the shuffle of the join.
+    """
+    configure(spark)
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.enabled", "true")
+    spark.conf.set("spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold", "32m")

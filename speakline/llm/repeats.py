@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speakline.llm.batches import by_size, joined
+from speakline.llm.batches import by_size, joined, prune_joins
 from speakline.llm.shingles import BASE, BYTE_VALUES, INVERSE, powers, mixed
 from speakline.llm.suffix_order import suffix_order
-from speakline.session import configure, write_table
+from speakline.session import write_table
 
 LENGTH = 200
-SLICE = 2 << 20
+SLICE = 1 << 19
 COVERED, SORTED = 1, 2
 """What becomes of the text around an anchor: all of it is repeated; it takes part in the sorting."""
 
@@ -40,7 +40,7 @@ class Runs:
             self.first = self.last = self.doc = np.zeros(0, np.int64)
             self.anchors = self.texts = np.zeros(0, np.uint64)
             return
-        bits = max(21, n.bit_length())
+        bits = max(19, n.bit_length())
         unscaled = powers(INVERSE, bits)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers(BASE, bits)[:n])])
         hashes = mixed((sums[anchor:] - sums[:-anchor]) * unscaled[: n - anchor + 1])
@@ -65,6 +65,11 @@ class Runs:
         self.texts = mixed(whole ^ mixed((at - self.first).astype(np.uint64) << np.uint64(32) | (self.last - self.first).astype(np.uint64)))
 
 
+def _bucket(anchors: np.ndarray, buckets: int) -> np.ndarray:
+    """By the lower half of the hash, as anchors are those whose upper half is small."""
+    return ((anchors & np.uint64(0xFFFFFFFF)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+
+
 def _binary(rows: np.ndarray) -> bytes:
     return np.ascontiguousarray(rows).tobytes()
 
@@ -72,30 +77,38 @@ def _binary(rows: np.ndarray) -> bytes:
 def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
     """What becomes of each run that isn't unique: doc_id, `text` (the hash of the text around) and `state`.
 
-    Runs with equal text in one slice of a partition are sent once, so copies don't weigh on their bucket.
+    Runs with equal text among those that a task sends together are sent once, so copies don't weigh on their bucket.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(nth: int, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        doc_ids, anchors, texts = map(np.concatenate, zip(*found, strict=True))
+        different, first, counts = np.unique(texts, return_index=True, return_counts=True)
+        others = np.ones(len(texts), bool)
+        others[first] = False
+        rows = [(-1 - nth % buckets, _binary(doc_ids[others]), b"", _binary(texts[others]), b"")]
+        anchors, owner, often = anchors[first], doc_ids[first], (counts > 1).astype(np.uint8)
+        bucket = _bucket(anchors, buckets)
+        order = np.lexsort((owner, bucket))
+        bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        for b in np.flatnonzero(np.diff(bounds)).tolist():
+            own = order[bounds[b] : bounds[b + 1]]
+            rows.append((b, _binary(owner[own]), _binary(anchors[own]), _binary(different[own]), _binary(often[own])))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows, strict=True))],
+            ["bucket", "doc_ids", "anchors", "texts", "often"],
+        )
 
     def deal(batches):
-        nth = 0
+        nth, found = 0, []
         for batch in by_size(batches, "text", SLICE):
-            runs, doc_ids = Runs(*joined(batch["text"]), length), batch["doc_id"].to_numpy()
-            texts, first, place, counts = np.unique(runs.texts, return_index=True, return_inverse=True, return_counts=True)
-            others = np.ones(len(runs.texts), bool)
-            others[first] = False
-            nth += 1
-            rows = [(-1 - nth % buckets, _binary(doc_ids[runs.doc[others]]), b"", _binary(runs.texts[others]), b"")]
-            anchors, owner, often = runs.anchors[first], doc_ids[runs.doc[first]], (counts > 1).astype(np.uint8)
-            bucket = ((anchors >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
-            order = np.lexsort((owner, bucket))
-            bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(bounds)).tolist():
-                own = order[bounds[b] : bounds[b + 1]]
-                rows.append((b, _binary(owner[own]), _binary(anchors[own]), _binary(texts[own]), _binary(often[own])))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows, strict=True))],
-                ["bucket", "doc_ids", "anchors", "texts", "often"],
-            )
+            runs = Runs(*joined(batch["text"]), length)
+            found.append((batch["doc_id"].to_numpy()[runs.doc], runs.anchors, runs.texts))
+            if sum(len(x) for x, *_ in found) > 1 << 17:
+                yield send(nth := nth + 1, found)
+                found = []
+        if found:
+            yield send(nth + 1, found)
 
     def meet(table: pa.Table) -> pa.Table:
         def whole(name, kind):
@@ -123,7 +136,7 @@ def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
 
 def _sort_rest(marked: DataFrame, length: int) -> DataFrame:
     """The repeated spans of `marked` documents: doc_id, start and end in bytes."""
-    buckets = 2 * int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * int(marked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def cut(batches):
         nth = 0
@@ -151,7 +164,7 @@ def _sort_rest(marked: DataFrame, length: int) -> DataFrame:
                 [pa.array([-1 - nth % buckets], pa.int32()), pa.array([_binary(spans)]), pa.array([b""])], ["bucket", "places", "text"]
             )
             chosen = np.flatnonzero(state & SORTED)
-            bucket = ((runs.anchors[chosen] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            bucket = _bucket(runs.anchors[chosen], buckets)
             chosen = chosen[np.argsort(bucket, kind="stable")]
             ends = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
             for b in np.flatnonzero(np.diff(ends)).tolist():
@@ -183,7 +196,7 @@ def repeated_spans(text: np.ndarray, places: np.ndarray, length: int) -> np.ndar
     piece = np.repeat(np.arange(len(places)), places[:, 2])
     order = suffix_order(text.astype(np.int64) + 1, length)
     order = order[order + length <= ends[piece[order]]]  # suffixes that their piece ends too early start no string
-    bits = max(21, len(text).bit_length())
+    bits = max(19, len(text).bit_length())
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[text] * powers(BASE, bits)[: len(text)])])
     prefix = (sums[order + length] - sums[order]) * powers(INVERSE, bits)[order]
     equal = prefix[1:] == prefix[:-1]
@@ -216,9 +229,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Other documents, null and short texts among them, give no row. Rows without doc_id are left out; so are
     extra columns. Rows that repeat a doc_id count as different texts but must hold the same one.
     """
-    configure(docs.sparkSession)
+    prune_joins(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= length))
     marks = _find_anchors(docs, length).groupBy("doc_id").agg(F.collect_list(F.struct("text", "state")).alias("marks"))
+    marks = write_table(marks, "marks").where(F.size("marks") > 0)
     marked = write_table(docs.join(marks, "doc_id"), "marked-texts")
     spans = _sort_rest(marked, length).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
