@@ -14,13 +14,15 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speakline.llm.batches import by_size
+from speakline.llm.batches import by_size, prune_joins
 from speakline.llm.components import Forest, components
 from speakline.llm.shingles import mixed, shingle_sets
-from speakline.session import configure, write_table
+from speakline.session import write_table
 
 WORDS = 5
 PERCENT = 75
@@ -138,21 +140,22 @@ def join_sets(stored: list[np.ndarray], asked: list[np.ndarray], percent: int):
 def _looked_up(docs: DataFrame, words: int) -> DataFrame:
     """Each doc_id with the size of its set and how many of its n-grams occur in other texts too.
 
-    N-grams meet in buckets by their hash. They travel as packed arrays, with those that a task has met
-    several times sent once, so neither frequent n-grams nor frequent texts weigh on a single bucket.
+    N-grams meet in buckets by their hash, and the counts go back to the slice of a partition that asked. They travel
+    as packed arrays, with those that a slice holds several times sent once, so neither frequent n-grams nor
+    frequent texts weigh on a single bucket.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = "bucket int, doc_ids binary, counts binary, shingles binary"
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = "bucket int, slice bigint, docs binary, counts binary, shingles binary"
 
     def deal(batches):
-        nth = 0
+        slice_id = TaskContext.get().partitionId() << 32
         for batch in by_size(batches, "text", SLICE):
-            doc_ids, sets = batch["doc_id"].to_numpy(), shingle_sets(batch["text"].to_pylist(), words)
+            sets, slice_id = shingle_sets(batch["text"].to_pylist(), words), slice_id + 1
             sizes = np.array([len(s) for s in sets])
             shingles, doc = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
             order = np.argsort(shingles)
-            again = np.concatenate([[False], shingles[order][1:] == shingles[order][:-1]])
-            here = again | np.append(again[1:], False)  # met in several texts of this slice
+            again = np.concatenate([[False], shingles[order][1:] == shingles[order][:-1]])[: len(order)]
+            here = again | np.append(again[1:], False)[: len(order)]  # held by several texts of this slice
             repeated = np.zeros(len(shingles), bool)
             repeated[order[here]] = True
             heard = np.bincount(doc[repeated], minlength=len(sets))
@@ -160,35 +163,50 @@ def _looked_up(docs: DataFrame, words: int) -> DataFrame:
             sent = np.ones(len(shingles), bool)
             sent[order[again]] = False
             shingles, doc = shingles[sent], doc[sent]
-            bucket = (shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-            order = np.lexsort((doc, bucket.astype(np.uint16 if buckets < 1 << 16 else np.int64)))
-            bucket, doc, shingles = bucket[order].astype(np.int64), doc[order], shingles[order].astype(np.uint32)
+            bucket = ((shingles >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(bucket * (len(sets) + 1) + doc)
+            bucket, doc, shingles = bucket[order], doc[order], shingles[order].astype(np.uint32)
             bounds = np.searchsorted(bucket, np.arange(buckets + 1))
-            ids = np.append(doc_ids, np.iinfo(np.int64).min)
-            rows = [(-1 - nth % buckets, doc_ids.tobytes(), sizes.tobytes(), heard.tobytes())]
+            rows = [(-1 - slice_id % buckets, slice_id, batch["doc_id"].to_numpy().tobytes(), sizes.tobytes(), heard.tobytes())]
             for b in np.flatnonzero(np.diff(bounds)).tolist():
                 own, counts = np.unique(doc[bounds[b] : bounds[b + 1]], return_counts=True)
-                rows.append((b, ids[own].tobytes(), counts.astype(np.int32).tobytes(), shingles[bounds[b] : bounds[b + 1]].tobytes()))
-            nth += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], schema=pa.schema(
-                [("bucket", pa.int32()), ("doc_ids", pa.binary()), ("counts", pa.binary()), ("shingles", pa.binary())]))
+                own[own == len(sets)] = -1
+                packed = own.astype(np.int32).tobytes(), counts.astype(np.int32).tobytes(), shingles[bounds[b] : bounds[b + 1]].tobytes()
+                rows.append((b, slice_id, *packed))
+            kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "slice", "docs", "counts", "shingles"])
 
     def look_up(table: pa.Table) -> pa.Table:
-        def whole(name, kind):
-            return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-
-        doc_ids = whole("doc_ids", np.int64)
         if table["bucket"][0].as_py() < 0:
-            return pa.table({"doc_id": doc_ids, "size": whole("counts", np.int64), "shared": whole("shingles", np.int64)})
-        shingles, doc = whole("shingles", np.uint32), np.repeat(np.arange(len(doc_ids)), whole("counts", np.int32))
+            return table.drop_columns(["bucket"]).rename_columns(["slice", "docs", "sizes", "shared"])
+        docs, counts = ([np.frombuffer(x, np.int32) for x in table[c].to_pylist()] for c in ("docs", "counts"))
+        shingles = np.frombuffer(b"".join(table["shingles"].to_pylist()), np.uint32)
         order = np.argsort(shingles)
         again = shingles[order][1:] == shingles[order][:-1]
-        shared = np.bincount(doc[order[np.append(again, False) | np.insert(again, 0, False)]], minlength=len(doc_ids))
-        found = (shared > 0) & (doc_ids != np.iinfo(np.int64).min)
-        return pa.table({"doc_id": doc_ids[found], "size": np.zeros(found.sum(), np.int64), "shared": shared[found]})
-
-    met = docs.mapInArrow(deal, schema).groupBy("bucket").applyInArrow(look_up, "doc_id bigint, size bigint, shared bigint")
-    return met.groupBy("doc_id").agg(F.max("size").alias("size"), F.sum("shared").alias("shared"))
+        shared = np.zeros(len(shingles) + 1, np.int64)
+        shared[1:][order[np.append(again, False) | np.insert(again, 0, False)]] = 1
+        ends = np.cumsum(np.concatenate(counts))
+        found = np.diff(np.cumsum(shared)[np.concatenate([[0], ends])]).astype(np.int32)
+        answers = []
+        for slice_id, own, n in zip(table["slice"].to_pylist(), docs, np.split(found, np.cumsum([len(d) for d in docs])[:-1]), strict=True):
+            kept = (n > 0) & (own >= 0)
+            if kept.any():
+                answers.append((slice_id, own[kept].tobytes(), None, n[kept].tobytes()))
+        kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+        columns = zip(*answers, strict=True) if answers else [[]] * 4
+        return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["slice", "docs", "sizes", "shared"])
+
+    def add_up(table: pa.Table) -> pa.Table:
+        asked = table.filter(pc.is_valid(table["sizes"])).to_pylist()[0]
+        shared = np.frombuffer(asked["shared"], np.int64).copy()
+        for row in table.filter(pc.is_null(table["sizes"])).to_pylist():
+            shared[np.frombuffer(row["docs"], np.int32)] += np.frombuffer(row["shared"], np.int32)
+        return pa.table({"doc_id": np.frombuffer(asked["docs"], np.int64), "size": np.frombuffer(asked["sizes"], np.int64), "shared": shared})
+
+    met = docs.mapInArrow(deal, schema).groupBy("bucket").applyInArrow(look_up, "slice bigint, docs binary, sizes binary, shared binary")
+    added = met.groupBy("slice").applyInArrow(add_up, "doc_id bigint, size bigint, shared bigint")
+    return added.groupBy("doc_id").agg(F.max("size").alias("size"), F.sum("shared").alias("shared"))
 
 
 def _sets(docs: DataFrame, words: int) -> DataFrame:
@@ -232,7 +250,7 @@ def link_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> D
     without words have none and link with nothing. Rows that repeat a doc_id count as one document, rows without one
     are left out, and extra columns are ignored.
     """
-    configure(docs.sparkSession)
+    prune_joins(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("bigint"), "text").where("doc_id is not null")
     sizes = write_table(_looked_up(docs, words), "shingle-counts")
     maybe = sizes.where(f"size > 0 and 100 * shared >= {percent} * size").select("doc_id")

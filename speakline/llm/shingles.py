@@ -6,6 +6,9 @@ from functools import cache
 
 import numpy as np
 
+PART = 1 << 19
+"""Characters hashed at once: hashing takes some 100 bytes of memory for each."""
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -40,7 +43,7 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))  # a word's first byte, then the space after it
     begin, end = edges[::2], edges[1::2]
-    bits = max(20, int(data.size).bit_length())
+    bits = max(19, int(data.size).bit_length())
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[_LOWER[data]] * powers(BASE, bits)[: data.size])])
     hashes = mixed((sums[end] - sums[begin]) * powers(INVERSE, bits)[begin])
     ends = np.cumsum([len(t) + 1 for t in encoded])
@@ -49,6 +52,16 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     """The different hashes, ascending, of each text's runs of `size` words; a shorter text is one run."""
+    found, first, total = [], 0, 0
+    for i, text in enumerate(texts):
+        total += len(text or "")
+        if total > PART or i + 1 == len(texts):
+            found += _shingle_sets(texts[first : i + 1], size)
+            first, total = i + 1, 0
+    return found
+
+
+def _shingle_sets(texts: list[str | None], size: int) -> list[np.ndarray]:
     words, counts = word_hashes(texts)
     runs = np.zeros(max(len(words) - size + 1, 0), np.uint64)
     for i in range(size):
