@@ -228,12 +228,13 @@ def _groups(sets: DataFrame, percent: int) -> DataFrame:
     With n-grams in order of how many sets hold them, two similar sets share one among the first
     size - ceil(percent * size) + 1 of each. Those that a single set holds come first and link nothing.
     """
-    held = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = sets.select("doc_id", F.explode("shingles").alias("shingle"))
     common = held.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     first = F.size("common") + 1 - F.expr(f"(size * {percent} + 99) div 100")  # after those that one set holds
     rare = (
-        held.join(common, "shingle").groupBy("doc_id", "size")
+        held.join(common, "shingle").groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("n_sets", "shingle"))).alias("common"))  # one text's n-grams at most
+        .join(sets.select("doc_id", F.size("shingles").alias("size")), "doc_id")
         .where(first > 0).select("doc_id", F.explode(F.slice("common", F.lit(1), first.cast("int"))).alias("x"))
         .select("doc_id", F.col("x.shingle").alias("shingle"))
     )
