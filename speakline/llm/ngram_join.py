@@ -26,8 +26,8 @@ from speakline.session import write_table
 
 WORDS = 5
 PERCENT = 75
-SLICE = 2 << 20
-TILE_SHINGLES = 1_000_000
+SLICE = 1 << 20
+TILE_SHINGLES = 400_000
 """N-grams in a tile of a large group, on average."""
 
 
