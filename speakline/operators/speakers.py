@@ -14,54 +14,51 @@ BUCKET_MS = 30_000
 FILL_BLOCK = 4096
 
 
+def _lookups(points: DataFrame, spans: DataFrame) -> DataFrame:
+    """Pairs of `points` (recording_id, at, ...) and `spans` (recording_id, low, high, ...) with low <= at <= high.
+
+    Each span lies in buckets as wide as itself, rounded up to BUCKET_MS times a power of two, so it covers two at
+    most however long it is. A point is looked up once for each width that its recording uses.
+    """
+    length = F.col("high").cast("double") - F.col("low")
+    width = F.lit(BUCKET_MS) * F.pow(2.0, F.greatest(F.lit(0), F.ceil(F.log2(length / BUCKET_MS))))
+
+    def bucket(column: str):
+        return F.floor(F.col(column) / F.col("width"))
+
+    spans = spans.withColumn("width", F.when(length > BUCKET_MS, width).otherwise(F.lit(float(BUCKET_MS))))
+    widths = spans.select("recording_id", "width").distinct()
+    placed = spans.withColumn("bucket", F.explode(F.sequence(bucket("low"), bucket("high"))))
+    asked = points.join(widths, "recording_id").withColumn("bucket", bucket("at"))
+    return asked.join(placed, ["recording_id", "width", "bucket"]).where("low <= at and at <= high")
+
+
 def containment_matches(sentences: DataFrame, turns: DataFrame) -> DataFrame:
     """Every (sentence, turn) pair where the turn fully contains the sentence.
 
     A turn contains a sentence when turn.start_ms <= sentence.start_ms and
     sentence.end_ms <= turn.end_ms, both ends inclusive; null bounds never match.
 
-    Rather than comparing every sentence of a recording with every turn, time
-    is cut into buckets of BUCKET_MS. Each sentence and each turn is repeated
-    over the buckets its span [min(start, end), max(start, end)] covers; the two
-    spans of a containing pair always meet (this holds for reversed word times
-    too), and the pair is kept only in the first bucket both cover, so every
-    match is found exactly once by an equi-join on (recording_id, bucket). Turn
-    repetition is clipped to the buckets where the recording's sentences lie, so
-    a turn with a wild end time cannot blow up.
+    Where that holds, the earlier bound of the sentence lies within the turn. Only for a sentence
+    whose end comes before its start can it also be the turn that begins within the sentence. Both cases are
+    equi-joins on time buckets whose rows don't multiply with the length of a sentence or turn, so a
+    wild time costs no more than any other.
     """
-    def span(prefix: str):
-        lo = F.least(F.col("start_ms"), F.col("end_ms"))
-        hi = F.greatest(F.col("start_ms"), F.col("end_ms"))
-        return [
-            F.col("start_ms").alias(f"{prefix}_start"),
-            F.col("end_ms").alias(f"{prefix}_end"),
-            F.floor(lo / F.lit(BUCKET_MS)).cast("long").alias(f"{prefix}_b0"),
-            F.floor(hi / F.lit(BUCKET_MS)).cast("long").alias(f"{prefix}_b1"),
-        ]
-
-    s = sentences.where(F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull()).select(
-        "recording_id", "sentence_id", *span("s")
+    low, high = F.least("start_ms", "end_ms"), F.greatest("start_ms", "end_ms")
+    timed = F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull()
+    s = sentences.where(timed).select(
+        "recording_id", "sentence_id", F.col("start_ms").alias("s_start"), F.col("end_ms").alias("s_end"), low.alias("s_low"), high.alias("s_high")
     )
-    bounds = s.groupBy("recording_id").agg(F.min("s_b0").alias("lo"), F.max("s_b1").alias("hi"))
-    s = s.withColumn("bucket", F.explode(F.sequence("s_b0", "s_b1")))
-    t = (
-        turns.where(F.col("start_ms").isNotNull() & F.col("end_ms").isNotNull())
-        .select("recording_id", "turn_idx", "speaker", *span("t"))
-        .join(bounds, "recording_id")
-        .where((F.col("t_b0") <= F.col("hi")) & (F.col("t_b1") >= F.col("lo")))
-        .withColumn(
-            "bucket",
-            F.explode(F.sequence(F.greatest("t_b0", "lo"), F.least("t_b1", "hi"))),
-        )
-        .drop("lo", "hi")
+    t = turns.where(timed).select(
+        "recording_id", "turn_idx", "speaker", F.col("start_ms").alias("t_start"), F.col("end_ms").alias("t_end"), low.alias("t_low"), high.alias("t_high")
     )
+    within_turn = _lookups(s.withColumn("at", F.col("s_low")), t.withColumnsRenamed({"t_low": "low", "t_high": "high"}))
+    backwards = s.where("s_end < s_start").withColumnsRenamed({"s_low": "low", "s_high": "high"})
+    within_sentence = _lookups(t.withColumn("at", F.col("t_low")), backwards).where("low < at")
+    columns = ["recording_id", "sentence_id", "turn_idx", "speaker", "s_start", "s_end", "t_start", "t_end"]
     return (
-        s.join(t, ["recording_id", "bucket"])
-        .where(
-            (F.col("t_start") <= F.col("s_start"))
-            & (F.col("s_end") <= F.col("t_end"))
-            & (F.col("bucket") == F.greatest("s_b0", "t_b0"))
-        )
+        within_turn.select(columns).union(within_sentence.select(columns))
+        .where("t_start <= s_start and s_end <= t_end")
         .select("recording_id", "sentence_id", "turn_idx", "speaker")
     )
 

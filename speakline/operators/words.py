@@ -38,12 +38,16 @@ def run_segments(
     network once.
     """
     keys = ["recording_id", "run_id"]
+
+    def source(column: str, kind: int):  # a segment and a document may have equal ids
+        return F.struct(F.col(column).alias("id"), F.lit(kind).alias("kind")).alias("source_id")
+
     seg = segments.join(runs, keys, "left_semi")
     doc_segs, doc_bad = split_docs(doc_table.join(runs, keys, "left_semi"))
     fields = ["seg_no", "start", "end", "text", "words"]
     unified = (
-        seg.select(*keys, F.col("segment_id").alias("source_id"), *fields)
-        .unionByName(doc_segs.select(*keys, F.col("doc_id").alias("source_id"), *fields))
+        seg.select(*keys, source("segment_id", 0), *fields)
+        .unionByName(doc_segs.select(*keys, source("doc_id", 1), *fields))
         .withColumn(BLOCK, block_of("seg_no", SEGMENT_BLOCK))
     )
     problems = (

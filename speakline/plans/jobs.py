@@ -170,31 +170,27 @@ def phrase_cues(spark: SparkSession, root: str) -> DataFrame:
     return pipeline(spark, root).phrase_cues(DEFAULT_WORDS_PER_LINE)
 
 
-def _document_cues(p: Pipeline) -> DataFrame:
-    return p.document_cues
-
-
 def render_srt_documents(spark: SparkSession, root: str) -> DataFrame:
     """One SRT document per recording, numbered by cue_idx."""
-    return srt_documents(_document_cues(pipeline(spark, root)))
+    return srt_documents(pipeline(spark, root).cues)
 
 
 def renumbered_srt(spark: SparkSession, root: str) -> DataFrame:
     """SRT documents numbered from 1 without gaps."""
-    return srt_documents(_document_cues(pipeline(spark, root)), renumber=True)
+    return srt_documents(pipeline(spark, root).cues, renumber=True)
 
 
 def render_plain_transcripts(spark: SparkSession, root: str) -> DataFrame:
     """One plain speaker-timestamped transcript per recording."""
-    return transcript_documents(_document_cues(pipeline(spark, root)))
+    return transcript_documents(pipeline(spark, root).cues)
 
 
 def fulfil_render_requests(spark: SparkSession, root: str) -> DataFrame:
     """Write the files each latest render request asks for; list those that cannot be served."""
     p = pipeline(spark, root)
-    files, unserved = req.fulfil_render_requests(p.cues, p.archive.render_requests, p.document_cues)
+    files, unserved = req.fulfil_render_requests(p.cues, p.archive.render_requests)
     files = _write(files, root, "render_files", ["recording_id", "format"])
-    write_files(files, output_dir(spark, root, "rendered"))
+    write_files(req.writable_files(files), output_dir(spark, root, "rendered"))
     _write(unserved, root, "unserved_requests", ["recording_id"])
     return files
 

@@ -123,16 +123,6 @@ class Pipeline:
         """Numbered, speaker-labelled sentence cues."""
         return cue_ops.sentence_cues(self.filled)
 
-    @cached_property
-    def document_cues(self) -> DataFrame:
-        """Sentence cues merged into subtitle lines at the default words per line.
-
-        Every document job starts from these, so they are built once.
-        """
-        return self._keep(
-            cue_ops.merge_adjacent_cues(self.cues, cue_ops.DEFAULT_WORDS_PER_LINE), "document_cues"
-        )
-
     @cached_property
     def cue_words(self) -> DataFrame:
         """Words of the recordings that have cues, with sentence and phrase ids."""

@@ -97,7 +97,15 @@ DOC_PARSE = T.StructType(
 
 
 def _is_number(v) -> bool:
-    return isinstance(v, (int, float)) and not isinstance(v, bool) and math.isfinite(v)
+    try:
+        return isinstance(v, (int, float)) and not isinstance(v, bool) and math.isfinite(v)
+    except OverflowError:  # a whole number beyond the range of a double
+        return False
+
+
+def _text(v: str) -> str:
+    """`v` with half surrogate pairs, which no encoding can store, shown as the replacement character."""
+    return v.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def _parse_body(body: str | None) -> dict:
@@ -106,11 +114,9 @@ def _parse_body(body: str | None) -> dict:
         return {"valid": False, "reason": "not_json", "segments": None}
     try:
         doc = json.loads(body)
-    except ValueError:
-        return {"valid": False, "reason": "not_json", "segments": None}
-    if not isinstance(doc, dict):
+    except (ValueError, RecursionError):  # the latter for nesting that no reader follows
         return {"valid": False, "reason": "not_json", "segments": None}
-    segs = doc.get("segments")
+    segs = doc.get("segments") if isinstance(doc, dict) else None
     if not isinstance(segs, list):
         return {"valid": False, "reason": "no_segments", "segments": None}
     out = []
@@ -135,14 +141,14 @@ def _parse_body(body: str | None) -> dict:
                 {
                     "start": None if ws is None else float(ws),
                     "end": None if we is None else float(we),
-                    "word": w["word"],
+                    "word": _text(w["word"]),
                 }
             )
         out.append(
             {
                 "start": float(seg["start"]),
                 "end": float(seg["end"]),
-                "text": seg["text"],
+                "text": _text(seg["text"]),
                 "words": parsed_words,
             }
         )
