@@ -17,7 +17,7 @@ import numpy as np
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
 
-MAX_PIECES, MAX_WORDS = 200_000, 300_000
+MAX_PIECES, MAX_WORDS = 300_000, 200_000
 """What a worker remembers before it starts afresh: bounds its memory, not what is encoded."""
 
 _LETTERS, _DIGITS, _PUNCTUATION = (
@@ -47,13 +47,21 @@ class _Words(dict):
 
     def __init__(self, model):
         super().__init__()
-        self.model, self.letters = model, _byte_letters()
+        self.model, self.letters, self.older = model, _byte_letters(), {}
 
     def __missing__(self, word: str) -> bytes:
+        if (ids := self.older.get(word)) is not None:
+            self[word] = ids
+            return ids
         found = self.model.tokenize(word.encode("utf-8").decode("latin-1").translate(self.letters))
         self[word] = ids = np.array([t.id for t in found], np.uint32).tobytes()
         return ids
 
+    def age(self) -> None:
+        """Forget the words that weren't asked for since the last call."""
+        self.older = dict(self)
+        self.clear()
+
 
 class _Pieces(dict):
     """Numbers pieces in order of first appearance, in a list that two of these share."""
@@ -98,7 +106,7 @@ class TextEncoder:
         """Encode the pieces met for the first time."""
         new = self.known[self.lengths.size :]
         if len(self.words) > MAX_WORDS:
-            self.words.clear()
+            self.words.age()
         found = [self._encode_piece(p) for p in new]
         lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
         self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
