@@ -167,10 +167,18 @@ def monologues(cues: DataFrame) -> DataFrame:
             F.first("speaker").alias("speaker"),
             F.count(F.lit(1)).alias("n_cues"),
             (F.max("end_ms") - F.min("start_ms")).alias("duration_ms"),
+            (F.min("start_ms") / 1000).alias("start_s"),
+            (F.max("end_ms") / 1000).alias("end_s"),
         )
     )
 
 
+def speaker_timeline(cues: DataFrame) -> DataFrame:
+    """Each uninterrupted stretch of cues by one speaker, with its bounds in seconds; stretches without
+    times stay in, with null bounds."""
+    return monologues(cues).select("recording_id", "speaker", "first_cue", "n_cues", "start_s", "end_s")
+
+
 def longest_monologues(cues: DataFrame, top: int = 100) -> DataFrame:
     """The `top` longest stretches by one speaker, ranked from 1 (a top-k report)."""
     order = [F.col("duration_ms").desc(), F.col("recording_id").asc(), F.col("first_cue").asc()]
@@ -279,3 +287,19 @@ def speaking_rate_quantiles(rates: DataFrame, runs: DataFrame, accuracy: int = 1
         F.percentile_approx("words_per_minute", [0.5, 0.95], accuracy).alias("q"),
     )
     return q.select("model", "n_recordings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p95"))
+
+
+def processing_speed(runs: DataFrame, media: DataFrame) -> DataFrame:
+    """Seconds that each model was busy per second of audio, over its successful runs.
+
+    Runs that finish before they start, and recordings without a positive length, are left out. A recording
+    counts once for each of its runs.
+    """
+    timed = media.where("duration_s > 0 and duration_s < double('infinity')").select("recording_id", "duration_s")
+    done = runs.where("status = 'ok' and finished_at >= started_at")
+    busy = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1_000_000
+    return (
+        done.join(timed, "recording_id").groupBy("kind", "model")
+        .agg(F.count("*").alias("n_runs"), F.sum("duration_s").alias("audio_s"), F.sum(busy).alias("busy_s"))
+        .withColumn("ratio", F.col("busy_s") / F.col("audio_s"))
+    )

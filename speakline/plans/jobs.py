@@ -359,6 +359,17 @@ def word_time_anomalies(spark: SparkSession, root: str) -> DataFrame:
     return analysis.word_time_anomalies(pipeline(spark, root).words)
 
 
+def sentence_speaker_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Every stretch of cues by one speaker, with its start and end in seconds."""
+    return analysis.speaker_timeline(pipeline(spark, root).cues)
+
+
+def processing_speed(spark: SparkSession, root: str) -> DataFrame:
+    """Processing time per length of audio for each model."""
+    archive = _archive(spark, root)
+    return analysis.processing_speed(archive.model_runs, probes.probe_media(archive.probe_results)[0])
+
+
 def keyword_search(spark: SparkSession, root: str, term: str = DEFAULT_TERM) -> DataFrame:
     """Cues mentioning `term` (case-blind), with speaker and dotted timecode."""
     return analysis.keyword_search(pipeline(spark, root).cues, term)

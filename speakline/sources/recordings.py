@@ -13,7 +13,7 @@ def scan_recordings(spark, root: str, glob: str = "*.{wav,mp3,flac,m4a,mp4,ogg,o
 
     recording_id is the path relative to `root` without its extension. Each file
     is one row holding its whole content, so long audio should be passed by path
-    instead (see `inference`).
+    instead.
     """
     files = (
         spark.read.format("binaryFile")
