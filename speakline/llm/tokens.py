@@ -17,7 +17,7 @@ import numpy as np
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
 
-MAX_PIECES, MAX_WORDS = 300_000, 200_000
+MAX_PIECES, MAX_WORDS = 500_000, 300_000
 """What a worker remembers before it starts afresh: bounds its memory, not what is encoded."""
 
 _LETTERS, _DIGITS, _PUNCTUATION = (
