@@ -297,7 +297,7 @@ def processing_speed(runs: DataFrame, media: DataFrame) -> DataFrame:
     """
     timed = media.where("duration_s > 0 and duration_s < double('infinity')").select("recording_id", "duration_s")
     done = runs.where("status = 'ok' and finished_at >= started_at")
-    busy = (F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1_000_000
+    busy = F.col("finished_at").cast("timestamp").cast("double") - F.col("started_at").cast("timestamp").cast("double")
     return (
         done.join(timed, "recording_id").groupBy("kind", "model")
         .agg(F.count("*").alias("n_runs"), F.sum("duration_s").alias("audio_s"), F.sum(busy).alias("busy_s"))
