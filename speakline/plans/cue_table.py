@@ -1,169 +1,149 @@
-"""The stored cue table and whole-recording updates to it.
-
-The table is Parquet, partitioned by a hash bucket of `recording_id`
-(`<path>/bucket=<b>/`), so every recording lives in exactly one bucket. An
-update names the recordings it recomputed (its *scope*) and the fresh cues
-for them; every bucket holding one of those recordings is rewritten whole:
-
-    new bucket = old rows of recordings outside the scope + fresh rows
-
-The new contents are first written to a staging folder (which cuts the
-lineage, since the target is read and written in one update), then swapped in
-with dynamic partition overwrite. Spark's commit replaces each bucket folder as
-one unit, so readers see a recording either entirely before or entirely after
-the update, and a repeated update with the same input writes the same rows.
-Buckets left empty are overwritten with an empty result. Other tables keyed by
-recording_id (the streamed turn table and its quarantine) use the same layout
-through `read_table` and the `schema`/`order` arguments.
+"""Stored tables keyed by recording, such as the cue table, and whole-recording updates to them.
+
+    <path>/updates/<folder>/rows    rows that one update wrote
+    <path>/updates/<folder>/scope   recordings that it recomputed, with or without rows
+    <path>/log                      one row for each committed update
+
+An update only ever adds a folder, so its cost follows the number of recordings that it recomputed and not the size
+of the table. It counts from the moment its row is in the log, which is a single file. One that is stopped earlier
+leaves a folder that nobody reads, and the table stays as it was. A reader takes each recording from the last committed
+update that recomputed it.
+
+After COMPACT_AFTER updates the table is written anew as one whole update. Folders that no reader starts from any more
+are listed by `superseded_folders`, for whoever looks after the storage. One writer at a time may update a table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from speakline.session import work_dir, write_table
+from speakline.session import write_table
 from speakline.sources.schemas import CUE_COLUMNS, CUES
 
-# Number of hash buckets. Each bucket is one folder; at scale, choose it so a
-# bucket holds a few hundred MB (about table size / 256 MB).
-DEFAULT_BUCKETS = 64
+LOG = "update_no bigint, folder string, whole boolean"
+
+COMPACT_AFTER = 64
+
+
+def stored_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet rows at `path`, or none where nothing has been written yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
 
-BUCKET = "bucket"
+def append_row(spark: SparkSession, row: tuple, schema: str, path: str) -> None:
+    """Add one row to a log as one file, which is there whole or not at all."""
+    spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(path)
 
 
-def bucket_of(recording_id, buckets: int = DEFAULT_BUCKETS):
-    col = F.col(recording_id) if isinstance(recording_id, str) else recording_id
-    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int")
+def _log(spark: SparkSession, path: str) -> list[Row]:
+    return sorted(stored_rows(spark, f"{path}/log", LOG).collect(), key=lambda update: update.update_no)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """True when a table has been written at `path` (its folder exists)."""
-    from pyarrow import fs
+def _first_live(log: list[Row]) -> int:
+    """Position of the last whole update: readers start there."""
+    return max((i for i, update in enumerate(log) if update.whole), default=0)
 
-    if "://" in path:
-        filesystem, base = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, base = fs.LocalFileSystem(), path[len("file:"):] if path.startswith("file:") else path
-    return filesystem.get_file_info(base).type == fs.FileType.Directory
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders of updates before the last whole one. They can go once no reader that began earlier still runs."""
+    log = _log(spark, path)
+    return [f"{path}/updates/{update.folder}" for update in log[:_first_live(log)]]
 
 
 def read_cue_table(spark: SparkSession, path: str) -> DataFrame:
-    """The stored cues, without the bucket column."""
+    """The stored cues."""
     return read_table(spark, path, CUES)
 
 
 def read_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The rows of a bucketed table with the given schema, without the bucket
-    column (an empty or missing table reads as no rows)."""
-    columns = spark.createDataFrame([], schema).columns
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(f"{schema}, {BUCKET} int").parquet(path).select(*columns)
+    """The rows of the table with the given schema; a missing table has none."""
+    log = _log(spark, path)
+    live = log[_first_live(log):]
+    empty = spark.createDataFrame([], schema)
+    if not live:
+        return empty
+    folders = [f"{path}/updates/{update.folder}" for update in live]
+    rows = spark.read.schema(f"{schema}, update_no bigint").parquet(*(f"{folder}/rows" for folder in folders))
+    if len(live) > 1:
+        scopes = spark.read.schema("recording_id bigint, update_no bigint").parquet(*(f"{folder}/scope" for folder in folders[1:]))
+        latest = scopes.groupBy("recording_id").agg(F.max("update_no").alias("_latest"))
+        rows = rows.join(latest, "recording_id", "left").where(
+            F.col("update_no") == F.coalesce("_latest", F.lit(live[0].update_no))
+        )
+    return rows.select(*empty.columns)
 
 
-def _write_buckets(
-    df: DataFrame, path: str, buckets: int, mode: str, dynamic: bool = False,
-    columns: list[str] = CUE_COLUMNS, order: str = "cue_idx",
-) -> None:
-    # Range partitioning keeps each task on a few neighbouring buckets, so a
-    # bucket gets a handful of files and one big bucket still spreads over tasks.
+def _add_update(spark: SparkSession, path: str, rows: DataFrame, scope: DataFrame | None, order: str) -> int:
+    """Write and commit one update, whole if it has no scope. Returns how many updates a reader now combines."""
+    log = _log(spark, path)
+    number = log[-1].update_no + 1 if log else 1
+    folder = f"{number}-{uuid.uuid4().hex[:12]}"
     (
-        df.select(*columns, bucket_of("recording_id", buckets).alias(BUCKET))
-        .repartitionByRange(BUCKET, "recording_id")
+        rows.withColumn("update_no", F.lit(number).cast("bigint"))
+        .repartitionByRange("recording_id", order)
         .sortWithinPartitions("recording_id", order)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
-        .partitionBy(BUCKET)
-        .parquet(path)
+        .write.parquet(f"{path}/updates/{folder}/rows")
     )
+    if scope is not None:
+        scope.withColumn("update_no", F.lit(number).cast("bigint")).write.parquet(f"{path}/updates/{folder}/scope")
+    append_row(spark, (number, folder, scope is None), LOG, f"{path}/log")
+    return 1 if scope is None else len(log) - _first_live(log) + 1
 
 
-def create_cue_table(
-    cues: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS,
-    columns: list[str] = CUE_COLUMNS, order: str = "cue_idx",
-) -> None:
-    """Write `cues` as a new table at `path`, replacing anything stored there."""
-    _write_buckets(cues, path, buckets, "overwrite", columns=columns, order=order)
+def create_cue_table(cues: DataFrame, path: str) -> None:
+    """Make the table at `path` hold exactly `cues`."""
+    _add_update(cues.sparkSession, path, cues.select(*CUE_COLUMNS), None, "cue_idx")
 
 
 def replace_recordings(
-    spark: SparkSession,
-    path: str,
-    fresh: DataFrame,
-    scope: DataFrame,
-    buckets: int = DEFAULT_BUCKETS,
-    schema: str = CUES,
-    order: str = "cue_idx",
+    spark: SparkSession, path: str, fresh: DataFrame, scope: DataFrame, schema: str = CUES, order: str = "cue_idx"
 ) -> None:
     """Make the table hold exactly `fresh`'s rows for every recording in `scope`.
 
-    `scope` has one column, recording_id: the recordings that were recomputed.
-    Those missing from `fresh` are deleted. Other recordings are untouched.
-    `schema` and `order` describe the table (cues by default; any table keyed
-    by recording_id works).
+    `scope` has one column, recording_id: the recordings that were recomputed. Those missing from `fresh` are
+    deleted, and all others stay as they are. `schema` and `order` describe the table.
     """
-    empty = spark.createDataFrame([], schema)
-    columns = empty.columns
-    if not exists(spark, path):
-        create_cue_table(fresh, path, buckets, columns, order)
-        return
-    scope = scope.select("recording_id").distinct()
-    touched = scope.select(bucket_of("recording_id", buckets).alias(BUCKET)).distinct()
-    stored = spark.read.schema(f"{schema}, {BUCKET} int").parquet(path)
-    kept = (
-        stored.join(F.broadcast(touched), BUCKET, "left_semi")
-        .join(scope, "recording_id", "left_anti")
-        .select(*columns)
-    )
-    new_rows = kept.unionByName(fresh.join(scope, "recording_id", "left_semi").select(*columns))
-    staging = work_dir(spark, "table_staging")
-    _write_buckets(new_rows, staging, buckets, "overwrite", columns=columns, order=order)
-    staged = spark.read.schema(f"{schema}, {BUCKET} int").parquet(staging)
-    _write_buckets(
-        staged.select(*columns), path, buckets, "overwrite", dynamic=True, columns=columns, order=order
-    )
-    # Buckets the update emptied keep their old files under dynamic overwrite;
-    # give each an empty result instead. At most `buckets` numbers come back.
-    emptied = touched.join(staged.select(BUCKET).distinct(), BUCKET, "left_anti")
-    for row in emptied.collect():
-        empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BUCKET}={row[BUCKET]}")
-
-
-def recording_digests(cues: DataFrame) -> DataFrame:
-    """(recording_id, n, digest): a per-recording fingerprint independent of row order."""
-    row_hash = F.xxhash64(*[F.col(c) for c in CUE_COLUMNS]).cast("decimal(38,0)")
-    return cues.groupBy("recording_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("digest")
+    columns = spark.createDataFrame([], schema).columns
+    scope = write_table(scope.select("recording_id").distinct(), "update_scope")
+    rows = fresh.join(scope, "recording_id", "left_semi").select(*columns)
+    if not _log(spark, path):
+        _add_update(spark, path, spark.createDataFrame([], schema), None, order)
+    if _add_update(spark, path, rows, scope, order) > COMPACT_AFTER:
+        _add_update(spark, path, read_table(spark, path, schema), None, order)
+
+
+def recording_digests(rows: DataFrame, columns: list[str] = CUE_COLUMNS) -> DataFrame:
+    """(recording_id, n, digest): a fingerprint of each recording's rows, whatever their order."""
+    row_hash = F.xxhash64(*columns).cast("decimal(38,0)")
+    return rows.groupBy("recording_id").agg(F.count(F.lit(1)).alias("n"), F.sum(row_hash).alias("digest"))
+
+
+def changed_recordings(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Recordings whose digests differ or that only one side has."""
+    return (
+        old.alias("o").join(new.alias("n"), "recording_id", "full_outer")
+        .where(~F.col("o.n").eqNullSafe(F.col("n.n")) | ~F.col("o.digest").eqNullSafe(F.col("n.digest")))
+        .select("recording_id")
     )
 
 
-def upsert_cues(
-    spark: SparkSession, path: str, fresh: DataFrame, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
+def upsert_cues(spark: SparkSession, path: str, fresh: DataFrame) -> DataFrame:
     """Merge a complete, freshly computed cue set into the table at `path`.
 
-    Recordings whose rows differ (or exist on one side only) are replaced
-    whole; recordings no longer in `fresh` are deleted; equal recordings are
-    not rewritten, so merging the same input twice changes nothing. Returns
-    the table after the merge.
+    Recordings whose rows differ are replaced whole, those no longer in `fresh` are deleted, and equal ones are not
+    written again, so merging the same input twice changes nothing. Returns the table after the merge.
     """
-    if not exists(spark, path):
-        create_cue_table(fresh, path, buckets)
-        return read_cue_table(spark, path)
     old = recording_digests(read_cue_table(spark, path))
-    new = recording_digests(fresh)
-    changed = (
-        old.alias("o")
-        .join(new.alias("n"), "recording_id", "full_outer")
-        .where(
-            ~F.col("o.n").eqNullSafe(F.col("n.n")) | ~F.col("o.digest").eqNullSafe(F.col("n.digest"))
-        )
-        .select("recording_id")
-    )
-    # Written out, not cached: the scope must not be recomputed from the
-    # table while the table is being replaced.
-    changed = write_table(changed, "cue_changes")
-    if changed.limit(1).count() > 0:
-        replace_recordings(spark, path, fresh, changed, buckets)
+    changed = write_table(changed_recordings(old, recording_digests(fresh)), "cue_changes")
+    if not changed.isEmpty():
+        replace_recordings(spark, path, fresh, changed)
     return read_cue_table(spark, path)

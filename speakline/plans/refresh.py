@@ -1,159 +1,103 @@
 """Keeping the cue table current as new deliveries and runs arrive.
 
-Each refresh takes the rows written since the last completed refresh (by
-`written_at`), finds the recordings they touch plus those whose current
-transcription or diarization run changed, rebuilds the cues of exactly those
-recordings from all their input so far, and replaces them whole in the cue
-table (see `cue_table`).
+Each refresh takes a fingerprint of every recording's input: the ids and delivery times of its segments, documents and
+turn lines, and its runs. That reads a few narrow columns. Recordings whose fingerprint differs from that of the last
+completed refresh are built anew from all their input and replaced whole in the cue table (see `cue_table`). As no
+point in time is compared, a row that lands late is found however old its delivery time says it is.
 
-Progress lives in a state folder the caller names:
+Progress lives in a state folder that the caller names:
 
-    <state>/progress/       one row per completed refresh: (refresh_no, watermark)
-    <state>/runs/refresh_no=<n>/   current runs as of that refresh
+    <state>/inputs-<id>/    fingerprints that a refresh saw
+    <state>/progress/       one row for each completed refresh, naming its fingerprints
 
-A refresh commits by appending its progress row, after the cue table has been
-updated. A refresh stopped before that point is simply redone by the next one:
-replacing a recording's cues is idempotent, so nothing is lost or doubled.
+The progress row is written last. A refresh stopped before that is done again by the next one, which ends in the same
+table, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speakline.operators.runs import select_current_runs
 from speakline.plans import cue_table
 from speakline.plans.pipeline import Pipeline
 from speakline.session import configure, write_table
 from speakline.sources.archive import Archive
 
-# Feeds whose rows carry a delivery time.
-FEEDS = ("transcript_segments", "transcript_docs", "turn_lines")
-
-PROGRESS_SCHEMA = "refresh_no long, watermark timestamp_ntz, recordings long, finished_at timestamp_ntz"
+# Narrow columns that tell whether a recording's input has changed.
+TELLING = {
+    "transcript_segments": ["segment_id", "run_id", "seg_no", "written_at"],
+    "transcript_docs": ["doc_id", "run_id", "written_at"],
+    "turn_lines": ["line_id", "run_id", "line_no", "written_at"],
+    "model_runs": ["run_id", "kind", "status", "started_at", "finished_at"],
+}
+
+PROGRESS = "refresh_no bigint, inputs string"
+DIGESTS = "recording_id bigint, n bigint, digest decimal(38,0)"
+
+
+def input_digests(archive: Archive) -> DataFrame:
+    """(recording_id, n, digest) of every recording's input rows."""
+    rows = [
+        archive.table(name).select("recording_id", F.xxhash64(F.lit(name), *columns).alias("row"))
+        for name, columns in TELLING.items()
+    ]
+    return cue_table.recording_digests(reduce(DataFrame.union, rows), ["row"]).select(
+        "recording_id", "n", F.col("digest").cast("decimal(38,0)").alias("digest")
+    )
 
 
 @dataclass
 class Refresh:
-    """One planned refresh: the window of rows it takes and the recordings it rebuilds."""
+    """One planned refresh: the recordings it rebuilds and their fresh cues."""
 
     spark: SparkSession
     state: str
     table: str
     refresh_no: int
-    watermark: dt.datetime | None
+    inputs: str
     scope: DataFrame
-    current_runs: DataFrame
     fresh: DataFrame
 
     def apply(self) -> None:
         """Replace the cues of every recording in scope."""
-        cue_table.replace_recordings(self.spark, self.table, self.fresh, self.scope)
+        if not self.scope.isEmpty():
+            cue_table.replace_recordings(self.spark, self.table, self.fresh, self.scope)
 
     def commit(self) -> None:
-        """Record the refresh as done; the next one starts after its watermark."""
-        self.current_runs.write.mode("overwrite").parquet(
-            f"{self.state}/runs/refresh_no={self.refresh_no}"
-        )
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = [(self.refresh_no, self.watermark, self.scope.count(), now)]
-        self.spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.state}/progress"
-        )
-
-
-def last_progress(spark: SparkSession, state: str) -> tuple[int, dt.datetime | None]:
-    """(refresh_no, watermark) of the last completed refresh, or (0, None)."""
-    if not cue_table.exists(spark, f"{state}/progress"):
-        return 0, None
-    row = (
-        spark.read.parquet(f"{state}/progress")
-        .orderBy(F.col("refresh_no").desc())
-        .limit(1)
-        .collect()
-    )
-    return (row[0]["refresh_no"], row[0]["watermark"]) if row else (0, None)
-
-
-def _instant(t: dt.datetime):
-    """A delivery time as a literal, independent of any time zone setting."""
-    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+        """Record the refresh as done; the next one compares with what it saw."""
+        cue_table.append_row(self.spark, (self.refresh_no, self.inputs), PROGRESS, f"{self.state}/progress")
 
 
-def _window(df: DataFrame, after: dt.datetime | None, until: dt.datetime | None) -> DataFrame:
-    cond = F.lit(True)
-    if after is not None:
-        cond = cond & (F.col("written_at") > _instant(after))
-    if until is not None:
-        cond = cond & (F.col("written_at") <= _instant(until))
-    return df.where(cond)
+def last_progress(spark: SparkSession, state: str) -> tuple[int, str | None]:
+    """(number, fingerprint folder) of the last completed refresh, or (0, None)."""
+    done = cue_table.stored_rows(spark, f"{state}/progress", PROGRESS)
+    last = done.orderBy(F.desc("refresh_no")).first()
+    return (last.refresh_no, last.inputs) if last else (0, None)
 
 
-def plan_refresh(
-    spark: SparkSession,
-    archive: Archive,
-    table: str,
-    state: str,
-    until: dt.datetime | None = None,
-) -> Refresh:
-    """Work out the next refresh: its window, its recordings and their fresh cues.
-
-    `until` caps the window (rows written later wait for a later refresh);
-    by default the window runs to the newest row delivered.
-    """
+def plan_refresh(spark: SparkSession, archive: Archive, table: str, state: str) -> Refresh:
+    """Work out the next refresh: the recordings whose input changed, and their cues."""
     configure(spark)
-    done, after = last_progress(spark, state)
-    feeds = {name: archive.table(name) for name in FEEDS}
-    if until is None:
-        newest = None
-        for df in feeds.values():
-            t = df.agg(F.max("written_at")).collect()[0][0]
-            if t is not None and (newest is None or t > newest):
-                newest = t
-        until = newest if newest is not None else after
-    # Everything delivered up to the watermark; later rows do not exist yet.
-    visible = archive.replace(**{name: _window(df, None, until) for name, df in feeds.items()})
-    new_rows = [_window(df, after, until).select("recording_id") for df in feeds.values()]
-    touched = new_rows[0].unionByName(new_rows[1]).unionByName(new_rows[2])
-
-    runs_now = select_current_runs(archive.model_runs).select("recording_id", "kind", "run_id")
-    if done > 0:
-        runs_before = spark.read.parquet(f"{state}/runs/refresh_no={done}")
-        changed = (
-            runs_now.alias("a")
-            .join(runs_before.alias("b"), ["recording_id", "kind"], "full_outer")
-            .where(~F.col("a.run_id").eqNullSafe(F.col("b.run_id")))
-            .select("recording_id")
-        )
-        scope = touched.unionByName(changed)
-    else:
-        scope = touched.unionByName(runs_now.select("recording_id"))
-    scope = write_table(scope.distinct(), "refresh_scope")
-    runs_now = write_table(runs_now, "refresh_runs")
-
+    done, before = last_progress(spark, state)
+    inputs = f"inputs-{uuid.uuid4().hex[:12]}"
+    input_digests(archive).write.parquet(f"{state}/{inputs}")
+    now = spark.read.schema(DIGESTS).parquet(f"{state}/{inputs}")
+    old = spark.read.schema(DIGESTS).parquet(f"{state}/{before}") if before else spark.createDataFrame([], DIGESTS)
+    scope = write_table(cue_table.changed_recordings(old, now), "refresh_scope")
     # Rebuild only the recordings in scope: every input is cut to them first.
-    def only(df: DataFrame) -> DataFrame:
-        return df.join(scope, "recording_id", "left_semi")
-
-    restricted = visible.replace(
-        **{name: only(visible.table(name)) for name in (*FEEDS, "model_runs")}
-    )
-    fresh = Pipeline(restricted).cues.select(*cue_table.CUE_COLUMNS)
-    return Refresh(spark, state, table, done + 1, until, scope, runs_now, fresh)
+    cut = archive.replace(**{name: archive.table(name).join(scope, "recording_id", "left_semi") for name in TELLING})
+    fresh = Pipeline(cut).cues.select(*cue_table.CUE_COLUMNS)
+    return Refresh(spark, state, table, done + 1, inputs, scope, fresh)
 
 
-def refresh_cues(
-    spark: SparkSession,
-    archive: Archive,
-    table: str,
-    state: str,
-    until: dt.datetime | None = None,
-) -> DataFrame:
+def refresh_cues(spark: SparkSession, archive: Archive, table: str, state: str) -> DataFrame:
     """Run one refresh to completion and return the cue table after it."""
-    step = plan_refresh(spark, archive, table, state, until)
+    step = plan_refresh(spark, archive, table, state)
     step.apply()
     step.commit()
     return cue_table.read_cue_table(spark, table)

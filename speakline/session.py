@@ -67,6 +67,13 @@ def configure(spark: SparkSession) -> None:
     ship_package(spark)
 
 
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Keep the state of streams, such as every id seen so far, in RocksDB, unless the session names another store."""
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    if spark.conf.get(setting, "").endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`.
 

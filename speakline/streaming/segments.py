@@ -16,10 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speakline.plans.cue_table import stored_rows
+from speakline.session import keep_state_on_disk
 from speakline.sources import schemas
 from speakline.sources.transcripts import SEGMENT_COLUMNS, segment_rows
 
-QUARANTINE_COLUMNS = ["segment_id", "recording_id", "run_id", "reason"]
+QUARANTINE = "segment_id bigint, recording_id bigint, run_id bigint, reason string"
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
@@ -46,6 +48,7 @@ def ingest_segment_stream(
     batch ingest; `quarantine` the segments without words or with a null word
     time. Calling again with the same checkpoint picks up only new files.
     """
+    keep_state_on_disk(spark)
     reader = spark.readStream.schema(schemas.TRANSCRIPT_SEGMENTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -75,4 +78,5 @@ def read_segment_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_segment_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    return spark.read.parquet(quarantine).select(*QUARANTINE_COLUMNS)
+    """Segments without words or with a null word time; none where every segment was usable."""
+    return stored_rows(spark, quarantine, QUARANTINE)

@@ -17,11 +17,12 @@ After the last line has arrived, the tables equal a batch parse of all lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speakline.operators.runs import DIARIZE, current_run
-from speakline.plans.cue_table import BUCKET, bucket_of, read_table, replace_recordings
+from speakline.plans.cue_table import read_table, replace_recordings
+from speakline.session import keep_state_on_disk
 from speakline.sources import schemas
 from speakline.sources.turns import parse_turn_files
 
@@ -31,6 +32,12 @@ TURN_QUARANTINE = "recording_id bigint, run_id bigint, line_no bigint"
 # Buckets of the line store; a batch reads only the buckets it touched.
 LINE_BUCKETS = 64
 
+BUCKET = "bucket"
+
+
+def line_bucket() -> Column:
+    return F.pmod(F.xxhash64("recording_id"), F.lit(LINE_BUCKETS)).cast("int").alias(BUCKET)
+
 
 def ingest_turn_stream(
     spark: SparkSession,
@@ -43,6 +50,7 @@ def ingest_turn_stream(
     files_per_batch: int | None = None,
 ) -> None:
     """Process every turn-line file now in `source` and stop (restartable)."""
+    keep_state_on_disk(spark)
     diarization = current_run(model_runs, DIARIZE)
     reader = spark.readStream.schema(schemas.TURN_LINES)
     if files_per_batch:
@@ -51,7 +59,7 @@ def ingest_turn_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn(BUCKET, bucket_of("recording_id", LINE_BUCKETS))
+            batch.withColumn(BUCKET, line_bucket())
             .withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -62,7 +70,7 @@ def ingest_turn_stream(
         touched = (
             store.where(F.col("batch_id") == batch_id).select("recording_id").distinct()
         )
-        buckets = touched.select(bucket_of("recording_id", LINE_BUCKETS).alias(BUCKET)).distinct()
+        buckets = touched.select(line_bucket()).distinct()
         lines = (
             store.join(F.broadcast(buckets), BUCKET, "left_semi")
             .join(touched, "recording_id", "left_semi")

@@ -1,4 +1,4 @@
-"""The incremental cue refresh: windows of deliveries, an interrupted refresh, a changed current run."""
+"""The incremental cue refresh: late and old-dated deliveries, an interrupted refresh, a changed current run."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ from speakline.plans.cue_table import read_cue_table
 from conftest import GOLDEN_CUES, golden_archive, make_archive, run, segment, ts
 
 
-def test_refresh_in_windows_ends_equal_to_a_full_build(spark):
+def test_refresh_in_steps_ends_equal_to_a_full_build(spark):
     a1 = golden_archive(spark, recording_id=1)
     a2 = golden_archive(spark, recording_id=2)
     late = {
@@ -28,7 +28,7 @@ def test_refresh_in_windows_ends_equal_to_a_full_build(spark):
     base = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"refresh-{uuid.uuid4().hex[:8]}")
     table, state = f"{base}/cues", f"{base}/state"
 
-    first = refresh.refresh_cues(spark, archive, table, state, until=ts(30))
+    first = refresh.refresh_cues(spark, a1, table, state)
     assert sorted(tuple(r) for r in first.collect()) == GOLDEN_CUES
 
     # Stopped after updating the table, before recording progress: the next refresh redoes it.
@@ -53,3 +53,13 @@ def test_refresh_in_windows_ends_equal_to_a_full_build(spark):
     assert [r for r in got if r[0] == 1] == [(1, 0, 200, 500, "SPEAKER_00", "Bye.")]
     assert [r for r in got if r[0] == 2] == [(2,) + c[1:] for c in GOLDEN_CUES]
     assert sorted(tuple(r) for r in read_cue_table(spark, table).collect()) == got
+
+    # A turn line of recording 2 that lands now, though dated before every earlier refresh.
+    old_dated = make_archive(spark, turn_lines=[(2999, 2, 2020, 9, "0,9000,SPEAKER_09", ts(-500))])
+    changed = changed.replace(turn_lines=changed.turn_lines.unionByName(old_dated.turn_lines))
+    step = refresh.plan_refresh(spark, changed, table, state)
+    assert [r["recording_id"] for r in step.scope.collect()] == [2]
+    step.apply()
+    step.commit()
+    speakers = {(r["recording_id"], r["speaker"]) for r in read_cue_table(spark, table).collect()}
+    assert speakers == {(1, "SPEAKER_00"), (2, "SPEAKER_09")}

@@ -56,3 +56,12 @@ def test_turn_stream_reparses_files_as_lines_arrive(spark):
     assert turns == [(5, 0, 0, 100, "A"), (5, 1, 100, 200, "B")]
     q = [tuple(r) for r in turn_stream.read_turn_quarantine(spark, f"{base}/quarantine").collect()]
     assert q == [(6, 21, 1)]
+
+
+def test_quarantine_of_a_stream_without_bad_segments_is_empty(spark):
+    base = folder(spark, "good-stream")
+    land(spark, [segment(1, 7, 70, 0, [(0.0, 0.5, " a.")])], schemas.TRANSCRIPT_SEGMENTS, f"{base}/landing")
+    seg_stream.ingest_segment_stream(
+        spark, f"{base}/landing", f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
+    assert seg_stream.read_segment_quarantine(spark, f"{base}/quarantine").collect() == []
+    assert seg_stream.read_segment_table(spark, f"{base}/table").count() == 1
