@@ -11,23 +11,30 @@ from speakline.operators.ordered import running_total, with_next
 SWEEP_BLOCK_MS = 600_000
 
 
-def turn_overlap_time(turns: DataFrame) -> DataFrame:
-    """Per recording: total turn time, time covered by any turn, time covered by two or more.
+def activity(turns: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, t, t_next, active): how many of a key's turns run between each two edges in a row.
 
-    Turns are half-open [start_ms, end_ms); empty ones are ignored (but counted
-    in n_turns). A sweep over turn edges: +1 at each start, -1 at each end, a
-    running sum gives how many turns are active between consecutive edges.
+    A sweep over turn edges: +1 at each start, -1 at each end, and a running sum. Turns are half-open and must have
+    a length. `t_next` is null after the last edge, where nothing is active.
     """
-    valid = turns.where(F.col("end_ms") > F.col("start_ms"))
     edges = (
-        valid.select("recording_id", F.col("start_ms").alias("t"), F.lit(1).alias("d"))
-        .unionByName(valid.select("recording_id", F.col("end_ms").alias("t"), F.lit(-1).alias("d")))
-        .groupBy("recording_id", "t")
+        turns.select(*keys, F.col("start_ms").alias("t"), F.lit(1).alias("d"))
+        .unionByName(turns.select(*keys, F.col("end_ms").alias("t"), F.lit(-1).alias("d")))
+        .groupBy(*keys, "t")
         .agg(F.sum("d").alias("d"))
     )
     block = F.floor(F.col("t") / F.lit(SWEEP_BLOCK_MS)).cast("long")
-    active = running_total(edges, ["recording_id"], ["t"], "d", "active", block).drop("_block")
-    spans = with_next(active, ["recording_id"], "t", "t", "t_next", block)
+    active = running_total(edges, keys, ["t"], "d", "active", block).drop("_block")
+    return with_next(active, keys, "t", "t", "t_next", block)
+
+
+def turn_overlap_time(turns: DataFrame) -> DataFrame:
+    """Per recording: total turn time, time covered by any turn, time covered by two or more.
+
+    Turns are half-open [start_ms, end_ms); empty ones are ignored (but counted
+    in n_turns).
+    """
+    spans = activity(turns.where(F.col("end_ms") > F.col("start_ms")), ["recording_id"])
     length = F.coalesce(F.col("t_next") - F.col("t"), F.lit(0))
     covered = spans.groupBy("recording_id").agg(
         F.sum(F.when(F.col("active") >= 1, length).otherwise(0)).alias("covered_ms"),

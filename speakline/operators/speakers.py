@@ -14,7 +14,7 @@ BUCKET_MS = 30_000
 FILL_BLOCK = 4096
 
 
-def _lookups(points: DataFrame, spans: DataFrame) -> DataFrame:
+def lookups(points: DataFrame, spans: DataFrame) -> DataFrame:
     """Pairs of `points` (recording_id, at, ...) and `spans` (recording_id, low, high, ...) with low <= at <= high.
 
     Each span lies in buckets as wide as itself, rounded up to BUCKET_MS times a power of two, so it covers two at
@@ -52,9 +52,9 @@ def containment_matches(sentences: DataFrame, turns: DataFrame) -> DataFrame:
     t = turns.where(timed).select(
         "recording_id", "turn_idx", "speaker", F.col("start_ms").alias("t_start"), F.col("end_ms").alias("t_end"), low.alias("t_low"), high.alias("t_high")
     )
-    within_turn = _lookups(s.withColumn("at", F.col("s_low")), t.withColumnsRenamed({"t_low": "low", "t_high": "high"}))
+    within_turn = lookups(s.withColumn("at", F.col("s_low")), t.withColumnsRenamed({"t_low": "low", "t_high": "high"}))
     backwards = s.where("s_end < s_start").withColumnsRenamed({"s_low": "low", "s_high": "high"})
-    within_sentence = _lookups(t.withColumn("at", F.col("t_low")), backwards).where("low < at")
+    within_sentence = lookups(t.withColumn("at", F.col("t_low")), backwards).where("low < at")
     columns = ["recording_id", "sentence_id", "turn_idx", "speaker", "s_start", "s_end", "t_start", "t_end"]
     return (
         within_turn.select(columns).union(within_sentence.select(columns))

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from speakline.operators import agreement, analysis
 from speakline.operators.cues import DEFAULT_WORDS_PER_LINE, merge_adjacent_cues
+from speakline.operators.doubts import doubtful_speakers as _doubtful
 from speakline.operators.intervals import turn_overlap_time as _overlap
 from speakline.operators.render import srt_documents, transcript_documents
 from speakline.operators.runs import DIARIZE, TRANSCRIBE, previous_ok_run, run_history as _history
 from speakline.operators.runs import select_current_runs as _current
 from speakline.operators.words import distinct_run_segments, number_words, run_segments
-from speakline.plans import exports, requests as req, status
+from speakline.plans import exports, reissue, requests as req, status
 from speakline.plans.pipeline import Pipeline
 from speakline.session import configure, output_dir
 from speakline.sources import deliveries, probes, recordings as rec
@@ -201,6 +202,12 @@ def render_request_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return req.render_request_outcomes(p.archive.render_requests, p.cues)
 
 
+def subtitles_to_reissue(spark: SparkSession, root: str) -> DataFrame:
+    """Requested files that deliveries and re-runs since the request have changed."""
+    p = pipeline(spark, root)
+    return reissue.files_to_reissue(p.archive, p.cues)
+
+
 # Exports --------------------------------------------------------------------------------
 
 
@@ -334,6 +341,13 @@ def ambiguous_sentences(spark: SparkSession, root: str) -> DataFrame:
     return analysis.ambiguous_sentences(pipeline(spark, root).attributed)
 
 
+def doubtful_speakers(spark: SparkSession, root: str) -> DataFrame:
+    """Cues with a filled-in speaker during which someone else spoke longer."""
+    p = pipeline(spark, root)
+    cues = p.filled.where(F.col("text").isNotNull()).withColumnRenamed("sentence_id", "cue_idx")
+    return _doubtful(cues.select("recording_id", "cue_idx", "start_ms", "end_ms", "speaker", "fill"), p.turns)
+
+
 def turn_overlap_time(spark: SparkSession, root: str) -> DataFrame:
     """Per recording: total turn time, time covered by any turn, and time covered by two or more."""
     return _overlap(pipeline(spark, root).turns)

@@ -522,3 +522,27 @@ FROM wanted w JOIN srt s USING (recording_id) JOIN plain p USING (recording_id)
 WHERE length(w.path) > 0 AND NOT starts_with(w.path, '/') AND NOT contains(w.path, '://')
   AND NOT regexp_matches(w.path, '(^|/)\\.\\.(/|$)')"""
 )
+
+DOUBTFUL_SPEAKERS_SQL = _with_core(
+    """, shares AS (
+  SELECT c.recording_id, c.sentence_id AS cue_idx, c.speaker, c.fill, t.speaker AS label,
+    greatest(c.start_ms, t.start_ms) AS s, least(c.end_ms, t.end_ms) AS e
+  FROM filled c JOIN turns t
+  ON t.recording_id = c.recording_id AND t.start_ms < c.end_ms AND c.start_ms < t.end_ms
+  WHERE c.text IS NOT NULL AND c.speaker IS NOT NULL AND c.start_ms < c.end_ms
+    AND t.speaker != '' AND t.start_ms < t.end_ms),
+fresh AS (
+  SELECT *, greatest(0, e - greatest(s, coalesce(max(e) OVER (
+    PARTITION BY recording_id, cue_idx, label ORDER BY s, e ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), s))) AS ms
+  FROM shares),
+per_label AS (
+  SELECT recording_id, cue_idx, speaker, fill, label, sum(ms) AS ms FROM fresh GROUP BY ALL),
+other AS (
+  SELECT *, row_number() OVER (PARTITION BY recording_id, cue_idx ORDER BY ms DESC, label) AS place
+  FROM per_label WHERE label != speaker)
+SELECT o.recording_id, o.cue_idx, o.speaker, o.fill, CAST(coalesce(p.ms, 0) AS BIGINT) AS own_ms,
+  o.label AS other_speaker, CAST(o.ms AS BIGINT) AS other_ms
+FROM other o LEFT JOIN per_label p
+ON p.recording_id = o.recording_id AND p.cue_idx = o.cue_idx AND p.label = o.speaker
+WHERE o.place = 1 AND o.ms > coalesce(p.ms, 0)"""
+)

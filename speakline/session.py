@@ -70,7 +70,7 @@ def configure(spark: SparkSession) -> None:
 def keep_state_on_disk(spark: SparkSession) -> None:
     """Keep the state of streams, such as every id seen so far, in RocksDB, unless the session names another store."""
     setting = "spark.sql.streaming.stateStore.providerClass"
-    if spark.conf.get(setting, "").endswith("HDFSBackedStateStoreProvider"):
+    if spark.conf.get(setting, None) is None:
         spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 

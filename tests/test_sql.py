@@ -29,6 +29,7 @@ CASES = [
     (jobs.speaker_talk_time, ref.SPEAKER_TALK_TIME_SQL),
     (jobs.speaking_rate, ref.SPEAKING_RATE_SQL),
     (jobs.attribution_outcomes, ref.ATTRIBUTION_OUTCOMES_SQL),
+    (jobs.doubtful_speakers, ref.DOUBTFUL_SPEAKERS_SQL),
     (jobs.ambiguous_sentences, ref.AMBIGUOUS_SENTENCES_SQL),
     (jobs.silence_gaps, ref.SILENCE_GAPS_SQL),
     (jobs.speaker_changes, ref.SPEAKER_CHANGES_SQL),
