@@ -2,20 +2,46 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import SparkSession
 
 from speakline.session import configure
 
 SLICE_BYTES = 4 << 20
 
+_KEPT: dict[tuple, Any] = {}
+
+
+def _forget_other_stages() -> int:
+    """Let go of what this worker process kept for the tasks of other stages; the number of the present one."""
+    task = TaskContext.get()
+    stage = task.stageId() if task else -1
+    if any(kept != stage for kept, *_ in _KEPT):
+        _KEPT.clear()
+        pa.default_memory_pool().release_unused()
+    return stage
+
+
+def kept_in_stage(make: Callable[..., Any], *args: Any) -> Any:
+    """`make(*args)`, made once for all tasks of a stage that a worker process runs.
+
+    Worker processes outlive stages, so what they keep would otherwise add up over a job's stages.
+    """
+    key = (_forget_other_stages(), make, *args)
+    if key not in _KEPT:
+        _KEPT[key] = make(*args)
+    return _KEPT[key]
+
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices whose values of `column` hold at most `most` bytes, or one row if it alone holds more."""
+    _forget_other_stages()
     for batch in batches:
         if not batch.num_rows:
             continue

@@ -8,23 +8,20 @@ the second pass cuts each document at the window bounds it crosses.
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from speakline.llm.batches import binaries, by_size
+from speakline.llm.batches import binaries, by_size, kept_in_stage
 from speakline.llm.tokens import TextEncoder
 from speakline.session import configure, write_table
 
 
-@cache
 def encoder(tokenizer_file: str) -> TextEncoder:
-    """One encoder per worker process and tokenizer file."""
-    return TextEncoder(tokenizer_file)
+    """One encoder for all tasks of a stage in a worker process."""
+    return kept_in_stage(TextEncoder, tokenizer_file)
 
 
 ENCODED = "doc_id bigint, ids binary, n_ids bigint, part int, before bigint"

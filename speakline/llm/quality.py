@@ -30,6 +30,9 @@ TRAINING_DOCUMENTS = 6_000
 EXCERPTS = 3
 TRAINING_STEPS, BATCH, RATE = 2_500, 96, 6e-3
 
+SLICE = 1 << 18
+"""Bytes of text that a task scores at once."""
+
 SCORED = "doc_id bigint, score double"
 
 
@@ -166,7 +169,7 @@ def score_quality(docs: DataFrame, network: Network) -> DataFrame:
     configure(docs.sparkSession)
 
     def score(batches):
-        for batch in by_size(batches, "text", 1 << 20):
+        for batch in by_size(batches, "text", SLICE):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(network.score(*joined(batch["text"])))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, SCORED)
@@ -177,7 +180,7 @@ def keep_good(docs: DataFrame, network: Network, least: float = 0.5) -> DataFram
     configure(docs.sparkSession)
 
     def keep(batches):
-        for batch in by_size(batches, "text", 1 << 20):
+        for batch in by_size(batches, "text", SLICE):
             yield batch.filter(pa.array(network.score(*joined(batch["text"])) >= least))
 
     return docs.mapInArrow(keep, docs.schema)
