@@ -13,17 +13,20 @@ the next cue must start a new line), and each cue maps state s to
 `(reset ? 0 : s) + words`, closing the line once that reaches N. That lets the
 walk run in parallel over chunks of cues:
 
-1. per chunk, the exit state and last line start for every entry state 0..N-1
-   (higher-order functions over the chunk's cue array, in the JVM);
-2. the chunk summaries are composed per super-chunk, the super-chunks are
-   scanned per recording, and each chunk's real entry state is resolved
-   (Arrow-batched, small rows; see `_chunk_entries`);
+1. each chunk is walked once from state 0, in the JVM. Unless a line runs
+   through a whole chunk, that gives the state in which the next one starts;
+2. recordings where lines do so are resolved from running word counts, which
+   give a chunk's exit for every entry state at once, whatever N is
+   (Arrow-batched; see `LineExits`);
 3. per chunk, each cue's line is found from its entry state, and lines are
    aggregated.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,97 +63,148 @@ def _step(s: Column, wc: Column, n: Column) -> Column:
 _ENTRY_SCHEMA = "recording_id long, chunk long, entry int, carry long"
 _SUPER_SCHEMA = (
     "recording_id long, super long, first_speaker string, last_speaker string, last_stop boolean, "
-    "table array<struct<s:int,last:long>>"
+    "counts array<long>, words array<long>, through array<boolean>, begins array<long>"
 )
-_SUPER_ENTRY_SCHEMA = "recording_id long, super long, entry int, carry long"
+_SUPER_ENTRY_SCHEMA = "recording_id long, super long, super_entry long, super_carry long"
 
 # Chunk summaries composed together before the per-recording scan.
 SUPER_CHUNK = 256
 
 
-def _present(v) -> bool:
-    return v is not None and not (isinstance(v, float) and pd.isna(v))
+class LineExits(NamedTuple):
+    """The line that is open after a stretch of cues, for every word count the line before it can have.
 
+    Counts from `counts[i]` up to the next one share an outcome: a line of `words[i]` words that began
+    at cue `begins[i]`. Where `through[i]`, no line ends within the stretch, and the count before it is
+    added. A begin of -1 stands for that of the line before. Count 0 means that the first cue begins a line.
+    """
 
-def _walk(rows, state, carry, prev_speaker, prev_stop, has_prev, force_first=False):
-    """Walk ordered summaries (first_speaker, last_speaker, last_stop, table).
+    counts: np.ndarray
+    words: np.ndarray
+    through: np.ndarray
+    begins: np.ndarray
+
+    @staticmethod
+    def of_cues(cue_idx: np.ndarray, words: np.ndarray, resets: np.ndarray, n: int) -> LineExits:
+        """Of cues with so many `words` each; those flagged in `resets` begin a line in any case."""
+        size = len(cue_idx)
+        before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+        forced = np.append(np.flatnonzero(resets), size + 1)
+        # The cue that begins the next line after one begun at each cue; size + 1 if that is still open at the end.
+        following = np.minimum(
+            np.searchsorted(before, before[:-1] + n), forced[np.searchsorted(forced, np.arange(size), "right")]
+        )
+        left, begins = np.zeros(size + 1, np.int64), np.full(size + 1, -1, np.int64)
+        for k in range(size - 1, -1, -1):
+            if following[k] > size:
+                left[k], begins[k] = before[-1] - before[k], cue_idx[k]
+            else:
+                left[k], begins[k] = left[following[k]], begins[following[k]]
+        # A line that comes in with c words ends before the first cue i with c + before[i] >= n, or at a reset.
+        cuts = np.arange(min(forced[0], size), 0, -1)
+        least = np.maximum(n - before[cuts], 1)
+        if forced[0] <= size:
+            least[0] = 1
+        through = int(least[0] > 1)
+        kept = np.append(least[1:] != least[:-1], True)
+        cuts, least = cuts[kept], least[kept]
+        return LineExits(
+            np.concatenate([[0], [1] * through, least]).astype(np.int64),
+            np.concatenate([left[:1], [before[-1]] * through, left[cuts]]).astype(np.int64),
+            np.arange(len(cuts) + 1 + through) == (1 if through else -1),
+            np.concatenate([begins[:1], [-1] * through, begins[cuts]]).astype(np.int64),
+        )
 
-    Each summary's entry state is the running state when its first cue can
-    join the previous summary's last cue, else 0; with `force_first`, the
-    first summary enters with `state` as given. Returns the (entry, carry)
-    of every summary and the final (state, carry).
-    """
-    out = []
-    for k, (first_speaker, last_speaker, last_stop, table) in enumerate(rows):
-        joinable = (
-            has_prev
-            and _present(prev_speaker)
-            and _present(first_speaker)
-            and prev_speaker == first_speaker
-            and not prev_stop
+    def after(self, count: int, begin: int) -> tuple[int, int]:
+        """(words, begin) of the open line after the stretch, from those before it."""
+        i = np.searchsorted(self.counts, count, "right") - 1
+        return int(self.words[i]) + count * bool(self.through[i]), begin if self.begins[i] < 0 else int(self.begins[i])
+
+    def then(self, later: LineExits, joinable: bool) -> LineExits:
+        """Of this stretch and a `later` one together; `joinable` says whether a line can go on between them."""
+        if not joinable:
+            return LineExits(*(column[:1] for column in later))
+        counts = self.counts
+        for i in np.flatnonzero(self.through):  # one at most
+            cuts = later.counts - self.words[i]
+            end = self.counts[i + 1] if i + 1 < len(self.counts) else np.inf
+            counts = np.union1d(counts, cuts[(cuts > self.counts[i]) & (cuts < end)])
+        own = np.searchsorted(self.counts, counts, "right") - 1
+        through = self.through[own]
+        found = self.words[own] + np.where(through, counts, 0)
+        next_ = np.searchsorted(later.counts, found, "right") - 1
+        goes_on = later.through[next_]
+        added = np.where(through, self.words[own], found)
+        return LineExits(
+            counts,
+            later.words[next_] + np.where(goes_on, added, 0),
+            through & goes_on,
+            np.where(later.begins[next_] < 0, self.begins[own], later.begins[next_]),
         )
-        entry = state if (joinable or (force_first and k == 0)) else 0
-        out.append((entry, carry))
-        step = table[entry]
-        state = int(step["s"])
-        if _present(step["last"]):
-            carry = int(step["last"])
-        prev_speaker, prev_stop, has_prev = last_speaker, bool(last_stop), True
-    return out, state, carry
-
-
-def _rows(pdf: pd.DataFrame):
-    return list(zip(pdf["first_speaker"], pdf["last_speaker"], pdf["last_stop"], pdf["table"]))
-
-
-def _compose_super(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Compose the chunk summaries of one super-chunk into one summary of the same shape."""
-    pdf = pdf.sort_values("chunk")
-    rows = _rows(pdf)
-    n = len(rows[0][3])
-    table = []
-    for e in range(n):
-        _, state, carry = _walk(rows, e, None, None, False, False, force_first=True)
-        table.append({"s": state, "last": carry})
+
+
+def _of_chunk(row) -> LineExits:
+    return LineExits.of_cues(row.cue_idx, row.words, row.resets, row.n)
+
+
+def _of_super(row) -> LineExits:
+    return LineExits(row.counts, row.words, row.through, row.begins)
+
+
+def _can_go_on(before, row) -> bool:
+    """Can a line go on from the last cue of one summary to the first of the next?"""
+    return isinstance(before.last_speaker, str) and before.last_speaker == row.first_speaker and not before.last_stop
+
+
+def _follow(rows: list, exits_of, count: int = 0, begin: int = -1) -> list[tuple[int, int]]:
+    """(words, begin) of the line open before each of the ordered `rows`; `count` and `begin` are the first's."""
+    found = []
+    for i, row in enumerate(rows):
+        if i and not _can_go_on(rows[i - 1], row):
+            count = 0
+        found.append((count, begin))
+        count, begin = exits_of(row).after(count, begin)
+    return found
+
+
+def _compose_super(chunks: pd.DataFrame) -> pd.DataFrame:
+    """One summary of all chunks of a super-chunk."""
+    rows = list(chunks.sort_values("chunk").itertuples())
+    exits = _of_chunk(rows[0])
+    for before, row in zip(rows, rows[1:]):
+        exits = exits.then(_of_chunk(row), _can_go_on(before, row))
     return pd.DataFrame({
-        "recording_id": [pdf["recording_id"].iloc[0]],
-        "super": [pdf["super"].iloc[0]],
-        "first_speaker": [rows[0][0]],
-        "last_speaker": [rows[-1][1]],
-        "last_stop": [bool(rows[-1][2])],
-        "table": [table],
+        "recording_id": [rows[0].recording_id],
+        "super": [rows[0].super],
+        "first_speaker": [rows[0].first_speaker],
+        "last_speaker": [rows[-1].last_speaker],
+        "last_stop": [bool(rows[-1].last_stop)],
+        **{name: [column] for name, column in exits._asdict().items()},
     })
 
 
-def _scan_supers(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk one recording's super-chunk summaries in order and fix each one's entry state."""
-    pdf = pdf.sort_values("super")
-    out, _, _ = _walk(_rows(pdf), 0, None, None, False, False)
+def _scan_supers(supers: pd.DataFrame) -> pd.DataFrame:
+    """The line open before each super-chunk of a recording."""
+    supers = supers.sort_values("super")
+    counts, begins = zip(*_follow(list(supers.itertuples()), _of_super))
     return pd.DataFrame({
-        "recording_id": pdf["recording_id"].to_numpy(),
-        "super": pdf["super"].to_numpy(),
-        "entry": pd.array([e for e, _ in out], dtype="Int32"),
-        "carry": pd.array([c for _, c in out], dtype="Int64"),
+        "recording_id": supers["recording_id"].to_numpy(), "super": supers["super"].to_numpy(),
+        "super_entry": counts, "super_carry": begins,
     })
 
 
-def _resolve_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Each chunk's entry state inside one super-chunk whose own entry is known."""
-    pdf = pdf.sort_values("chunk")
-    carry = pdf["super_carry"].iloc[0]
-    out, _, _ = _walk(
-        _rows(pdf), int(pdf["super_entry"].iloc[0]), int(carry) if _present(carry) else None,
-        None, False, False, force_first=True,
-    )
+def _resolve_chunks(chunks: pd.DataFrame) -> pd.DataFrame:
+    """The line open before each chunk of a super-chunk, from the one open before that."""
+    chunks = chunks.sort_values("chunk")
+    rows = list(chunks.itertuples())
+    counts, begins = zip(*_follow(rows, _of_chunk, int(rows[0].super_entry), int(rows[0].super_carry)))
     return pd.DataFrame({
-        "recording_id": pdf["recording_id"].to_numpy(),
-        "chunk": pdf["chunk"].to_numpy(),
-        "entry": pd.array([e for e, _ in out], dtype="Int32"),
-        "carry": pd.array([c for _, c in out], dtype="Int64"),
+        "recording_id": chunks["recording_id"].to_numpy(), "chunk": chunks["chunk"].to_numpy(),
+        "entry": counts, "carry": begins,
     })
 
 
-def _entries(summaries: DataFrame) -> DataFrame:
+def _entries(summaries: DataFrame, chunks: DataFrame) -> DataFrame:
     """Each chunk's entry state and carried line start.
 
     A chunk's entry depends on the previous chunk's exit, and that exit
@@ -168,7 +222,7 @@ def _entries(summaries: DataFrame) -> DataFrame:
         F.col("last_speaker").alias("_p_speaker"),
         F.col("last_stop").alias("_p_stop"),
         F.col("internal_reset").alias("_p_internal"),
-        F.get(F.col("table"), 0).alias("_p_step"),
+        F.col("exit").alias("_p_exit"),
     )
     linked = summaries.join(prev, keys, "left").withColumn(
         "_joinable_in",
@@ -188,55 +242,38 @@ def _entries(summaries: DataFrame) -> DataFrame:
     per_recording = linked.groupBy("recording_id").agg(
         F.max(chained.cast("int")).alias("_chained"),
         (F.max("chunk") - F.min("chunk") + 1 - F.count(F.lit(1))).alias("_gaps"),
-        (F.max("chunk") - F.min("chunk") + 1).alias("_span"),
     )
-    hard = per_recording.where((F.col("_chained") > 0) | (F.col("_gaps") > 0))
-    easy = linked.join(hard.select("recording_id"), "recording_id", "left_anti").select(
+    hard = per_recording.where((F.col("_chained") > 0) | (F.col("_gaps") > 0)).select("recording_id")
+    easy = linked.join(hard, "recording_id", "left_anti").select(
         *keys,
-        F.when(F.col("_joinable_in"), F.col("_p_step.s")).otherwise(F.lit(0)).cast("int").alias("entry"),
-        F.col("_p_step.last").cast("long").alias("carry"),
+        F.when(F.col("_joinable_in"), F.col("_p_exit.s")).otherwise(F.lit(0)).cast("int").alias("entry"),
+        F.col("_p_exit.last").cast("long").alias("carry"),
     )
     # Usually empty; then the scan stages get no rows and no Python worker runs.
-    scanned = _chunk_entries(
-        summaries.join(hard.select("recording_id"), "recording_id", "left_semi"), None
-    )
-    return easy.unionByName(scanned)
+    return easy.unionByName(_chunk_entries(chunks.join(hard, "recording_id", "left_semi")))
 
 
-def _scan_chunks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Walk all chunk summaries of one recording in order and fix each chunk's entry state."""
-    pdf = pdf.sort_values("chunk")
-    out, _, _ = _walk(_rows(pdf), 0, None, None, False, False)
-    return pd.DataFrame({
-        "recording_id": pdf["recording_id"].to_numpy(),
-        "chunk": pdf["chunk"].to_numpy(),
-        "entry": pd.array([e for e, _ in out], dtype="Int32"),
-        "carry": pd.array([c for _, c in out], dtype="Int64"),
-    })
-
+def _chunk_entries(chunks: DataFrame) -> DataFrame:
+    """(recording_id, chunk, entry, carry) of chunks that depend on each other in chains.
 
-def _chunk_entries(summaries: DataFrame, spread: int | None) -> DataFrame:
-    """(recording_id, chunk, entry, carry) from per-chunk summaries.
-
-    `spread` is the largest number of chunks any recording has, if known. When
-    it is at most SUPER_CHUNK, one scan per recording suffices. Otherwise the
-    scan runs in three levels: chunk summaries are composed per super-chunk of
-    SUPER_CHUNK chunks, the super-chunks are scanned per recording (one row per
-    SUPER_CHUNK * CUE_CHUNK cues), and each super-chunk's chunks are resolved
-    from its entry state. Either way no group holds more than SUPER_CHUNK
-    chunk summaries, or one row per 65,536 cues of a recording.
+    Chunks are composed per super-chunk, the super-chunks are followed per recording (one row per
+    SUPER_CHUNK * CUE_CHUNK cues), and each one's chunks are resolved from the line that is open before it.
     """
-    if spread is not None and spread <= SUPER_CHUNK:
-        return summaries.groupBy("recording_id").applyInPandas(_scan_chunks, _ENTRY_SCHEMA)
-    staged = summaries.withColumn("super", F.floor(F.col("chunk") / F.lit(SUPER_CHUNK)).cast("long"))
-    supers = staged.groupBy("recording_id", "super").applyInPandas(_compose_super, _SUPER_SCHEMA)
-    super_entries = supers.groupBy("recording_id").applyInPandas(_scan_supers, _SUPER_ENTRY_SCHEMA)
-    located = staged.join(
-        super_entries.select(
-            "recording_id", "super", F.col("entry").alias("super_entry"), F.col("carry").alias("super_carry")
-        ),
-        ["recording_id", "super"],
+    staged = chunks.select(
+        "recording_id",
+        "chunk",
+        "n",
+        F.floor(F.col("chunk") / F.lit(SUPER_CHUNK)).cast("long").alias("super"),
+        F.get(F.col("cues"), 0)["speaker"].alias("first_speaker"),
+        F.element_at(F.col("cues"), -1)["speaker"].alias("last_speaker"),
+        F.element_at(F.col("cues"), -1)["stop"].alias("last_stop"),
+        F.col("cues.cue_idx").alias("cue_idx"),
+        F.col("cues.wc").alias("words"),
+        F.col("cues.reset").alias("resets"),
     )
+    supers = staged.groupBy("recording_id", "super").applyInPandas(_compose_super, _SUPER_SCHEMA)
+    entries = supers.groupBy("recording_id").applyInPandas(_scan_supers, _SUPER_ENTRY_SCHEMA)
+    located = staged.join(entries, ["recording_id", "super"])
     return located.groupBy("recording_id", "super").applyInPandas(_resolve_chunks, _ENTRY_SCHEMA)
 
 
@@ -287,15 +324,10 @@ def merge_adjacent_cues(
     # keeps the (possibly costly) input plan from running twice.
     chunks = write_table(chunks, "merge_chunks")
 
-    def walk_from(entry: Column, carry: Column):
-        start = F.struct(entry.alias("s"), carry.alias("last"))
-
-        def visit(acc, x):
-            s0 = F.when(x["reset"], F.lit(0)).otherwise(acc["s"])
-            last = F.when(s0 == 0, x["cue_idx"]).otherwise(acc["last"])
-            return F.struct(_step(s0, x["wc"], F.col("n")).alias("s"), last.alias("last"))
-
-        return F.aggregate("cues", start, visit)
+    def visit(acc, x):
+        s0 = F.when(x["reset"], F.lit(0)).otherwise(acc["s"])
+        last = F.when(s0 == 0, x["cue_idx"]).otherwise(acc["last"])
+        return F.struct(_step(s0, x["wc"], F.col("n")).alias("s"), last.alias("last"))
 
     summaries = chunks.select(
         "recording_id",
@@ -304,12 +336,9 @@ def merge_adjacent_cues(
         F.element_at(F.col("cues"), -1)["speaker"].alias("last_speaker"),
         F.element_at(F.col("cues"), -1)["stop"].alias("last_stop"),
         F.exists("cues", lambda x: x["reset"]).alias("internal_reset"),
-        F.transform(
-            F.sequence(F.lit(0), F.col("n") - 1),
-            lambda e: walk_from(e, F.lit(None).cast("long")),
-        ).alias("table"),
+        F.aggregate("cues", F.struct(F.lit(0).alias("s"), F.lit(None).cast("long").alias("last")), visit).alias("exit"),
     )
-    entries = _entries(write_table(summaries, "merge_summaries"))
+    entries = _entries(write_table(summaries, "merge_summaries"), chunks)
 
     located = chunks.join(entries, ["recording_id", "chunk"])
 

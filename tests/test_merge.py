@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from speakline.operators import cues as cue_ops
 from speakline.sources.schemas import CUES
 
@@ -132,9 +134,33 @@ def test_archive_merge_matches_a_sequential_walk(spark, data_dir):
     assert sorted(got) == sorted(want)
 
 
+def _open_line(stretch, n, count, begin):
+    """(words, first cue) of the line open after a stretch of cues, one cue at a time."""
+    for i, k, reset in zip(*stretch):
+        if reset or count == 0:
+            count, begin = 0, i
+        count = 0 if count + k >= n else count + k
+    return count, begin if count else None
+
+
+def test_exits_hold_for_every_word_count_before_a_stretch():
+    rnd = random.Random(1)
+    for _ in range(500):
+        n, size = rnd.choice([2, 3, 5, 9, 30, 1000]), rnd.randint(2, 14)
+        stretch = np.arange(size), np.array([rnd.choice([1, 1, 2, 6]) for _ in range(size)]), np.array([False] + [rnd.random() < 0.1 for _ in range(size - 1)])
+        cut = rnd.randint(1, size - 1)
+        joinable, inner = not stretch[2][cut], stretch[2] & (np.arange(size) != cut)  # the first cue of a stretch has no flag
+        parts = (stretch[0], stretch[1], inner)
+        two = [cue_ops.LineExits.of_cues(*(x[part] for x in parts), n) for part in (slice(cut), slice(cut, size))]
+        for exits in (cue_ops.LineExits.of_cues(*stretch, n), two[0].then(two[1], joinable)):
+            for count in range(min(n, 60)):
+                words, begin = exits.after(count, -1)
+                assert (words, begin if words else None) == _open_line(stretch, n, count, -1)
+
+
 def test_one_line_chain_across_many_chunks(spark):
     """Hundreds of joinable cues in a row: chunks depend on each other and need the scan."""
     items = [("A", "w")] * (2 * cue_ops.CUE_CHUNK + 40) + [("A", "x y")] * 300 + [("B", "z.")] * 5
-    for n in (3, 7):
+    for n in (3, 7, 700):
         got, _ = merge(spark, items, n)
         assert got == _sequential(items, n)
