@@ -13,15 +13,10 @@ from speakline.operators.ordered import block_of, running_total, with_previous
 STRETCH_BLOCK = 4096
 
 
-def speaker_talk_time(cues: DataFrame, sentences: DataFrame) -> DataFrame:
-    """Per recording and (non-null) speaker: cues, words and attributed time."""
-    joined = cues.join(
-        sentences.select("recording_id", F.col("sentence_id").alias("cue_idx"), "n_words"),
-        ["recording_id", "cue_idx"],
-        "left",
-    )
+def speaker_talk_time(filled: DataFrame) -> DataFrame:
+    """Per recording and (non-null) speaker: cues, words and attributed time. A cue is a filled sentence with text."""
     return (
-        joined.where(F.col("speaker").isNotNull())
+        filled.where(F.col("text").isNotNull() & F.col("speaker").isNotNull())
         .groupBy("recording_id", "speaker")
         .agg(
             F.count(F.lit(1)).alias("n_cues"),
@@ -49,17 +44,13 @@ def speaking_rate(words: DataFrame) -> DataFrame:
     )
 
 
-def attribution_outcomes(filled: DataFrame, attributed: DataFrame) -> DataFrame:
+def attribution_outcomes(filled: DataFrame) -> DataFrame:
     """Per recording, how sentences got their speakers."""
-    joined = filled.select("recording_id", "sentence_id", "fill").join(
-        attributed.select("recording_id", "sentence_id", "n_matches"),
-        ["recording_id", "sentence_id"],
-    )
 
     def count_if(cond):
         return F.count(F.when(cond, 1))
 
-    return joined.groupBy("recording_id").agg(
+    return filled.groupBy("recording_id").agg(
         F.count(F.lit(1)).alias("n_sentences"),
         count_if(F.col("n_matches") == 1).alias("n_single"),
         count_if(F.col("n_matches") >= 2).alias("n_multi"),
@@ -69,14 +60,14 @@ def attribution_outcomes(filled: DataFrame, attributed: DataFrame) -> DataFrame:
     )
 
 
-def ambiguous_sentences(attributed: DataFrame) -> DataFrame:
+def ambiguous_sentences(filled: DataFrame) -> DataFrame:
     """Sentences inside turns of two or more different labels; the choice depends on turn order."""
-    return attributed.where(F.col("n_speakers") >= 2).select(
+    return filled.where(F.col("n_speakers") >= 2).select(
         "recording_id",
         "sentence_id",
         F.col("n_matches").alias("n_turns"),
         "n_speakers",
-        F.col("speaker").alias("chosen"),
+        F.when(F.col("fill") == "matched", F.col("speaker")).alias("chosen"),
     )
 
 

@@ -320,8 +320,7 @@ def segment_text_mismatch(spark: SparkSession, root: str) -> DataFrame:
 
 def speaker_talk_time(spark: SparkSession, root: str) -> DataFrame:
     """Per recording and speaker: cues, words and attributed milliseconds."""
-    p = pipeline(spark, root)
-    return analysis.speaker_talk_time(p.cues, p.sentences)
+    return analysis.speaker_talk_time(pipeline(spark, root).filled)
 
 
 def speaking_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -332,13 +331,12 @@ def speaking_rate(spark: SparkSession, root: str) -> DataFrame:
 def attribution_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Per recording, how sentences got their speakers: matched by one or several turns,
     filled forward or backward, or left unknown."""
-    p = pipeline(spark, root)
-    return analysis.attribution_outcomes(p.filled, p.attributed)
+    return analysis.attribution_outcomes(pipeline(spark, root).filled)
 
 
 def ambiguous_sentences(spark: SparkSession, root: str) -> DataFrame:
     """Sentences inside turns of two or more labels, where turn order picks the speaker."""
-    return analysis.ambiguous_sentences(pipeline(spark, root).attributed)
+    return analysis.ambiguous_sentences(pipeline(spark, root).filled)
 
 
 def doubtful_speakers(spark: SparkSession, root: str) -> DataFrame:
@@ -423,34 +421,32 @@ def transcription_run_diff(spark: SparkSession, root: str) -> DataFrame:
     """Current against previous successful transcription, word by word."""
     p = pipeline(spark, root)
     pairs = previous_ok_run(p.archive.model_runs, TRANSCRIBE)
-    runs = pairs.select("recording_id", F.col("current_run").alias("run_id")).unionByName(
-        pairs.select("recording_id", F.col("previous_run").alias("run_id"))
-    )
-    segs, problems = run_segments(p.archive.transcript_segments, p.doc_table, runs)
+    sides = pairs.select(
+        "recording_id",
+        F.explode(F.array(
+            F.struct(F.col("current_run").alias("run_id"), F.lit(True).alias("current")),
+            F.struct(F.col("previous_run").alias("run_id"), F.lit(False).alias("current")),
+        )).alias("side"),
+    ).select("recording_id", "side.*")
+    segs, problems = run_segments(p.archive.transcript_segments, p.doc_table, sides.select("recording_id", "run_id"))
     words = number_words(segs.join(problems, ["recording_id", "run_id"], "left_anti"))
-    counts = words.groupBy("recording_id", "run_id").agg(F.count(F.lit(1)).alias("n"))
-    cur = words.join(pairs.select("recording_id", F.col("current_run").alias("run_id")), ["recording_id", "run_id"])
-    prev = words.join(pairs.select("recording_id", F.col("previous_run").alias("run_id")), ["recording_id", "run_id"])
-    diff = (
-        cur.select("recording_id", "word_idx", F.col("text").alias("a"))
-        .join(prev.select("recording_id", "word_idx", F.col("text").alias("b")), ["recording_id", "word_idx"])
-        .groupBy("recording_id")
-        .agg(F.count(F.when(~F.col("a").eqNullSafe(F.col("b")), 1)).alias("n_diff"))
+    # Both runs' words meet once, by position; a struct keeps null texts in the comparison.
+    text = F.struct("text")
+    positions = words.join(sides, ["recording_id", "run_id"]).groupBy("recording_id", "word_idx").agg(
+        F.count(F.when(F.col("current"), 1)).alias("current"),
+        F.count(F.when(~F.col("current"), 1)).alias("previous"),
+        F.min(text).eqNullSafe(F.max(text)).alias("same"),
+    )
+    counts = positions.groupBy("recording_id").agg(
+        F.sum("current").alias("current_words"),
+        F.sum("previous").alias("previous_words"),
+        F.count(F.when(~F.col("same"), 1)).alias("n_diff"),
     )
-    cn = counts.select("recording_id", F.col("run_id").alias("current_run"), F.col("n").alias("current_words"))
-    pn = counts.select("recording_id", F.col("run_id").alias("previous_run"), F.col("n").alias("previous_words"))
-    return (
-        pairs.join(cn, ["recording_id", "current_run"], "left")
-        .join(pn, ["recording_id", "previous_run"], "left")
-        .join(diff, "recording_id", "left")
-        .select(
-            "recording_id",
-            "current_run",
-            "previous_run",
-            F.coalesce("current_words", F.lit(0)).cast("long").alias("current_words"),
-            F.coalesce("previous_words", F.lit(0)).cast("long").alias("previous_words"),
-            F.coalesce("n_diff", F.lit(0)).cast("long").alias("n_diff"),
-        )
+    return pairs.join(counts, "recording_id", "left").select(
+        "recording_id",
+        "current_run",
+        "previous_run",
+        *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("current_words", "previous_words", "n_diff")),
     )
 
 
