@@ -9,6 +9,8 @@ strings have equal anchors, so
 2. Only the text around the other anchors is sorted, in buckets by anchor, with a difference cover: sampled triples
    are sorted and named, the names sorted in turn, and the remaining suffixes merged in. Neighbours in that order
    that agree in their first `LENGTH` bytes are repeats.
+3. Where more than `MOST_AROUND` different texts surround an anchor, as with a footer of very many documents, one
+   bucket can't hold them. Their strings of `LENGTH` bytes are dealt out by their own hash instead, each once per slice.
 """
 
 from __future__ import annotations
@@ -25,8 +27,9 @@ from speakline.session import write_table
 
 LENGTH = 200
 SLICE = 1 << 19
-COVERED, SORTED = 1, 2
-"""What becomes of the text around an anchor: all of it is repeated; it takes part in the sorting."""
+MOST_AROUND = 1 << 12
+COVERED, SORTED, CROWDED = 1, 2, 4
+"""What becomes of the text around an anchor: all of it is repeated; it takes part in the sorting; its strings are dealt out."""
 
 
 class Runs:
@@ -38,11 +41,12 @@ class Runs:
         n, span = len(data), length - anchor + 1
         if n < length:
             self.first = self.last = self.doc = np.zeros(0, np.int64)
-            self.anchors = self.texts = np.zeros(0, np.uint64)
+            self.anchors = self.texts = self.sums = self.unscaled = np.zeros(0, np.uint64)
             return
         bits = max(19, n.bit_length())
         unscaled = powers(INVERSE, bits)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers(BASE, bits)[:n])])
+        self.sums, self.unscaled = sums, unscaled
         hashes = mixed((sums[anchor:] - sums[:-anchor]) * unscaled[: n - anchor + 1])
         # The smallest hash of each `span` in a row, the leftmost of equals: from the left within one block,
         # from the right within the next.
@@ -64,6 +68,12 @@ class Runs:
         whole = (sums[self.last + length] - sums[self.first]) * unscaled[self.first]
         self.texts = mixed(whole ^ mixed((at - self.first).astype(np.uint64) << np.uint64(32) | (self.last - self.first).astype(np.uint64)))
 
+    def strings(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(position, document, hash) of each string of `length` bytes that starts in one of some runs."""
+        sizes = self.last[runs] - self.first[runs] + 1
+        at = np.arange(sizes.sum()) + np.repeat(self.first[runs] - np.cumsum(sizes) + sizes, sizes)
+        return at, np.repeat(self.doc[runs], sizes), mixed((self.sums[at + self.length] - self.sums[at]) * self.unscaled[at])
+
 
 def _bucket(anchors: np.ndarray, buckets: int) -> np.ndarray:
     """By the lower half of the hash, as anchors are those whose upper half is small."""
@@ -126,7 +136,8 @@ def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
             text, anchor = np.cumsum(new_text) - 1, np.cumsum(new_anchor) - 1
             copies = np.bincount(text, 1 + often)
             different = np.bincount(anchor[new_text])
-            state = (COVERED * (copies[text] > 1) + SORTED * (new_text & (different[anchor] > 1))).astype(np.int8)
+            compared = np.where(different > MOST_AROUND, CROWDED, SORTED * (different > 1))
+            state = (COVERED * (copies[text] > 1) + new_text * compared[anchor]).astype(np.int8)
         found = state > 0
         return pa.table({"doc_id": doc_ids[found], "text": texts[found].view(np.int64), "state": state[found]})
 
@@ -152,16 +163,29 @@ def _sort_rest(marked: DataFrame, length: int) -> DataFrame:
                 wanted = runs.texts[own].view(np.int64)
                 place = np.minimum(np.searchsorted(texts, wanted, sorter=order), len(texts) - 1)
                 state[own] = np.where(texts[order[place]] == wanted, states[order[place]], 0)
-                # A text is sorted once, even if the document repeats it.
+                # A text is compared once, even if the document repeats it.
                 again = np.ones(len(wanted), bool)
                 again[np.unique(wanted, return_index=True)[1]] = False
-                state[own] &= np.where(again, COVERED, COVERED | SORTED).astype(np.int8)
+                state[own] &= np.where(again, COVERED, COVERED | SORTED | CROWDED).astype(np.int8)
             start = runs.first - bounds[runs.doc]
             done = state & COVERED > 0
             spans = np.stack([doc_ids[runs.doc[done]], start[done], start[done] + (runs.last - runs.first)[done] + length], 1)
+            at, doc, strings = runs.strings(np.flatnonzero(state & CROWDED))
+            _, one, which, counts = np.unique(strings, return_index=True, return_inverse=True, return_counts=True)
+            often = counts[which] > 1  # repeated within the slice already
+            spans = np.concatenate([spans, _joined_strings(doc_ids[doc[often]], (at - bounds[doc])[often], length)])
             nth += 1
+            rows = [(-1 - nth % buckets, _binary(spans), b"")]
+            bucket = _bucket(strings[one], buckets)
+            one = one[np.argsort(bucket, kind="stable")]
+            places = np.stack([doc_ids[doc[one]], (at - bounds[doc])[one], often[one]], 1)
+            ends = np.searchsorted(np.sort(bucket), np.arange(buckets + 1))
+            for b in np.flatnonzero(np.diff(ends)).tolist():
+                own = slice(ends[b], ends[b + 1])
+                rows.append((buckets + b, _binary(places[own]), _binary(strings[one[own]])))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([-1 - nth % buckets], pa.int32()), pa.array([_binary(spans)]), pa.array([b""])], ["bucket", "places", "text"]
+                [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*rows, strict=True))],
+                ["bucket", "places", "text"],
             )
             chosen = np.flatnonzero(state & SORTED)
             bucket = _bucket(runs.anchors[chosen], buckets)
@@ -178,15 +202,38 @@ def _sort_rest(marked: DataFrame, length: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         places = np.frombuffer(b"".join(table["places"].to_pylist()), np.int64).reshape(-1, 3)
-        if table["bucket"][0].as_py() >= 0:
-            text = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
-            places = repeated_spans(text, places, length)
+        bucket, text = table["bucket"][0].as_py(), b"".join(table["text"].to_pylist())
+        if bucket >= buckets:
+            places = _equal_strings(np.frombuffer(text, np.uint64), places, length)
+        elif bucket >= 0:
+            places = repeated_spans(np.frombuffer(text, np.uint8), places, length)
         return pa.table({"doc_id": places[:, 0], "start": places[:, 1], "end": places[:, 2]})
 
     dealt = marked.mapInArrow(cut, "bucket int, places binary, text binary")
     return dealt.groupBy("bucket").applyInArrow(compare, "doc_id bigint, start bigint, end bigint")
 
 
+def _joined_strings(doc_ids: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Rows of (document, start, end) for strings of `length` bytes, one for all that start in a row."""
+    new = np.ones(len(starts), bool)
+    new[1:] = (np.diff(starts) != 1) | (np.diff(doc_ids) != 0)
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(starts))[: len(first)] - 1
+    return np.stack([doc_ids[first], starts[first], starts[last] + length], 1)
+
+
+def _equal_strings(strings: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    """Rows of (document, start, end) for the strings, given by hash, that occur more than once.
+
+    `places` holds the (document, start, whether its slice has told all places already) of each.
+    """
+    order = np.argsort(strings)
+    equal = strings[order][1:] == strings[order][:-1]
+    found = places[order[(np.append(equal, False) | np.insert(equal, 0, False))]]
+    found = found[found[:, 2] == 0]
+    return np.stack([found[:, 0], found[:, 1], found[:, 1] + length], 1)
+
+
 def repeated_spans(text: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     """What is repeated among pieces of documents: rows of (document, start, end).
 
