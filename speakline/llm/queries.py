@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speakline.llm import decontamination, language, ngram_join, packing, quality, repeats, sharding, token_files, vector_dedup
+from speakline.llm.row_ids import number_rows
 from speakline.session import work_dir
 
 
@@ -75,14 +76,14 @@ def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that the corpus repeats."""
-    docs = table(spark, folder, "documents")
-    cut = repeats.remove_repeats(docs).select(
-        "doc_id", F.octet_length("kept").cast("bigint").alias("n_kept"), F.size("spans").cast("bigint").alias("n_spans"),
+    docs, _ = number_rows(table(spark, folder, "documents"))
+    cut = repeats.remove_repeats(docs.select(F.col("row_id").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_id"), F.octet_length("kept").cast("bigint").alias("n_kept"), F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
     text = F.coalesce("text", F.lit(""))
-    whole = docs.select("doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"), F.sha2(text, 256).alias("sha256"))
-    return whole.join(cut, "doc_id", "left").select(
+    whole = docs.select("row_id", "doc_id", F.octet_length(text).cast("bigint").alias("n_bytes"), F.sha2(text, 256).alias("sha256"))
+    return whole.join(cut, "row_id", "left").select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("n_kept", "n_bytes")).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).cast("bigint").alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
     )
