@@ -9,6 +9,7 @@ a shard's text enters its index as gaps.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -16,14 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from speakline.llm.batches import by_size
 from speakline.llm.fm_index import GAP, FMIndex
-from speakline.session import configure
+from speakline.session import configure, write_table
 
 WINDOW_WORDS = 10
 MAX_BENCHMARK_BYTES = 64 << 20
-"""The windows go to every task; a larger benchmark is to be searched part by part."""
+"""The windows go to every task; a larger benchmark is searched in parts of about this size, one after another."""
 SHARD_BYTES = 8 << 20
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -94,13 +96,52 @@ class Windows:
         return counts, {d: (sorted(items), covered[begins[d] : begins[d] + counts[d]]) for d, items in hits.items()}
 
 
-def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> Windows:
-    """The windows of `benchmark` (item_id, text); items without words have none."""
+def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> Iterator[Windows]:
+    """The windows of `benchmark` (item_id, text), part by part; items without words have none, an item is never split."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").where("text is not null")
     total = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    if total > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark holds {total} bytes, over {MAX_BENCHMARK_BYTES}: search it part by part")
-    return Windows.of([tuple(r) for r in items.distinct().collect()], size)
+    parts = max(-(-total // MAX_BENCHMARK_BYTES), 1)
+    for part in range(parts):
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part) if parts > 1 else items
+        yield Windows.of([tuple(r) for r in own.distinct().collect()], size)
+
+
+def _search(windows: Windows, batch: pa.RecordBatch) -> tuple[np.ndarray, dict[int, tuple[list[str], np.ndarray]]]:
+    """`Windows.search` for the texts of `batch`, together with what earlier parts of the benchmark found in them."""
+    counts, hits = windows.search(batch["text"].to_pylist())
+    if "_covered" in batch.schema.names:
+        for i, (items, covered) in enumerate(zip(batch["_items"].to_pylist(), batch["_covered"].to_pylist(), strict=True)):
+            if items:
+                words_hit = np.unpackbits(np.frombuffer(covered, np.uint8), count=int(counts[i])).astype(bool)
+                more, also_hit = hits.get(i, ([], False))
+                hits[i] = sorted({*items, *more}), words_hit | also_hit
+    return counts, hits
+
+
+def _search_all_but_last(docs: DataFrame, benchmark: DataFrame, size: int) -> tuple[DataFrame, Windows]:
+    """(`docs`, with what all parts of the benchmark but the last hit in columns `_items` and `_covered`, the last part)."""
+    parts = benchmark_windows(benchmark, size)
+    last = next(parts)
+    for following in parts:
+        shared = docs.sparkSession.sparkContext.broadcast(last)
+
+        def mark(batches, shared=shared):
+            for batch in by_size(batches, "text", SHARD_BYTES):
+                hits = _search(shared.value, batch)[1]
+                found = [hits.get(i, (None, None)) for i in range(batch.num_rows)]
+                names = [n for n in batch.schema.names if n not in ("_items", "_covered")]
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[n] for n in names), pa.array([items for items, _ in found], pa.list_(pa.string())),
+                     pa.array([None if c is None else np.packbits(c).tobytes() for _, c in found], pa.binary())],
+                    [*names, "_items", "_covered"],
+                )
+
+        fields = [f for f in docs.schema if f.name not in ("_items", "_covered")]
+        marks = [T.StructField("_items", T.ArrayType(T.StringType())), T.StructField("_covered", T.BinaryType())]
+        docs = write_table(docs.mapInArrow(mark, T.StructType([*fields, *marks])), "benchmark-hits")
+        shared.unpersist()
+        last = following
+    return docs, last
 
 
 def _spans(text: str, covered: np.ndarray) -> list[tuple[int, int]]:
@@ -120,12 +161,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     """
     spark = docs.sparkSession
     configure(spark)
-    shared = spark.sparkContext.broadcast(benchmark_windows(benchmark, size))
+    docs, windows = _search_all_but_last(docs.select(F.col("doc_id").cast("bigint"), "text"), benchmark, size)
+    shared = spark.sparkContext.broadcast(windows)
 
     def search(batches):
         for batch in by_size(batches, "text", SHARD_BYTES):
             texts = batch["text"].to_pylist()
-            counts, hits = shared.value.search(texts)
+            counts, hits = _search(shared.value, batch)
             found = [hits.get(i, ([], np.zeros(0, bool))) for i in range(len(texts))]
             spans = [[{"start": a, "end": b} for a, b in _spans(t, c)] if c.size else [] for t, (_, c) in zip(texts, found, strict=True)]
             yield pa.RecordBatch.from_arrays(
@@ -135,24 +177,27 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
                 ["doc_id", "n_words", "n_hit", "items", "spans"],
             )
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(search, FOUND)
+    return docs.mapInArrow(search, FOUND)
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """`docs` with the benchmark's passages cut out of `text`; all rows and other columns stay as they are."""
     spark = docs.sparkSession
     configure(spark)
-    shared = spark.sparkContext.broadcast(benchmark_windows(benchmark, size))
+    schema = docs.schema
+    docs, windows = _search_all_but_last(docs, benchmark, size)
+    shared = spark.sparkContext.broadcast(windows)
 
     def cut(batches):
         for batch in by_size(batches, "text", SHARD_BYTES):
             texts = batch["text"].to_pylist()
-            for i, (_, covered) in shared.value.search(texts)[1].items():
+            for i, (_, covered) in _search(shared.value, batch)[1].items():
                 at, kept = 0, []
                 for start, end in _spans(texts[i], covered):
                     kept.append(texts[i][at:start])
                     at = end
                 texts[i] = "".join([*kept, texts[i][at:]])
-            yield batch.set_column(batch.schema.get_field_index("text"), batch.schema.field("text"), pa.array(texts, pa.string()))
+            batch = batch.set_column(batch.schema.get_field_index("text"), batch.schema.field("text"), pa.array(texts, pa.string()))
+            yield batch.select(schema.names)
 
-    return docs.mapInArrow(cut, docs.schema)
+    return docs.mapInArrow(cut, schema)
