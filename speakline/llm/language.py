@@ -31,11 +31,22 @@ UNKNOWN = "und"
 PREDICTED = "doc_id bigint, lang_pred string, score double, reliable boolean"
 
 
+def _shared_out(texts: list[str], most: int) -> bytes:
+    """The beginnings of all texts in a row, `most` bytes at most; what short texts leave goes to the others."""
+    data = [text.lower().encode() for text in texts]
+    parts, left = [b""] * len(data), most
+    for done, i in enumerate(sorted(range(len(data)), key=lambda i: len(data[i]))):
+        share = max(left // (len(data) - done) - 1, 0)
+        parts[i] = data[i][:share].decode(errors="ignore").encode()
+        left -= len(parts[i]) + 1
+    return b"\n".join(parts)[:most]
+
+
 def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """A dictionary for each language of `labelled` (doc_id, text, lang).
 
     The sample is spread over the whole table by a hash of the ids and is bounded by `SAMPLE_DOCUMENTS`
-    and `DICTIONARY_BYTES` for each language. Rows without language or text are left out.
+    and `DICTIONARY_BYTES` for each language, which all sampled documents share. Rows without language or text are left out.
     """
     known = labelled.where("lang is not null and length(text) > 0").select("doc_id", "text", "lang")
     counts = known.groupBy("lang").agg(F.count("*").alias("n_known"))  # a row per language
@@ -45,7 +56,7 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     texts: dict[str, list[str]] = {}
     for row in sampled.select("lang", F.substring("text", 1, most).alias("text")).orderBy("lang", "doc_id").toLocalIterator():
         texts.setdefault(row["lang"], []).append(row["text"])
-    return {lang: "\n".join(found).lower().encode()[-DICTIONARY_BYTES:] for lang, found in texts.items()}
+    return {lang: _shared_out(found, DICTIONARY_BYTES) for lang, found in texts.items()}
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
