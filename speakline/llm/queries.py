@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speakline.llm import decontamination, language, ngram_join, packing, quality, repeats, sharding, token_files, vector_dedup
+from speakline.llm import (
+    decontamination, language, ngram_join, packing, periodic_runs, quality, repeats, sharding, token_files, vector_dedup,
+)
 from speakline.llm.row_ids import number_rows
 from speakline.session import work_dir
 
@@ -87,3 +89,17 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("n_kept", "n_bytes")).alias("n_removed"),
         F.coalesce("n_spans", F.lit(0)).cast("bigint").alias("n_spans"), F.coalesce("kept_sha256", "sha256").alias("kept_sha256"),
     )
+
+
+def summarise_periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many runs of words repeat with a period in every text, the one that repeats most often, and checksums of
+    all runs and of the text with each run cut to one period."""
+    found = periodic_runs.find_periodic_runs(docs)
+    # Of runs that repeat equally often the first counts, then the one of the smallest period.
+    ranked = F.transform("runs", lambda r: F.struct((-r["length"] / r["period"]).alias("turns"), r["start"], r["period"], r["length"]))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", F.array_min(ranked)).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
