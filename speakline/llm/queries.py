@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speakline.llm import (
-    decontamination, language, ngram_join, packing, periodic_runs, quality, repeats, sharding, token_files, vector_dedup,
+    decontamination, language, licenses, ngram_join, packing, periodic_runs, quality, repeats, sharding, token_files, vector_dedup,
 )
 from speakline.llm.row_ids import number_rows
 from speakline.session import work_dir
@@ -103,3 +103,16 @@ def summarise_periodic_runs(docs: DataFrame) -> DataFrame:
         F.expr("1000 * most.length div most.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def list_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document names: where the three most frequent ones are named in full, and the labels of all."""
+    found = licenses.find_licences(table(spark, folder, "documents"))
+    frequent = F.filter("notices", lambda n: n["phrase"].isin("mit license", "apache license", "general public license"))
+    places = F.transform(frequent, lambda n: n["word"])
+    labels = F.array_sort(F.array_distinct(F.transform(frequent, lambda n: n["label"])))
+    return found.select(
+        "doc_id", "n_words", F.size(frequent).cast("bigint").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        F.array_join(labels, ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score", "terms",
+    )
