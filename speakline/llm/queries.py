@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speakline.llm import (
-    decontamination, language, licenses, ngram_join, packing, periodic_runs, quality, repeats, sharding, token_files, vector_dedup,
+    decontamination, language, licenses, ngram_join, packing, periodic_runs, prefix_trie, quality, repeats, sharding, token_files, vector_dedup,
 )
 from speakline.llm.row_ids import number_rows
 from speakline.session import work_dir
@@ -116,3 +116,13 @@ def list_licences(spark: SparkSession, folder: str) -> DataFrame:
         F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
         F.array_join(labels, ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score", "terms",
     )
+
+
+def summarise_prefix_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What conversations share at their beginning: a row for each different sequence of first turns, with a checksum of
+    the conversations that end there."""
+    nodes, ends = prefix_trie.build_prefix_trie(turns, conversations)
+    return nodes.join(prefix_trie.digest_members(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_words").alias("saved_tokens"),
+        F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
