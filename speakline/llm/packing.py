@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from speakline.llm.batches import binaries, by_size, kept_in_stage
+from speakline.llm.batches import binaries, by_size, joined, kept_in_stage
 from speakline.llm.tokens import TextEncoder
 from speakline.session import configure, write_table
 
@@ -72,13 +72,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, length: int = 1024, end
         encoded.groupBy("part").agg(F.sum("n_ids").alias("total"))
         .select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
     )
-    placed = encoded.join(F.broadcast(bases), "part").select("doc_id", "ids", (F.col("base") + F.col("before")).alias("at"))
+    placed = encoded.join(F.broadcast(bases), "part").select("doc_id", "ids", "n_ids", (F.col("base") + F.col("before")).alias("at"))
 
     def cut(batches):
         for batch in by_size(batches, "ids"):
-            at = batch["at"].to_numpy()
-            ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), np.uint32)
-            counts = np.fromiter((len(x.as_py()) // 4 for x in batch["ids"]), np.int64, batch.num_rows)
+            at, counts = batch["at"].to_numpy(), batch["n_ids"].to_numpy()
+            ids, _ = joined(batch["ids"])
             pieces = (at + counts - 1) // length - at // length + 1
             row = np.repeat(np.arange(batch.num_rows), pieces)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)

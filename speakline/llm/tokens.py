@@ -12,13 +12,14 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 
 import numpy as np
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
 
 MAX_PIECES, MAX_WORDS = 500_000, 300_000
-"""What a worker remembers before it starts afresh: bounds its memory, not what is encoded."""
+"""How many a worker remembers before it forgets those not met since the last time: bounds its memory, not what is encoded."""
 
 _LETTERS, _DIGITS, _PUNCTUATION = (
     r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff",
@@ -31,6 +32,7 @@ SPACE_LED_WORDS = re.compile(
 )
 BARE_WORDS = re.compile(rf"'(?:[stmd]|re|ve|ll)|[{_LETTERS}]+|[{_DIGITS}]|[{_PUNCTUATION}]+")
 _PLAIN = re.compile(r"[\n\x20-\x7e\xa1-\xac\xae-\xff]*").fullmatch
+_WORD_AND_SIGN = re.compile(rf"( ?[{_LETTERS}]+)([{_PUNCTUATION}]?)").fullmatch
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
@@ -54,7 +56,7 @@ class _Words(dict):
             self[word] = ids
             return ids
         found = self.model.tokenize(word.encode("utf-8").decode("latin-1").translate(self.letters))
-        self[word] = ids = np.array([t.id for t in found], np.uint32).tobytes()
+        self[word] = ids = array("I", [t.id for t in found]).tobytes()
         return ids
 
     def age(self) -> None:
@@ -76,6 +78,12 @@ class _Pieces(dict):
         return number
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The places from each start on, as many as its length says, in a row."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
+
+
 class TextEncoder:
     """Encodes texts to ids equal to those of `Tokenizer.encode(text, add_special_tokens=False)`."""
 
@@ -88,16 +96,35 @@ class TextEncoder:
         self.special = [t["content"] for t in spec["added_tokens"]]
         self.lower = spec["normalizer"] is not None
         self.pattern = BARE_WORDS if self.lower else SPACE_LED_WORDS
+        self.simple = _WORD_AND_SIGN if not any(map(_WORD_AND_SIGN, self.special)) else lambda piece: None
         self.words = _Words(self.tokenizer.model)
-        self._forget()
-
-    def _forget(self) -> None:
         self.known: list[str] = []
         self.first, self.led = _Pieces("", self.known), _Pieces(" ", self.known)
         self.lengths, self.starts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.ids, self.met = np.zeros(0, np.uint32), np.zeros(0, bool)
+
+    def _age(self) -> None:
+        """Forget the pieces that weren't met since the last call."""
+        kept = np.flatnonzero(self.met)
+        lengths = self.lengths[kept]
+        if len(kept) > MAX_PIECES // 2:
+            kept, lengths = kept[:0], lengths[:0]
+        self.ids = self.ids[_ranges(self.starts[kept], lengths)]
+        self.lengths, self.starts, self.met = lengths, np.cumsum(lengths) - lengths, np.zeros(len(kept), bool)
+        number = np.full(len(self.known), -1)
+        number[kept] = np.arange(len(kept))
+        number = number.tolist()
+        self.known[:] = [self.known[i] for i in kept.tolist()]
+        for pieces in (self.first, self.led):
+            left = {piece: number[i] for piece, i in pieces.items() if number[i] >= 0}
+            pieces.clear()
+            pieces.update(left)
 
     def _encode_piece(self, piece: str) -> bytes:
+        if found := self.simple(piece):  # most pieces are a word, with or without a sign after it
+            word, sign = found.groups()
+            ids = self.words[word.lower().lstrip(" ") if self.lower else word]
+            return ids + self.words[sign] if sign else ids
         if not _PLAIN(piece) or any(s in piece for s in self.special):
             return np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, np.uint32).tobytes()
         return b"".join(map(self.words.__getitem__, self.pattern.findall(piece.lower() if self.lower else piece)))
@@ -112,11 +139,12 @@ class TextEncoder:
         self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(found), np.uint32)])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.starts = np.cumsum(self.lengths) - self.lengths
+        self.met = np.concatenate([self.met, np.zeros(len(new), bool)])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(the ids of all texts in a row, how many each text has); a null text has none."""
         if len(self.known) > MAX_PIECES:
-            self._forget()
+            self._age()
         led, rows, counts = self.led.__getitem__, [], []
         for text in texts:
             if not text:
@@ -130,7 +158,7 @@ class TextEncoder:
             counts.append(len(pieces))
         self._learn()
         rows = np.array(rows, np.int64)
+        self.met[rows] = True
         lengths = self.lengths[rows]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.arange(ends[-1]) + np.repeat(self.starts[rows] - ends[:-1], lengths)
-        return self.ids[at], np.diff(ends[np.cumsum([0, *counts])])
+        return self.ids[_ranges(self.starts[rows], lengths)], np.diff(ends[np.cumsum([0, *counts])])
