@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -15,33 +17,41 @@ from speakline.session import configure
 
 SLICE_BYTES = 4 << 20
 
-_KEPT: dict[tuple, Any] = {}
+_KEPT: dict[Callable[..., Any], dict[tuple, Any]] = {}
+_STAGE = -1
 
 
-def _forget_other_stages() -> int:
-    """Let go of what this worker process kept for the tasks of other stages; the number of the present one."""
+def begin_task() -> None:
+    """Give back the memory that this worker process took for the tasks of other stages.
+
+    Worker processes outlive stages, so what they keep would otherwise add up over a job's stages.
+    """
+    global _STAGE
     task = TaskContext.get()
     stage = task.stageId() if task else -1
-    if any(kept != stage for kept, *_ in _KEPT):
-        _KEPT.clear()
-        pa.default_memory_pool().release_unused()
-    return stage
+    if stage == _STAGE:
+        return
+    _STAGE = stage
+    _KEPT.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc holds on to freed memory until told
+    if trim:
+        trim(0)
 
 
 def kept_in_stage(make: Callable[..., Any], *args: Any) -> Any:
-    """`make(*args)`, made once for all tasks of a stage that a worker process runs.
-
-    Worker processes outlive stages, so what they keep would otherwise add up over a job's stages.
-    """
-    key = (_forget_other_stages(), make, *args)
-    if key not in _KEPT:
-        _KEPT[key] = make(*args)
-    return _KEPT[key]
+    """`make(*args)`, made once for all tasks of a stage that a worker process runs."""
+    begin_task()
+    kept = _KEPT.setdefault(make, {})
+    if args not in kept:
+        kept[args] = make(*args)
+    return kept[args]
 
 
 def by_size(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Slices whose values of `column` hold at most `most` bytes, or one row if it alone holds more."""
-    _forget_other_stages()
+    begin_task()
     for batch in batches:
         if not batch.num_rows:
             continue

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speakline.llm.batches import begin_task
 from speakline.session import write_table
 
 
@@ -34,17 +35,17 @@ class Forest:
 
 def _thinned(batches):
     """The links of a partition without those that close circles, as links to each tree's smallest node."""
-    links = [b for b in batches if len(b)]
+    begin_task()
+    links = [np.stack([b["node"].to_numpy(), b["to"].to_numpy()], 1) for b in batches if b.num_rows]
     if not links:
         return
-    both = pd.concat(links)
-    nodes, places = np.unique(both[["node", "to"]].to_numpy(), return_inverse=True)
+    nodes, places = np.unique(np.concatenate(links), return_inverse=True)
     forest = Forest(len(nodes))
     for a, b in places.reshape(-1, 2).tolist():
         forest.join(a, b)
     roots = forest.roots()
     own = roots != np.arange(len(nodes))
-    yield pd.DataFrame({"node": nodes[own], "to": nodes[roots[own]]})
+    yield pa.RecordBatch.from_arrays([pa.array(nodes[own]), pa.array(nodes[roots[own]])], ["node", "to"])
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     pairs = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("to")).where("node > to")
-    edges = write_table(pairs.mapInPandas(_thinned, "node bigint, to bigint"), "links")
+    edges = write_table(pairs.mapInArrow(_thinned, "node bigint, to bigint"), "links")
     state = None
     while True:
         now = edges.agg(F.count("*"), F.sum(F.hash("node", "to").cast("bigint"))).first()

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from speakline.llm.batches import by_size
 from speakline.llm.fm_index import GAP, FMIndex
+from speakline.llm.row_ids import free_name
 from speakline.session import configure, write_table
 
 WINDOW_WORDS = 10
@@ -106,11 +107,12 @@ def benchmark_windows(benchmark: DataFrame, size: int = WINDOW_WORDS) -> Iterato
         yield Windows.of([tuple(r) for r in own.distinct().collect()], size)
 
 
-def _search(windows: Windows, batch: pa.RecordBatch) -> tuple[np.ndarray, dict[int, tuple[list[str], np.ndarray]]]:
-    """`Windows.search` for the texts of `batch`, together with what earlier parts of the benchmark found in them."""
+def _search(windows: Windows, batch: pa.RecordBatch, marks: tuple[str, str] | None) -> tuple[np.ndarray, dict[int, tuple[list[str], np.ndarray]]]:
+    """`Windows.search` for the texts of `batch`, together with what earlier parts of the benchmark hit in them, which
+    the two columns `marks` hold."""
     counts, hits = windows.search(batch["text"].to_pylist())
-    if "_covered" in batch.schema.names:
-        for i, (items, covered) in enumerate(zip(batch["_items"].to_pylist(), batch["_covered"].to_pylist(), strict=True)):
+    if marks:
+        for i, (items, covered) in enumerate(zip(*(batch[name].to_pylist() for name in marks), strict=True)):
             if items:
                 words_hit = np.unpackbits(np.frombuffer(covered, np.uint8), count=int(counts[i])).astype(bool)
                 more, also_hit = hits.get(i, ([], False))
@@ -118,30 +120,29 @@ def _search(windows: Windows, batch: pa.RecordBatch) -> tuple[np.ndarray, dict[i
     return counts, hits
 
 
-def _search_all_but_last(docs: DataFrame, benchmark: DataFrame, size: int) -> tuple[DataFrame, Windows]:
-    """(`docs`, with what all parts of the benchmark but the last hit in columns `_items` and `_covered`, the last part)."""
+def _search_all_but_last(docs: DataFrame, benchmark: DataFrame, size: int) -> tuple[DataFrame, Windows, tuple[str, str] | None]:
+    """(`docs` with what all parts of the benchmark but the last hit, the last part, the names of the columns that hold those hits)."""
     parts = benchmark_windows(benchmark, size)
-    last = next(parts)
+    last, marks = next(parts), None
+    names, schema = (free_name(docs.columns, "items_hit"), free_name(docs.columns, "words_hit")), docs.schema
+    marked = T.StructType([*schema, T.StructField(names[0], T.ArrayType(T.StringType())), T.StructField(names[1], T.BinaryType())])
     for following in parts:
         shared = docs.sparkSession.sparkContext.broadcast(last)
 
-        def mark(batches, shared=shared):
+        def mark(batches, shared=shared, marks=marks):
             for batch in by_size(batches, "text", SHARD_BYTES):
-                hits = _search(shared.value, batch)[1]
+                hits = _search(shared.value, batch, marks)[1]
                 found = [hits.get(i, (None, None)) for i in range(batch.num_rows)]
-                names = [n for n in batch.schema.names if n not in ("_items", "_covered")]
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[n] for n in names), pa.array([items for items, _ in found], pa.list_(pa.string())),
+                    [*(batch[n] for n in schema.names), pa.array([items for items, _ in found], pa.list_(pa.string())),
                      pa.array([None if c is None else np.packbits(c).tobytes() for _, c in found], pa.binary())],
-                    [*names, "_items", "_covered"],
+                    marked.names,
                 )
 
-        fields = [f for f in docs.schema if f.name not in ("_items", "_covered")]
-        marks = [T.StructField("_items", T.ArrayType(T.StringType())), T.StructField("_covered", T.BinaryType())]
-        docs = write_table(docs.mapInArrow(mark, T.StructType([*fields, *marks])), "benchmark-hits")
+        docs = write_table(docs.mapInArrow(mark, marked), "benchmark-hits")
         shared.unpersist()
-        last = following
-    return docs, last
+        last, marks = following, names
+    return docs, last, marks
 
 
 def _spans(text: str, covered: np.ndarray) -> list[tuple[int, int]]:
@@ -161,13 +162,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
     """
     spark = docs.sparkSession
     configure(spark)
-    docs, windows = _search_all_but_last(docs.select(F.col("doc_id").cast("bigint"), "text"), benchmark, size)
+    docs, windows, marks = _search_all_but_last(docs.select(F.col("doc_id").cast("bigint"), "text"), benchmark, size)
     shared = spark.sparkContext.broadcast(windows)
 
     def search(batches):
         for batch in by_size(batches, "text", SHARD_BYTES):
             texts = batch["text"].to_pylist()
-            counts, hits = _search(shared.value, batch)
+            counts, hits = _search(shared.value, batch, marks)
             found = [hits.get(i, ([], np.zeros(0, bool))) for i in range(len(texts))]
             spans = [[{"start": a, "end": b} for a, b in _spans(t, c)] if c.size else [] for t, (_, c) in zip(texts, found, strict=True)]
             yield pa.RecordBatch.from_arrays(
@@ -185,13 +186,13 @@ def remove_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WIND
     spark = docs.sparkSession
     configure(spark)
     schema = docs.schema
-    docs, windows = _search_all_but_last(docs, benchmark, size)
+    docs, windows, marks = _search_all_but_last(docs, benchmark, size)
     shared = spark.sparkContext.broadcast(windows)
 
     def cut(batches):
         for batch in by_size(batches, "text", SHARD_BYTES):
             texts = batch["text"].to_pylist()
-            for i, (_, covered) in _search(shared.value, batch)[1].items():
+            for i, (_, covered) in _search(shared.value, batch, marks)[1].items():
                 at, kept = 0, []
                 for start, end in _spans(texts[i], covered):
                     kept.append(texts[i][at:start])

@@ -12,15 +12,15 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speakline.llm.batches import by_size, prune_joins
+from speakline.llm.batches import begin_task, by_size, prune_joins
 from speakline.llm.components import Forest, components
+from speakline.llm.row_ids import number_rows
 from speakline.llm.shingles import mixed, shingle_sets
 from speakline.session import write_table
 
@@ -178,6 +178,7 @@ def _looked_up(docs: DataFrame, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, ["bucket", "slice", "docs", "counts", "shingles"])
 
     def look_up(table: pa.Table) -> pa.Table:
+        begin_task()
         if table["bucket"][0].as_py() < 0:
             return table.drop_columns(["bucket"]).rename_columns(["slice", "docs", "sizes", "shared"])
         docs, counts = ([np.frombuffer(x, np.int32) for x in table[c].to_pylist()] for c in ("docs", "counts"))
@@ -268,21 +269,39 @@ def link_texts(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> D
         "group", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "doc_id", "shingles"
     )
 
-    def compare(pair: pd.DataFrame) -> pd.DataFrame:
-        pair = pair.sort_values("doc_id", ignore_index=True)
-        stored, asked = np.flatnonzero(pair["tile"] == pair["low"]), np.flatnonzero(pair["tile"] == pair["high"])
-        forest, sets = Forest(len(pair)), pair["shingles"].tolist()
+    def compare(pair: pa.Table) -> pa.Table:
+        begin_task()
+        pair = pair.sort_by("doc_id")
+        doc_ids, tile, low, high = (pair[c].to_numpy() for c in ("doc_id", "tile", "low", "high"))
+        stored, asked = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        forest, sets = Forest(len(doc_ids)), [s.values.to_numpy() for s in pair["shingles"]]
         if len(stored) and len(asked):
             for i, found in zip(asked.tolist(), join_sets([sets[i] for i in stored], [sets[i] for i in asked], percent), strict=True):
                 for j in stored[found].tolist():
                     forest.join(i, j)
-        roots, doc_ids = forest.roots(), pair["doc_id"].to_numpy()
-        linked = roots != np.arange(len(pair))
-        return pd.DataFrame({"doc_id": doc_ids[linked], "to": doc_ids[roots[linked]]})
+        roots = forest.roots()
+        linked = roots != np.arange(len(doc_ids))
+        return pa.table({"doc_id": doc_ids[linked], "to": doc_ids[roots[linked]]})
 
-    links = sent.groupBy("group", "low", "high").applyInPandas(compare, "doc_id bigint, to bigint")
+    links = sent.groupBy("group", "low", "high").applyInArrow(compare, "doc_id bigint, to bigint")
     found = components(links).withColumnRenamed("node", "first")
     members = sets.join(classes, "key").join(found, "first", "left").groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("found"))
     return sizes.join(members, "doc_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("found", "doc_id").alias("component_id")
     )
+
+
+def link_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """`link_texts` with an answer for every row of `docs`, also where ids are repeated or missing.
+
+    Texts that share a doc_id are documents of their own. `component_id` is then the doc_id of the first of a
+    group, in order of doc_id; rows without one come last, so it is null only where no member has one.
+    """
+    rows, row_id, ids_differ = number_rows(docs.select("doc_id", "text"))
+    links = link_texts(rows.select(F.col(row_id).alias("doc_id"), "text"), words, percent)
+    if ids_differ:
+        return links
+    ids = rows.select(F.col(row_id).alias("row"), F.col("doc_id").cast("bigint").alias("own_id"))
+    firsts = ids.withColumnsRenamed({"row": "component_id", "own_id": "first_id"})
+    named = links.withColumnRenamed("doc_id", "row").join(ids, "row").join(firsts, "component_id")
+    return named.select(F.col("own_id").alias("doc_id"), "n_shingles", F.col("first_id").alias("component_id"))

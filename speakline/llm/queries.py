@@ -73,13 +73,13 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def link_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents whose sets of five-word shingles are 75 % similar or more, as connected groups."""
-    return ngram_join.link_texts(table(spark, folder, "documents"))
+    return ngram_join.link_documents(table(spark, folder, "documents"))
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 200-byte strings that the corpus repeats."""
-    docs, _ = number_rows(table(spark, folder, "documents"))
-    cut = repeats.remove_repeats(docs.select(F.col("row_id").alias("doc_id"), "text")).select(
+    docs, row_id, _ = number_rows(table(spark, folder, "documents").select("doc_id", "text"))
+    cut = repeats.remove_repeats(docs.select(F.col(row_id).alias("doc_id"), "text")).select(
         F.col("doc_id").alias("row_id"), F.octet_length("kept").cast("bigint").alias("n_kept"), F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speakline.llm.batches import by_size, joined, prune_joins
+from speakline.llm.batches import begin_task, by_size, joined, prune_joins
 from speakline.llm.shingles import BASE, BYTE_VALUES, INVERSE, powers, mixed
 from speakline.llm.suffix_order import suffix_order
 from speakline.session import write_table
@@ -43,9 +43,8 @@ class Runs:
             self.first = self.last = self.doc = np.zeros(0, np.int64)
             self.anchors = self.texts = self.sums = self.unscaled = np.zeros(0, np.uint64)
             return
-        bits = max(19, n.bit_length())
-        unscaled = powers(INVERSE, bits)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers(BASE, bits)[:n])])
+        unscaled = powers(INVERSE, n)
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers(BASE, n))])
         self.sums, self.unscaled = sums, unscaled
         hashes = mixed((sums[anchor:] - sums[:-anchor]) * unscaled[: n - anchor + 1])
         # The smallest hash of each `span` in a row, the leftmost of equals: from the left within one block,
@@ -121,6 +120,8 @@ def _find_anchors(docs: DataFrame, length: int) -> DataFrame:
             yield send(nth + 1, found)
 
     def meet(table: pa.Table) -> pa.Table:
+        begin_task()
+
         def whole(name, kind):
             return np.frombuffer(b"".join(table[name].to_pylist()), kind)
 
@@ -201,6 +202,7 @@ def _sort_rest(marked: DataFrame, length: int) -> DataFrame:
                 )
 
     def compare(table: pa.Table) -> pa.Table:
+        begin_task()
         places = np.frombuffer(b"".join(table["places"].to_pylist()), np.int64).reshape(-1, 3)
         bucket, text = table["bucket"][0].as_py(), b"".join(table["text"].to_pylist())
         if bucket >= buckets:
@@ -243,9 +245,8 @@ def repeated_spans(text: np.ndarray, places: np.ndarray, length: int) -> np.ndar
     piece = np.repeat(np.arange(len(places)), places[:, 2])
     order = suffix_order(text.astype(np.int64) + 1, length)
     order = order[order + length <= ends[piece[order]]]  # suffixes that their piece ends too early start no string
-    bits = max(19, len(text).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[text] * powers(BASE, bits)[: len(text)])])
-    prefix = (sums[order + length] - sums[order]) * powers(INVERSE, bits)[order]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[text] * powers(BASE, len(text)))])
+    prefix = (sums[order + length] - sums[order]) * powers(INVERSE, len(text) + 1)[order]
     equal = prefix[1:] == prefix[:-1]
     found = np.sort(order[np.append(equal, False) | np.insert(equal, 0, False)] if len(order) else order)
     if not found.size:
@@ -268,11 +269,11 @@ def _merged(spans: list[dict]) -> list[tuple[int, int]]:
     return found
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """Remove every byte that lies in a string of `length` bytes that also starts anywhere else in `docs`.
 
     Takes doc_id and text and judges the texts as given, as UTF-8 bytes. One row for each document that loses bytes:
-    `kept`, its remaining bytes in a row, and `spans`, what was removed, as maximal runs from `start` up to `end`.
+    `kept`, its remaining bytes in a row (with `whole_characters`, without the rest of characters that a cut splits), and `spans`, what was removed, as maximal runs from `start` up to `end`.
     Other documents, null and short texts among them, give no row. Rows without doc_id are left out; so are
     extra columns. Rows that repeat a doc_id count as different texts but must hold the same one.
     """
@@ -288,10 +289,11 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             kept, removed = [], []
             for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
                 data, at, parts, spans = text.encode(), 0, [], _merged(spans)
-                for start, end in spans:
-                    parts.append(data[at:start])
+                for start, end in [*spans, (len(data), 0)]:
+                    part = data[at:start]
+                    parts.append(part.decode(errors="ignore").encode() if whole_characters else part)
                     at = end
-                kept.append(b"".join([*parts, data[at:]]))
+                kept.append(b"".join(parts))
                 removed.append([{"start": a, "end": b} for a, b in spans])
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(kept, pa.binary()), pa.array(removed, kind)], ["doc_id", "kept", "spans"])

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 
+from speakline.llm.batches import kept_in_stage
+
 PART = 1 << 19
 """Characters hashed at once: hashing takes some 100 bytes of memory for each."""
 
@@ -26,13 +26,18 @@ def mixed(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
-@cache
-def powers(base: int, bits: int) -> np.ndarray:
-    """base**i modulo 2**64 for every i below 2**bits."""
-    found = np.ones(1, np.uint64)
-    for bit in range(bits):
-        found = np.concatenate([found, found * np.uint64(pow(base, 1 << bit, 1 << 64))])
-    return found
+def _no_rows() -> dict[int, np.ndarray]:
+    return {}
+
+
+def powers(base: int, count: int) -> np.ndarray:
+    """base**i modulo 2**64 for every i below `count`; a worker keeps the longest such row until its stage ends."""
+    rows = kept_in_stage(_no_rows)
+    found = rows.get(base, np.ones(1, np.uint64))
+    while len(found) < count:
+        found = np.concatenate([found, found * np.uint64(pow(base, len(found), 1 << 64))])
+    rows[base] = found
+    return found[:count]
 
 
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -43,9 +48,8 @@ def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
     edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))  # a word's first byte, then the space after it
     begin, end = edges[::2], edges[1::2]
-    bits = max(19, int(data.size).bit_length())
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[_LOWER[data]] * powers(BASE, bits)[: data.size])])
-    hashes = mixed((sums[end] - sums[begin]) * powers(INVERSE, bits)[begin])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[_LOWER[data]] * powers(BASE, data.size))])
+    hashes = mixed((sums[end] - sums[begin]) * powers(INVERSE, data.size)[begin])
     ends = np.cumsum([len(t) + 1 for t in encoded])
     return hashes, np.diff(np.searchsorted(begin, ends), prepend=0)
 

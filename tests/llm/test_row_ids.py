@@ -7,7 +7,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from speakline.llm import queries
+from speakline.llm import ngram_join, queries
 
 DOCS = "doc_id bigint, text string, source string"
 
@@ -43,3 +43,24 @@ def test_repeated_rows_lose_their_passages_one_by_one(spark, rows, tmp_path):
     texts = [text for _, text, _ in rows]
     want = [(i, len(t or ""), len(t or "") if texts.count(t) > 1 else 0) for i, t, _ in rows]
     assert in_order((r.doc_id, r.n_bytes, r.n_removed) for r in found) == in_order(want)
+
+
+def test_every_row_gets_its_links(spark, rows):
+    docs = spark.createDataFrame([(*r, 9) for r in rows], DOCS + ", row_id int").repartition(3)
+    found = in_order(tuple(r) for r in ngram_join.link_documents(docs).collect())
+    firsts = {}
+    for doc_id, text, _ in sorted(rows, key=lambda r: (r[0] is None, r[0] or 0)):
+        firsts.setdefault(text, doc_id)
+    assert found == in_order((i, 56 if t else 0, firsts[t] if t else i) for i, t, _ in rows)
+
+
+def test_clashing_columns_come_back_as_they_were(spark):
+    shared, own = "Größe� über alles 日本 " * 12, [made_up(20 + i, 30) for i in range(4)]
+    names = ["row_id", "text_left", "items_hit", "words_hit", "n_chars"]
+    rows = [(i // 2, f"� {text} {shared} {text[::-1]}", *range(i, i + 5)) for i, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, " + ", ".join(f"{n} bigint" for n in names))
+    found = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert in_order((r.doc_id, r.row_id, r.text_left, r.items_hit, r.words_hit) for r in found) == in_order((r[0], *r[2:6]) for r in rows)
+    for row in found:  # a character from before the passage that belongs to the text stays
+        assert row.text.startswith("� ") and row.text.count("�") == 1 and row.n_chars == len(row.text)
+    assert corpus_pipeline.drop_near_duplicates(spark, docs, "").columns == docs.columns
