@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from speakline.llm import decontamination, ngram_join, packing, quality, repeats
 from speakline.llm.queries import table, tokenizer
-from speakline.llm.row_ids import number_rows
+from speakline.llm.row_ids import free_name, number_rows
 from speakline.session import write_table
 
 
@@ -27,24 +27,27 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near-duplicates, and one of equal rows."""
-    rows, ids_differ = number_rows(docs)
-    links = ngram_join.link_texts(rows.select(F.col("row_id").alias("doc_id"), "text"))
-    others = links.where("doc_id != component_id").select(F.col("doc_id").alias("row_id"))
-    kept = rows.join(others, "row_id", "left_anti")
+    rows, row_id, ids_differ = number_rows(docs)
+    links = ngram_join.link_texts(rows.select(F.col(row_id).alias("doc_id"), "text"))
+    others = links.where("doc_id != component_id").select(F.col("doc_id").alias(row_id))
+    kept = rows.join(others, row_id, "left_anti")
     if not ids_differ:  # equal rows without words link with nothing
-        first = rows.groupBy("doc_id", F.sha2("text", 256)).agg(F.min("row_id").alias("row_id"))
-        kept = kept.join(first.select("row_id"), "row_id", "left_semi")
+        first = rows.groupBy("doc_id", F.sha2("text", 256)).agg(F.min(row_id).alias(row_id))
+        kept = kept.join(first.select(row_id), row_id, "left_semi")
     return kept.select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut the long strings that occur more than once. Characters of which only a part is left go with them."""
-    kept = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    rows, _ = number_rows(docs)
-    changed = repeats.remove_repeats(rows.select(F.col("row_id").alias("doc_id"), "text"))
-    changed = changed.select(F.col("doc_id").alias("row_id"), kept.alias("_left"))
-    cut = rows.join(changed, "row_id", "left").withColumn("text", F.coalesce("_left", "text"))
-    return _with_text(cut, docs.columns)
+    """Cut the long strings that occur more than once, with the characters that a cut splits.
+
+    No copy stays: near-duplicates are gone by now, so what documents still share word for word is a header, a footer or
+    another passage that comes with the page and not with its text.
+    """
+    rows, row_id, _ = number_rows(docs)
+    changed = repeats.remove_repeats(rows.select(F.col(row_id).alias("doc_id"), "text"), whole_characters=True)
+    left = free_name(rows.columns, "text_left")
+    changed = changed.select(F.col("doc_id").alias(row_id), F.col("kept").cast("string").alias(left))
+    return _with_text(rows.join(changed, row_id, "left").withColumn("text", F.coalesce(left, "text")), docs.columns)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
