@@ -59,11 +59,12 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def configure(spark: SparkSession) -> None:
-    """Session settings every job relies on: UTC timestamps, adaptive execution, and the
-    package on the executors."""
+    """Session settings every job relies on: UTC timestamps, adaptive execution, JSON objects
+    that repeat a key, and the package on the executors."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     ship_package(spark)
 
 

@@ -7,13 +7,8 @@ brought to the same segment shape here.
 
 from __future__ import annotations
 
-import json
-import math
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 SEGMENT_COLUMNS = [
     "segment_id",
@@ -71,101 +66,102 @@ def segment_rows(seg: DataFrame) -> tuple[DataFrame, DataFrame]:
     return table, quarantine
 
 
-# Result of reading one document body: either its segments or a reason it is unusable.
-WORD_TYPE = T.StructType(
-    [
-        T.StructField("start", T.DoubleType()),
-        T.StructField("end", T.DoubleType()),
-        T.StructField("word", T.StringType()),
-    ]
+# Half of a surrogate pair, which stands for no character, as an escape in a JSON text. An even number of
+# backslashes before it are characters of their own.
+HALF_PAIR = (
+    r"\\(?<=(?:^|[^\\])(?:\\\\){0,99}\\)(?:u[dD][89abAB][0-9a-fA-F]{2}(?!\\u[dD][c-fC-F][0-9a-fA-F]{2})"
+    r"|(?<!\\u[dD][89abAB][0-9a-fA-F]{2}\\)u[dD][c-fC-F][0-9a-fA-F]{2})"
 )
-SEGMENT_TYPE = T.StructType(
-    [
-        T.StructField("start", T.DoubleType()),
-        T.StructField("end", T.DoubleType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("words", T.ArrayType(WORD_TYPE)),
-    ]
+
+
+def _kind(value: Column, path: str) -> Column:
+    """The type of the value at `path`; null without one, 'VOID' for JSON's null."""
+    return F.schema_of_variant(F.try_variant_get(value, path, "variant"))
+
+
+def _number(value: Column, path: str) -> Column:
+    """(`value`, whether it is `missing`, whether it is a `number` that a double can hold) at `path`."""
+    kind, number = _kind(value, path), F.try_variant_get(value, path, "double")
+    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    finite = F.coalesce(is_number & (F.abs(number) < float("inf")), F.lit(False))
+    return F.struct(F.when(finite, number).alias("value"), F.coalesce(kind == "VOID", F.lit(True)).alias("missing"), finite.alias("number"))
+
+
+def _string(value: Column, path: str) -> Column:
+    return F.when(_kind(value, path) == "STRING", F.try_variant_get(value, path, "string"))
+
+
+SEGMENTS = (
+    "array<struct<start: double, end: double, text: string, words: array<struct<start: double, end: double, word: string>>>>"
 )
-DOC_PARSE = T.StructType(
-    [
-        T.StructField("valid", T.BooleanType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("segments", T.ArrayType(SEGMENT_TYPE)),
-    ]
+_NUMBER = r"(?:BIGINT|DOUBLE|DECIMAL\([0-9,]+\))"
+_OTHERS = r"(?:[^<>]+, )?"
+# The type that Spark finds for a list of segments, by name of key, where every value has the kind it should have.
+_WORDS = rf"VOID|ARRAY<(?:VOID|OBJECT<{_OTHERS}end: (?:{_NUMBER}|VOID), {_OTHERS}start: (?:{_NUMBER}|VOID), {_OTHERS}word: STRING(?:, [^<>]+)?>)>"
+USUAL_TYPE = (
+    rf"ARRAY<OBJECT<{_OTHERS}end: {_NUMBER}, {_OTHERS}start: {_NUMBER}, {_OTHERS}text: STRING"
+    rf"(?:, tokens: ARRAY<[A-Z]+>)?(?:, words: (?:{_WORDS}))?(?:, (?:(?!words: )[^<>])+)?>>"
 )
 
 
-def _is_number(v) -> bool:
-    try:
-        return isinstance(v, (int, float)) and not isinstance(v, bool) and math.isfinite(v)
-    except OverflowError:  # a whole number beyond the range of a double
-        return False
-
-
-def _text(v: str) -> str:
-    """`v` with half surrogate pairs, which no encoding can store, shown as the replacement character."""
-    return v.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
-
-
-def _parse_body(body: str | None) -> dict:
-    """Validate and parse one transcript document with the standard JSON reader."""
-    if body is None:
-        return {"valid": False, "reason": "not_json", "segments": None}
-    try:
-        doc = json.loads(body)
-    except (ValueError, RecursionError):  # the latter for nesting that no reader follows
-        return {"valid": False, "reason": "not_json", "segments": None}
-    segs = doc.get("segments") if isinstance(doc, dict) else None
-    if not isinstance(segs, list):
-        return {"valid": False, "reason": "no_segments", "segments": None}
-    out = []
-    for seg in segs:
-        if not isinstance(seg, dict):
-            return {"valid": False, "reason": "bad_field", "segments": None}
-        words = seg.get("words")
-        if not isinstance(words, list):
-            return {"valid": False, "reason": "no_words", "segments": None}
-        if not (_is_number(seg.get("start")) and _is_number(seg.get("end"))):
-            return {"valid": False, "reason": "bad_field", "segments": None}
-        if not isinstance(seg.get("text"), str):
-            return {"valid": False, "reason": "bad_field", "segments": None}
-        parsed_words = []
-        for w in words:
-            if not isinstance(w, dict) or not isinstance(w.get("word"), str):
-                return {"valid": False, "reason": "bad_field", "segments": None}
-            ws, we = w.get("start"), w.get("end")
-            if (ws is not None and not _is_number(ws)) or (we is not None and not _is_number(we)):
-                return {"valid": False, "reason": "bad_field", "segments": None}
-            parsed_words.append(
-                {
-                    "start": None if ws is None else float(ws),
-                    "end": None if we is None else float(we),
-                    "word": _text(w["word"]),
-                }
-            )
-        out.append(
-            {
-                "start": float(seg["start"]),
-                "end": float(seg["end"]),
-                "text": _text(seg["text"]),
-                "words": parsed_words,
-            }
-        )
-    return {"valid": True, "reason": None, "segments": out}
-
-
-@F.pandas_udf(DOC_PARSE)
-def parse_body(bodies: pd.Series) -> pd.DataFrame:
-    """Arrow-batched document parser: one struct per body."""
-    parsed = [_parse_body(b) for b in bodies]
-    return pd.DataFrame(
-        {
-            "valid": [p["valid"] for p in parsed],
-            "reason": [p["reason"] for p in parsed],
-            "segments": [p["segments"] for p in parsed],
-        }
+def _complete(segments: Column) -> Column:
+    """Whether typed segments lack nothing but lists of words, and have no endless times."""
+    endless = float("inf")
+
+    def good_word(w: Column) -> Column:
+        times = F.greatest(F.abs(w["start"]), F.abs(w["end"]))  # of those that aren't null
+        return w["word"].isNotNull() & (F.coalesce(times, F.lit(0.0)) < endless)
+
+    def good(s: Column) -> Column:
+        timed = (F.abs(s["start"]) < endless) & (F.abs(s["end"]) < endless)
+        return F.coalesce(timed & s["text"].isNotNull() & F.coalesce(F.forall(s["words"], good_word), F.lit(True)), F.lit(False))
+
+    return F.coalesce(F.forall(segments, good), F.lit(False))
+
+
+def read_bodies(docs: DataFrame) -> DataFrame:
+    """`docs` (body and other columns) with `reason`, why a body can't be used, and `segments` instead of the body.
+
+    Spark's variant functions read the document. Where the values of all segments have the usual types, which is found at
+    once, they are read together; else every value is looked at, and the first segment with a fault gives the reason.
+    """
+    others = [c for c in docs.columns if c != "body"]
+    has_half = F.col("body").rlike(r"\\u[dD][89a-fA-F]")
+    body = F.when(has_half, F.regexp_replace("body", HALF_PAIR, r"\\ufffd")).otherwise(F.col("body"))
+    parsed = docs.select(*others, F.try_parse_json(body).alias("doc"))
+    usual = F.coalesce(_kind(F.col("doc"), "$.segments").rlike(f"^{USUAL_TYPE}$"), F.lit(False))
+    parsed = parsed.withColumn("typed", F.when(usual, F.try_variant_get("doc", "$.segments", SEGMENTS)))
+    parsed = parsed.withColumn("typed", F.when(_complete(F.col("typed")), F.col("typed")))
+    listed = parsed.select(
+        *others, "typed", F.col("doc").isNotNull().alias("is_json"),
+        F.when(F.col("typed").isNull(), F.try_variant_get("doc", "$.segments", "array<variant>")).alias("raw"),
     )
+    # Each step names what the next uses more than once, so nothing is looked up twice.
+    read = listed.withColumn("raw", F.transform("raw", lambda s: F.struct(
+        F.try_variant_get(s, "$.words", "array<variant>").alias("words"), _number(s, "$.start").alias("start"),
+        _number(s, "$.end").alias("end"), _string(s, "$.text").alias("text"), s.alias("whole"),
+    ))).withColumn("raw", F.transform("raw", lambda s: s.withField("words", F.transform(s["words"], lambda w: F.struct(
+        _number(w, "$.start").alias("start"), _number(w, "$.end").alias("end"), _string(w, "$.word").alias("word")
+    )))))
+
+    def fault(s: Column) -> Column:
+        def bad_word(w: Column) -> Column:
+            return w["word"].isNull() | ~(w["start"]["missing"] | w["start"]["number"]) | ~(w["end"]["missing"] | w["end"]["number"])
+
+        is_object = F.try_variant_get(s["whole"], "$", "map<string,variant>").isNotNull()
+        wrong = ~s["start"]["number"] | ~s["end"]["number"] | s["text"].isNull() | F.exists(s["words"], bad_word)
+        return F.when(s["words"].isNull(), F.when(is_object, "no_words").otherwise("bad_field")).when(wrong, "bad_field")
+
+    faults = F.filter(F.transform("raw", fault), lambda reason: reason.isNotNull())
+    no_words = F.when(F.exists("typed", lambda s: s["words"].isNull()), "no_words")
+    reason = F.when(F.col("typed").isNotNull(), no_words).when(~F.col("is_json"), "not_json").when(F.col("raw").isNull(), "no_segments").otherwise(F.get(faults, F.lit(0)))
+    segments = F.transform("raw", lambda s: F.struct(
+        s["start"]["value"].alias("start"), s["end"]["value"].alias("end"), s["text"].alias("text"),
+        F.transform(s["words"], lambda w: F.struct(
+            w["start"]["value"].alias("start"), w["end"]["value"].alias("end"), w["word"].alias("word")
+        )).alias("words"),
+    ))
+    return read.select(*others, reason.alias("reason"), F.coalesce("typed", segments).alias("segments"))
 
 
 def parse_docs_table(docs: DataFrame) -> DataFrame:
@@ -175,16 +171,14 @@ def parse_docs_table(docs: DataFrame) -> DataFrame:
     Columns: doc_id, recording_id, run_id, valid, reason, seg_no, start, end,
     text, words. A valid document with no segments gives no row.
     """
-    parsed = docs.select("doc_id", "recording_id", "run_id", parse_body("body").alias("p"))
-    return parsed.select(
+    valid = F.col("reason").isNull()
+    return read_bodies(docs.select("doc_id", "recording_id", "run_id", "body")).select(
         "doc_id",
         "recording_id",
         "run_id",
-        F.col("p.valid").alias("valid"),
-        F.col("p.reason").alias("reason"),
-        F.posexplode_outer(
-            F.when(F.col("p.valid"), F.col("p.segments"))
-        ).alias("seg_no", "seg"),
+        valid.alias("valid"),
+        "reason",
+        F.posexplode_outer(F.when(valid, F.col("segments"))).alias("seg_no", "seg"),
     ).where(~F.col("valid") | F.col("seg").isNotNull()).select(
         "doc_id",
         "recording_id",
@@ -211,7 +205,7 @@ def split_docs(table: DataFrame) -> tuple[DataFrame, DataFrame]:
 def parse_transcript_docs(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Whole JSON documents to segment rows, plus a quarantine of unreadable ones.
 
-    A document is valid when its body is a JSON object with a 'segments' list
+    `NaN` and `Infinity` aren't JSON; of a key given twice the last value counts. A document is valid when its body is a JSON object with a 'segments' list
     whose every segment has numeric start and end, a string text and a 'words'
     list of (numeric-or-null start, numeric-or-null end, string word). Extra
     keys are ignored. seg_no is the position in the segments list from 0.
