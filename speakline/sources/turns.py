@@ -19,7 +19,7 @@ from speakline.operators.ordered import BLOCK, block_of, exclusive_prefix
 # Lines per block for the running turn number.
 LINE_BLOCK = 4096
 
-INTEGER = r"^-?[0-9]+$"
+INTEGER = r"^-?[0-9]+\z"
 
 
 def parse_turn_lines(lines: DataFrame, runs: DataFrame | None = None) -> DataFrame:
@@ -31,7 +31,7 @@ def parse_turn_lines(lines: DataFrame, runs: DataFrame | None = None) -> DataFra
     keys = ["recording_id", "run_id"]
     if runs is not None:
         lines = lines.join(runs, keys, "left_semi")
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace(F.col("line"), r"\r\z", "")
     # Repeated deliveries are dropped after the shuffle by (file, block) that
     # every later step of the parse reuses, so the lines cross the network once.
     staged = (
