@@ -31,6 +31,23 @@ def scan_recordings(spark, root: str, glob: str = "*.{wav,mp3,flac,m4a,mp4,ogg,o
     )
 
 
+def compare_with_folder(expected: DataFrame, files: DataFrame) -> DataFrame:
+    """Which registered recordings have their audio file, and which files nobody registered.
+
+    `expected` holds recording_id, file and expected (its size in bytes), `files` file and size, as `files.list_folder`
+    gives them. One row per recording and one per file that no recording expects: file, recording_id, expected,
+    found and status: 'missing', 'unregistered', 'wrong_size' or 'ok'. Several recordings may expect one file. A
+    recording without registered size accepts any.
+    """
+    found = files.select("file", F.col("size").alias("found"))
+    status = (
+        F.when(F.col("found").isNull(), "missing").when(F.col("recording_id").isNull(), "unregistered")
+        .when(F.col("expected") != F.col("found"), "wrong_size").otherwise("ok")
+    )
+    both = expected.join(found, "file", "full")
+    return both.select("file", "recording_id", "expected", "found", status.alias("status"))
+
+
 def audio_manifest_check(recordings: DataFrame) -> DataFrame:
     """File type from each path and paths registered more than once."""
     last_part = F.element_at(F.split(F.col("path"), "/", -1), -1)

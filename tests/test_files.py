@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from speakline.plans import exports
 from speakline.plans.pipeline import Pipeline
-from speakline.sources.files import read_transcript_files, read_turn_files, write_files
+from speakline.sources.files import list_files, list_folder, read_transcript_files, read_turn_files, write_files
+from speakline.sources.recordings import compare_with_folder
 from speakline.sources.transcripts import parse_docs_table, split_docs
 from speakline.sources.turns import parse_turn_files
 
@@ -67,3 +69,39 @@ def test_file_paths_may_not_leave_the_folder(spark):
         with pytest.raises(ValueError):
             safe_join("/out", bad)
     assert safe_join("/out", "a/./b.srt") == "/out/a/b.srt"
+
+
+def test_a_job_that_fails_leaves_every_file_as_it_was(spark):
+    root = out_dir(spark)
+    files = "path string, content string"
+    write_files(spark.createDataFrame([(f"a/{i}.txt", "old") for i in range(6)], files), root)
+    bad = [(f"a/{i}.txt", "new") for i in range(6)] + [("../out.txt", "x")]  # made up for the test: the last path leaves the folder
+    with pytest.raises(Exception, match="leaves the output folder"):
+        write_files(spark.createDataFrame(bad, files).repartition(4), root)
+    assert {r.value for r in spark.read.text(root, recursiveFileLookup=True).collect()} == {"old"}
+    assert os.listdir(root) == ["a"]
+    write_files(spark.createDataFrame(bad[:2], files), root)
+    assert sorted(r.value for r in spark.read.text(root, recursiveFileLookup=True).collect()) == ["new"] * 2 + ["old"] * 4
+
+
+def test_a_folder_is_listed_whole(spark):
+    root = out_dir(spark)
+    names = ["top.wav", "a/b/c.d.json", "a/no_dot", "a/.hidden", "_x/y.csv", "é/ö ü.json"]
+    write_files(spark.createDataFrame([(n, "é" * i) for i, n in enumerate(names)], "path string, content string"), root)
+    assert sorted(map(tuple, list_folder(spark, root).collect())) == sorted((n, 2 * i) for i, n in enumerate(names))
+    assert sorted(map(tuple, list_files(spark, root).collect())) == sorted([("top", ".wav"), ("a/b/c.d", ".json"), ("a/no_dot", ""), ("é/ö ü", ".json")])
+    assert list_folder(spark, root).rdd.getNumPartitions() == 4
+
+
+def test_recordings_are_compared_with_their_files(spark):
+    expected = spark.createDataFrame([(1, "a", 5), (2, "a", 6), (3, "b", 1), (4, "c", None)], "recording_id bigint, file string, expected bigint")
+    files = spark.createDataFrame([("a", 5), ("c", 3), ("d", 0)], "file string, size bigint")
+    assert sorted(map(tuple, compare_with_folder(expected, files).collect()), key=repr) == sorted([
+        ("a", 1, 5, 5, "ok"), ("a", 2, 6, 5, "wrong_size"), ("b", 3, 1, None, "missing"), ("c", 4, None, 3, "ok"), ("d", None, None, 0, "unregistered"),
+    ], key=repr)
+
+
+def test_one_carriage_return_ends_a_line(spark):
+    p = Pipeline(golden_archive(spark, ["1,2,A\r\r", "3,4,B\r", "5,6,C"]))
+    assert [r.speaker for r in p.turns.orderBy("turn_idx").collect()] == ["A\r", "B", "C"]
+    assert Pipeline(golden_archive(spark, ["1,2\n,A", "3,4,B"])).turns.count() == 0
