@@ -1,4 +1,4 @@
-"""Keeping the cue table current as new deliveries and runs arrive.
+"""Keeping the cue table, and other tables keyed by recording, current as new deliveries and runs arrive.
 
 Each refresh takes a fingerprint of every recording's input: the ids and delivery times of its segments, documents and
 turn lines, and its runs. That reads a few narrow columns. Recordings whose fingerprint differs from that of the last
@@ -17,6 +17,7 @@ table, so nothing is lost or doubled.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -27,6 +28,7 @@ from speakline.plans import cue_table
 from speakline.plans.pipeline import Pipeline
 from speakline.session import configure, write_table
 from speakline.sources.archive import Archive
+from speakline.sources.schemas import CUES
 
 # Narrow columns that tell whether a recording's input has changed.
 TELLING = {
@@ -51,9 +53,21 @@ def input_digests(archive: Archive) -> DataFrame:
     )
 
 
+@dataclass
+class TableKind:
+    """A table keyed by recording: its columns, the one that orders a recording's rows, and how to build these rows."""
+
+    schema: str
+    order: str
+    build: Callable[[Pipeline], DataFrame]
+
+
+CUE_TABLE = TableKind(CUES, "cue_idx", lambda p: p.cues)
+
+
 @dataclass
 class Refresh:
-    """One planned refresh: the recordings it rebuilds and their fresh cues."""
+    """One planned refresh: the recordings it rebuilds and their fresh rows."""
 
     spark: SparkSession
     state: str
@@ -62,11 +76,12 @@ class Refresh:
     inputs: str
     scope: DataFrame
     fresh: DataFrame
+    kind: TableKind
 
     def apply(self) -> None:
-        """Replace the cues of every recording in scope."""
+        """Replace the rows of every recording in scope."""
         if not self.scope.isEmpty():
-            cue_table.replace_recordings(self.spark, self.table, self.fresh, self.scope)
+            cue_table.replace_recordings(self.spark, self.table, self.fresh, self.scope, self.kind.schema, self.kind.order)
 
     def commit(self) -> None:
         """Record the refresh as done; the next one compares with what it saw."""
@@ -80,8 +95,8 @@ def last_progress(spark: SparkSession, state: str) -> tuple[int, str | None]:
     return (last.refresh_no, last.inputs) if last else (0, None)
 
 
-def plan_refresh(spark: SparkSession, archive: Archive, table: str, state: str) -> Refresh:
-    """Work out the next refresh: the recordings whose input changed, and their cues."""
+def plan_refresh(spark: SparkSession, archive: Archive, table: str, state: str, kind: TableKind = CUE_TABLE) -> Refresh:
+    """Work out the next refresh: the recordings whose input changed, and their rows."""
     configure(spark)
     done, before = last_progress(spark, state)
     inputs = f"inputs-{uuid.uuid4().hex[:12]}"
@@ -91,8 +106,7 @@ def plan_refresh(spark: SparkSession, archive: Archive, table: str, state: str)
     scope = write_table(cue_table.changed_recordings(old, now), "refresh_scope")
     # Rebuild only the recordings in scope: every input is cut to them first.
     cut = archive.replace(**{name: archive.table(name).join(scope, "recording_id", "left_semi") for name in TELLING})
-    fresh = Pipeline(cut).cues.select(*cue_table.CUE_COLUMNS)
-    return Refresh(spark, state, table, done + 1, inputs, scope, fresh)
+    return Refresh(spark, state, table, done + 1, inputs, scope, kind.build(Pipeline(cut)), kind)
 
 
 def refresh_cues(spark: SparkSession, archive: Archive, table: str, state: str) -> DataFrame:
