@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speakline.operators import agreement, analysis
+from speakline.operators import agreement, analysis, search
 from speakline.operators.cues import DEFAULT_WORDS_PER_LINE, merge_adjacent_cues
 from speakline.operators.doubts import doubtful_speakers as _doubtful
 from speakline.operators.intervals import turn_overlap_time as _overlap
@@ -404,6 +404,16 @@ def approx_sentence_duration_quantiles(spark: SparkSession, root: str) -> DataFr
     return analysis.sentence_duration_quantiles(pipeline(spark, root).sentences)
 
 
+def build_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write the search index in order of term, so that looking one up reads only its part, and return it."""
+    return _write(search.search_index(pipeline(spark, root).words), root, "search_index", ["term", "recording_id"])
+
+
+def recording_keywords(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that best set each recording apart from the rest of the archive."""
+    return search.recording_keywords(pipeline(spark, root).words)
+
+
 def approx_distinct_words(spark: SparkSession, root: str) -> DataFrame:
     """Words and approximate vocabulary size per recording language hint."""
     p = pipeline(spark, root)

@@ -211,6 +211,32 @@ FROM cues WHERE contains(lower(text), lower('drani'))"""
 )
 
 
+_TERMS = """terms AS (
+  SELECT * FROM (
+    SELECT recording_id, word_idx, start_ms,
+      regexp_replace(regexp_replace(lower(text), '^[^\\p{L}\\p{M}\\p{N}]+', ''), '[^\\p{L}\\p{M}\\p{N}]+$', '') AS term FROM words
+  ) WHERE term <> ''
+)"""
+
+SEARCH_INDEX_SQL = _with_core(
+    f"""SELECT term, recording_id, count(*) AS n_hits,
+  list({{'word_idx': word_idx, 'start_ms': start_ms}} ORDER BY word_idx) AS hits
+FROM (WITH {_TERMS} SELECT * FROM terms) GROUP BY term, recording_id"""
+)
+
+RECORDING_KEYWORDS_SQL = _with_core(
+    f"""SELECT recording_id, CAST(rank AS INTEGER) AS rank, term, n_hits, n_recordings, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY recording_id ORDER BY score DESC, term) AS rank FROM (
+    SELECT *, round(n_hits * ln(total / n_recordings), 6) AS score FROM (
+      SELECT recording_id, term, count(*) AS n_hits, count(*) OVER (PARTITION BY term) AS n_recordings,
+        (SELECT count(DISTINCT recording_id) FROM (WITH {_TERMS} SELECT * FROM terms)) AS total
+      FROM (WITH {_TERMS} SELECT * FROM terms) GROUP BY recording_id, term
+    ) WHERE n_recordings < total
+  )
+) WHERE rank <= 10"""
+)
+
+
 def _timecode(ms: str, delim: str) -> str:
     """SQL for HH:MM:SS<delim>mmm from integer milliseconds, hours not wrapping."""
     def mod(m: int) -> str:

@@ -45,6 +45,7 @@ CASES = [
     (jobs.render_plain_transcripts, ref.PLAIN_TRANSCRIPTS_SQL),
     (jobs.fulfil_render_requests, ref.FULFILLED_REQUESTS_SQL),
     (jobs.transcription_run_diff, ref.TRANSCRIPTION_RUN_DIFF_SQL),
+    (jobs.recording_keywords, ref.RECORDING_KEYWORDS_SQL),
 ]
 
 
