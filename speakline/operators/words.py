@@ -14,122 +14,78 @@ from pyspark.sql import functions as F
 from speakline.functions.text import PHRASE_STOPS, SENTENCE_STOPS, ends_with_any, rstrip_text, strip_text
 from speakline.functions.timecode import seconds_to_ms
 from speakline.operators.ordered import BLOCK, block_of, exclusive_prefix
+from speakline.session import write_bucketed
 from speakline.sources.transcripts import split_docs
 
 # Segments per block for the running word and sentence counts.
 SEGMENT_BLOCK = 256
 
 
-def run_segments(
-    segments: DataFrame, doc_table: DataFrame, runs: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """All segments of the given runs, from both delivery shapes, and the runs' problems.
+def run_segments(segments: DataFrame, doc_table: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All segments of the given runs, from both delivery shapes, each once, and the runs' problems.
 
     `doc_table` is the output of `parse_docs_table`; `runs` holds
     (recording_id, run_id). Returns (segments, problems): segments
-    have (recording_id, run_id, source_id, seg_no, start, end, text, words,
-    _block), hash-partitioned by (recording_id, run_id, _block) with each
-    segment once; problems have (recording_id, run_id, reason) with reason
+    have (recording_id, run_id, _block, source_id, seg_no, start, end, text, words,
+    n_words, n_stops, n_phrase_stops); problems have (recording_id, run_id, reason) with reason
     'no_words' when a delivered segment has no word list, else 'bad_document'
     when a document is unreadable.
 
-    Repeated deliveries are dropped after the one shuffle that also serves
-    the word numbering (same partitioning), so the largest table crosses the
-    network once.
+    The segments are stored in buckets of (recording_id, run_id, _block). This is the only step that reads the
+    feed, the largest table, and its rows cross the network once: everything later, up to the
+    numbered words, happens within the buckets.
     """
     keys = ["recording_id", "run_id"]
 
     def source(column: str, kind: int):  # a segment and a document may have equal ids
         return F.struct(F.col(column).alias("id"), F.lit(kind).alias("kind")).alias("source_id")
 
-    seg = segments.join(runs, keys, "left_semi")
+    def n_ending_in(stops: tuple[str, ...]):
+        # Only the last character matters, so trimming the end is enough here.
+        return F.size(F.filter("words", lambda w: ends_with_any(rstrip_text(w["word"]), stops)))
+
     doc_segs, doc_bad = split_docs(doc_table.join(runs, keys, "left_semi"))
     fields = ["seg_no", "start", "end", "text", "words"]
     unified = (
-        seg.select(*keys, source("segment_id", 0), *fields)
+        segments.join(runs, keys, "left_semi").select(*keys, source("segment_id", 0), *fields)
         .unionByName(doc_segs.select(*keys, source("doc_id", 1), *fields))
         .withColumn(BLOCK, block_of("seg_no", SEGMENT_BLOCK))
     )
+    stored = write_bucketed(
+        unified, "segments", [*keys, BLOCK],
+        # Repeated deliveries are identical, so any copy will do.
+        lambda dealt: dealt.dropDuplicates([*keys, BLOCK, "seg_no", "source_id"]).withColumns({
+            "n_words": F.size("words"), "n_stops": n_ending_in(SENTENCE_STOPS), "n_phrase_stops": n_ending_in(PHRASE_STOPS),
+        }),
+    )
     problems = (
-        seg.where(F.col("words").isNull())
-        .select(*keys, F.lit(1).alias("rank"))
-        .unionByName(doc_bad.select(*keys, F.lit(2).alias("rank")))
-        .groupBy(*keys)
-        .agg(F.min("rank").alias("rank"))
-        .select(
-            *keys,
-            F.when(F.col("rank") == 1, F.lit("no_words")).otherwise(F.lit("bad_document")).alias(
-                "reason"
-            ),
-        )
+        stored.where("words is null").select(*keys, F.lit("no_words").alias("reason"))
+        .unionByName(doc_bad.select(*keys, F.lit("bad_document").alias("reason")))
+        .groupBy(*keys).agg(F.max("reason").alias("reason"))  # of two reasons, 'no_words'
     )
-    return unified, problems
-
+    return stored, problems
 
-def distinct_run_segments(segs: DataFrame) -> DataFrame:
-    """Each segment once, hash-partitioned by (recording_id, run_id, _block).
 
-    Repeated deliveries are identical, so dropping them right after this
-    shuffle is exact, and the word numbering reuses the same partitioning:
-    the widest rows cross the network once.
-    """
-    keys = ["recording_id", "run_id", BLOCK]
-    return segs.repartition(*keys).dropDuplicates([*keys, "seg_no", "source_id"])
-
-
-def number_words(
-    segs: DataFrame,
-    stops: tuple[str, ...] = SENTENCE_STOPS,
-    phrase_stops: tuple[str, ...] = PHRASE_STOPS,
-) -> DataFrame:
-    """Explode segments into numbered words per (recording, run).
+def number_words(segs: DataFrame, problems: DataFrame) -> DataFrame:
+    """Explode the segments of `run_segments` into numbered words per (recording, run), for runs without problems.
 
-    A new sentence starts after each word whose stripped text ends in one of
-    `stops`, and a new phrase after one ending in `phrase_stops`. word_idx,
+    A new sentence starts after each word whose stripped text ends in a sentence
+    stop, and a new phrase after one ending in a phrase stop. word_idx,
     sentence_id and phrase_id are dense from 0. Returned columns: recording_id,
     run_id, word_idx, start_ms, end_ms, text, sentence_id, phrase_id,
     ends_sentence.
     """
     keys = ["recording_id", "run_id"]
-
-    # Only the last character matters, so trimming the end is enough here.
-    def is_stop(w):
-        return ends_with_any(rstrip_text(w["word"]), stops)
-
-    def is_phrase_stop(w):
-        return ends_with_any(rstrip_text(w["word"]), phrase_stops)
-
-    if BLOCK not in segs.columns:
-        segs = segs.withColumn(BLOCK, block_of("seg_no", SEGMENT_BLOCK))
-    staged = distinct_run_segments(segs)
-    # Block totals come from a narrow projection counted before any shuffle
-    # (a few numbers per segment), not from a second pass over the words.
-    per_block = (
-        segs.select(
-            *keys,
-            BLOCK,
-            "seg_no",
-            "source_id",
-            F.size("words").alias("_w"),
-            F.size(F.filter("words", is_stop)).alias("_s"),
-            F.size(F.filter("words", is_phrase_stop)).alias("_p"),
-        )
-        .dropDuplicates([*keys, BLOCK, "seg_no", "source_id"])
-        .groupBy(*keys, BLOCK)
-        .agg(
-            F.sum("_w").alias("_n_words"),
-            F.sum("_s").alias("_n_stops"),
-            F.sum("_p").alias("_n_phrase_stops"),
-        )
-    )
-    offsets = exclusive_prefix(per_block, keys, ["_n_words", "_n_stops", "_n_phrase_stops"]).select(
+    counts = ["n_words", "n_stops", "n_phrase_stops"]
+    per_block = segs.groupBy(*keys, BLOCK).agg(*(F.sum(c).alias(c) for c in counts)).join(problems, keys, "left_anti")
+    offsets = exclusive_prefix(per_block, keys, counts).select(
         *keys,
         BLOCK,
-        F.col("_off__n_words").alias("_word_offset"),
-        F.col("_off__n_stops").alias("_stop_offset"),
-        F.col("_off__n_phrase_stops").alias("_phrase_offset"),
+        F.col("_off_n_words").alias("_word_offset"),
+        F.col("_off_n_stops").alias("_stop_offset"),
+        F.col("_off_n_phrase_stops").alias("_phrase_offset"),
     )
-    exploded = staged.join(offsets, [*keys, BLOCK]).select(
+    exploded = segs.join(offsets, [*keys, BLOCK]).select(
         *keys,
         BLOCK,
         "seg_no",
@@ -152,8 +108,8 @@ def number_words(
         seconds_to_ms(F.col("w.start")).alias("start_ms"),
         seconds_to_ms(F.col("w.end")).alias("end_ms"),
         text.alias("text"),
-        ends_with_any(text, stops).alias("ends_sentence"),
-        ends_with_any(text, phrase_stops).alias("ends_phrase"),
+        ends_with_any(text, SENTENCE_STOPS).alias("ends_sentence"),
+        ends_with_any(text, PHRASE_STOPS).alias("ends_phrase"),
     )
     in_block = Window.partitionBy(*keys, BLOCK).orderBy("seg_no", "source_id", "pos")
     before = in_block.rowsBetween(Window.unboundedPreceding, -1)
@@ -180,8 +136,7 @@ def run_words(
 ) -> tuple[DataFrame, DataFrame]:
     """Numbered words of each given run whose output is usable, and the unusable runs."""
     segs, problems = run_segments(segments, doc_table, runs)
-    usable = segs.join(problems, ["recording_id", "run_id"], "left_anti")
-    return number_words(usable), problems
+    return number_words(segs, problems), problems
 
 
 WORD_COLUMNS = ["recording_id", "word_idx", "start_ms", "end_ms", "text"]

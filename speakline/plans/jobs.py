@@ -19,7 +19,7 @@ from speakline.operators.intervals import turn_overlap_time as _overlap
 from speakline.operators.render import srt_documents, transcript_documents
 from speakline.operators.runs import DIARIZE, TRANSCRIBE, previous_ok_run, run_history as _history
 from speakline.operators.runs import select_current_runs as _current
-from speakline.operators.words import distinct_run_segments, number_words, run_segments
+from speakline.operators.words import number_words, run_segments
 from speakline.plans import exports, reissue, requests as req, status
 from speakline.plans.pipeline import Pipeline
 from speakline.session import configure, output_dir
@@ -214,10 +214,7 @@ def subtitles_to_reissue(spark: SparkSession, root: str) -> DataFrame:
 def write_transcript_json(spark: SparkSession, root: str) -> DataFrame:
     """Each current transcription as one JSON document; one file per recording."""
     p = pipeline(spark, root)
-    segs, problems = run_segments(p.archive.transcript_segments, p.doc_table, p.transcription_runs)
-    usable = distinct_run_segments(segs).join(problems, ["recording_id", "run_id"], "left_anti").join(
-        p.words.select("recording_id").distinct(), "recording_id", "left_semi"
-    )
+    usable = p.segments.join(p.words.select("recording_id").distinct(), "recording_id", "left_semi")
     docs = _write(exports.transcript_json(usable), root, "transcript_json", ["recording_id"])
     write_files(
         docs.select(
@@ -439,7 +436,7 @@ def transcription_run_diff(spark: SparkSession, root: str) -> DataFrame:
         )).alias("side"),
     ).select("recording_id", "side.*")
     segs, problems = run_segments(p.archive.transcript_segments, p.doc_table, sides.select("recording_id", "run_id"))
-    words = number_words(segs.join(problems, ["recording_id", "run_id"], "left_anti"))
+    words = number_words(segs, problems)
     # Both runs' words meet once, by position; a struct keeps null texts in the comparison.
     text = F.struct("text")
     positions = words.join(sides, ["recording_id", "run_id"]).groupBy("recording_id", "word_idx").agg(

@@ -22,7 +22,7 @@ from speakline.operators import cues as cue_ops
 from speakline.operators.runs import DIARIZE, TRANSCRIBE, select_current_runs
 from speakline.operators.sentences import build_sentences, sentence_parts
 from speakline.operators.speakers import attribute_speakers, fill_speakers
-from speakline.operators.words import run_words
+from speakline.operators.words import number_words, run_segments
 from speakline.session import write_table
 from speakline.sources.archive import Archive
 from speakline.sources.transcripts import parse_docs_table
@@ -60,18 +60,24 @@ class Pipeline:
         return self._current(DIARIZE)
 
     @cached_property
-    def _words_and_problems(self) -> tuple[DataFrame, DataFrame]:
-        return run_words(self.archive.transcript_segments, self.doc_table, self.transcription_runs)
-
-    @cached_property
-    def numbered_words(self) -> DataFrame:
-        """Words of each recording's current transcription, with sentence and phrase ids."""
-        return self._keep(self._words_and_problems[0], "words")
+    def _segments_and_problems(self) -> tuple[DataFrame, DataFrame]:
+        segments, problems = run_segments(self.archive.transcript_segments, self.doc_table, self.transcription_runs)
+        return segments, self._keep(problems, "transcript_problems")
 
     @cached_property
     def transcript_problems(self) -> DataFrame:
         """(recording_id, run_id, reason) for current transcriptions that cannot be used."""
-        return self._keep(self._words_and_problems[1], "transcript_problems")
+        return self._segments_and_problems[1]
+
+    @cached_property
+    def segments(self) -> DataFrame:
+        """Segments of each recording's current transcription, usable or not."""
+        return self._segments_and_problems[0]
+
+    @cached_property
+    def numbered_words(self) -> DataFrame:
+        """Words of each recording's current transcription, with sentence and phrase ids."""
+        return self._keep(number_words(self.segments, self.transcript_problems), "words")
 
     @cached_property
     def words(self) -> DataFrame:

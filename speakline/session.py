@@ -7,6 +7,7 @@ import os
 import tempfile
 import uuid
 import zipfile
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -124,6 +125,23 @@ def write_table(df: DataFrame, name: str, partitions: int | None = None) -> Data
     return spark.read.parquet(path)
 
 
+def write_bucketed(df: DataFrame, name: str, columns: list[str], finish: Callable[[DataFrame], DataFrame] = lambda dealt: dealt) -> DataFrame:
+    """Like `write_table`, in as many buckets of `columns` as a shuffle has partitions.
+
+    Joins, groupings and windows on these columns then read the stored rows without another shuffle. `finish` is applied
+    to the dealt rows before they are written, so whatever it groups by the columns doesn't shuffle either. Spark keeps
+    buckets for tables of the catalog only, so the rows are one for as long as it takes to open them.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"speakline_{name}_{uuid.uuid4().hex}"
+    finish(df.repartition(buckets, *columns)).write.bucketBy(buckets, *columns).option("path", path).saveAsTable(table, format="parquet")
+    stored = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the files stay where they are
+    return stored
+
+
 def local_path(path: str) -> str:
     """A plain file-system path for a `file:` URI or bare path."""
     if path.startswith("file:"):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from speakline.operators.cues import merge_adjacent_cues
 from speakline.operators.render import srt_documents, transcript_documents
+from speakline.operators.words import number_words
 from speakline.plans.pipeline import Pipeline
 
 from conftest import GOLDEN_CUES, GOLDEN_SEGMENTS, GOLDEN_TURNS, golden_archive, lines, make_archive, rows, run, segment
@@ -159,6 +160,29 @@ def test_plan_has_no_python_or_cartesian_product(spark):
         assert bad not in plan
 
 
+def test_segments_are_read_once_and_numbered_where_they_lie(spark):
+    archive, read = golden_archive(spark), spark.sparkContext.accumulator(0)
+    feed = archive.transcript_segments
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    p = Pipeline(archive.replace(transcript_segments=feed.mapInArrow(counted, feed.schema)))
+    assert (p.numbered_words.count(), p.cues.count(), p.transcript_problems.count()) == (10, 5, 0)
+    assert read.value == feed.count() == 2
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        plan = number_words(p.segments, p.transcript_problems)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, before)
+    above_segments = plan[: plan.index("FileScan")]
+    assert "posexplode" in above_segments and "Exchange" not in above_segments
+
+
 def test_containment_matches_brute_force(spark):
     """The bucketed join finds exactly the pairs a full comparison finds, reversed spans included."""
     import random
