@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speakline.operators.ordered import block_of, fill_from_neighbours
 
-# Width of the time buckets used to co-locate sentences with the turns around them.
+# Length of the time blocks in which sentences meet the turns around them.
 BUCKET_MS = 30_000
 
 # Sentences per block for the running speaker fill.
@@ -17,20 +17,36 @@ FILL_BLOCK = 4096
 def lookups(points: DataFrame, spans: DataFrame) -> DataFrame:
     """Pairs of `points` (recording_id, at, ...) and `spans` (recording_id, low, high, ...) with low <= at <= high.
 
-    Each span lies in buckets as wide as itself, rounded up to BUCKET_MS times a power of two, so it covers two at
-    most however long it is. A point is looked up once for each width that its recording uses.
+    Points meet the spans around them in time blocks of BUCKET_MS, so each point is shuffled once however long spans are.
     """
-    length = F.col("high").cast("double") - F.col("low")
-    width = F.lit(BUCKET_MS) * F.pow(2.0, F.greatest(F.lit(0), F.ceil(F.log2(length / BUCKET_MS))))
+    points = points.withColumn("block", _block("at"))
+    reaching = spans_by_block(points.select("recording_id", "block").distinct(), spans)
+    return points.join(reaching, ["recording_id", "block"]).where("low <= at and at <= high").drop("block")
 
-    def bucket(column: str):
+
+def _block(column: str) -> Column:
+    return F.floor(F.col(column) / BUCKET_MS)
+
+
+def spans_by_block(blocks: DataFrame, spans: DataFrame) -> DataFrame:
+    """For each of `blocks` (recording_id, block), the spans that are open at its beginning or begin in it.
+
+    Each span lies in buckets as wide as itself, rounded up to a power of two of blocks, so it covers two at most and a
+    far-off time costs no more than any other. A block is looked up once for each width that its recording uses. A span
+    is copied only to blocks that were asked for.
+    """
+    n_blocks = F.col("last_block") - F.col("first_block") + 1
+    spans = spans.withColumns({"first_block": _block("low"), "last_block": _block("high")})
+    spans = spans.withColumn("width", F.pow(2.0, F.ceil(F.log2(n_blocks))))
+
+    def bucket(column: str) -> Column:
         return F.floor(F.col(column) / F.col("width"))
 
-    spans = spans.withColumn("width", F.when(length > BUCKET_MS, width).otherwise(F.lit(float(BUCKET_MS))))
     widths = spans.select("recording_id", "width").distinct()
-    placed = spans.withColumn("bucket", F.explode(F.sequence(bucket("low"), bucket("high"))))
-    asked = points.join(widths, "recording_id").withColumn("bucket", bucket("at"))
-    return asked.join(placed, ["recording_id", "width", "bucket"]).where("low <= at and at <= high")
+    placed = spans.withColumn("bucket", F.explode(F.sequence(bucket("first_block"), bucket("last_block"))))
+    asked = blocks.join(widths, "recording_id").withColumn("bucket", bucket("block"))
+    found = asked.join(placed, ["recording_id", "width", "bucket"]).where("first_block <= block and block <= last_block")
+    return found.drop("width", "bucket", "first_block", "last_block")
 
 
 def containment_matches(sentences: DataFrame, turns: DataFrame) -> DataFrame:
@@ -41,7 +57,7 @@ def containment_matches(sentences: DataFrame, turns: DataFrame) -> DataFrame:
 
     Where that holds, the earlier bound of the sentence lies within the turn. Only for a sentence
     whose end comes before its start can it also be the turn that begins within the sentence. Both cases are
-    equi-joins on time buckets whose rows don't multiply with the length of a sentence or turn, so a
+    equi-joins on time blocks whose rows don't multiply with the length of a sentence or turn, so a
     wild time costs no more than any other.
     """
     low, high = F.least("start_ms", "end_ms"), F.greatest("start_ms", "end_ms")

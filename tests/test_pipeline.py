@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from speakline.operators.cues import merge_adjacent_cues
 from speakline.operators.render import srt_documents, transcript_documents
+from speakline.operators.speakers import lookups
 from speakline.operators.words import number_words
 from speakline.plans.pipeline import Pipeline
 
@@ -215,6 +218,23 @@ def test_containment_matches_brute_force(spark):
     assert got == want and len(want) > 50
 
 
+def test_sentences_are_shuffled_once_whatever_the_turn_lengths(spark):
+    points = spark.createDataFrame([(1, i, 20_000 * i) for i in range(50)], "recording_id long, sentence_id long, at long")
+    bounds = [(0, 10), (0, 10**6), (35_000, 95_000), (-(10**15), 10**15), (400_000, 400_000), (10**6, 0)]
+    spans = spark.createDataFrame([(1, i, *b) for i, b in enumerate(bounds)], "recording_id long, turn_idx long, low long, high long")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)
+    try:
+        found = lookups(points, spans)
+        plan = found._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+        got = rows(found.select("sentence_id", "turn_idx"))
+    finally:
+        spark.conf.set(threshold, before)
+    assert got == [(i, j) for i in range(50) for j, (low, high) in enumerate(bounds) if low <= 20_000 * i <= high]
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*sentence_id", plan)) == 1
+
+
 def test_containment_is_an_equi_join_on_recording_and_bucket(spark):
     from speakline.operators.speakers import containment_matches
 
