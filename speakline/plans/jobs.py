@@ -22,7 +22,8 @@ from speakline.operators.runs import select_current_runs as _current
 from speakline.operators.words import number_words, run_segments
 from speakline.plans import exports, reissue, requests as req, status
 from speakline.plans.pipeline import Pipeline
-from speakline.session import configure, output_dir
+from speakline.plans.retire import retire_superseded_output as _retire
+from speakline.session import configure, output_dir, work_dir
 from speakline.sources import deliveries, probes, recordings as rec
 from speakline.sources.archive import Archive, snapshot
 from speakline.sources.files import write_files
@@ -82,6 +83,11 @@ def run_history(spark: SparkSession, root: str) -> DataFrame:
     return _history(_archive(spark, root).model_runs)
 
 
+def retire_superseded_output(spark: SparkSession, root: str) -> DataFrame:
+    """Write the feeds without what superseded and failed runs delivered, and an archive of that; count the rows per run."""
+    return _retire(_archive(spark, root), work_dir(spark, "feeds")).runs
+
+
 # Ingest ---------------------------------------------------------------------------------
 
 

@@ -22,6 +22,17 @@ FROM cur c JOIN (SELECT recording_id, kind, count(*) AS n_runs FROM model_runs G
 USING (recording_id, kind)"""
 )
 
+RETIRED_OUTPUT_SQL = _with_core(
+    """, delivered AS (
+  SELECT 'transcript_segments' AS feed, run_id FROM transcript_segments
+  UNION ALL SELECT 'transcript_docs', run_id FROM transcript_docs
+  UNION ALL SELECT 'turn_lines', run_id FROM turn_lines)
+SELECT feed, run_id, EXISTS (
+    SELECT 1 FROM model_runs m WHERE m.run_id = d.run_id AND m.status IN ('ok', 'failed')
+  ) AND NOT EXISTS (SELECT 1 FROM cur WHERE cur.run_id = d.run_id) AS retired, count(*) AS n_rows
+FROM delivered d GROUP BY ALL"""
+)
+
 WORDS_SQL = _with_core("SELECT recording_id, word_idx, start_ms, end_ms, text FROM words")
 
 SENTENCES_SQL = _with_core(

@@ -19,6 +19,7 @@ TABLES = [
 CASES = [
     (jobs.select_current_runs, ref.CURRENT_RUNS_SQL),
     (jobs.run_history, ref.RUN_HISTORY_SQL),
+    (jobs.retire_superseded_output, ref.RETIRED_OUTPUT_SQL),
     (jobs.explode_words, ref.WORDS_SQL),
     (jobs.parse_turn_lines, ref.TURNS_SQL),
     (jobs.quarantine_inputs, ref.QUARANTINED_INPUTS_SQL),
