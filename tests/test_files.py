@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from speakline.plans import exports
 from speakline.plans.pipeline import Pipeline
+from speakline.sources import files as file_sources
 from speakline.sources.files import list_files, list_folder, read_transcript_files, read_turn_files, write_files
 from speakline.sources.recordings import compare_with_folder
 from speakline.sources.transcripts import parse_docs_table, split_docs
@@ -105,3 +106,38 @@ def test_one_carriage_return_ends_a_line(spark):
     p = Pipeline(golden_archive(spark, ["1,2,A\r\r", "3,4,B\r", "5,6,C"]))
     assert [r.speaker for r in p.turns.orderBy("turn_idx").collect()] == ["A\r", "B", "C"]
     assert Pipeline(golden_archive(spark, ["1,2\n,A", "3,4,B"])).turns.count() == 0
+
+
+def test_documents_reach_the_writer_a_few_at_a_time(spark, monkeypatch):
+    peaks, root = (os.path.join(spark.conf.get("spark.checkpoint.dir"), uuid.uuid4().hex) for _ in range(2))
+
+    class WatchedWriter(file_sources.FileWriter):
+        def write(self, iterator):
+            def pages_in_memory():
+                with open("/proc/self/statm") as counts:
+                    return int(counts.read().split()[1])
+
+            seen = [pages_in_memory()]
+
+            def watched():
+                for row in iterator:
+                    seen.append(pages_in_memory())
+                    yield row
+
+            staged = super().write(watched())
+            with open(peaks, "w") as out:
+                out.write(str((max(seen) - seen[0]) * os.sysconf("SC_PAGE_SIZE")))
+            return staged
+
+    class WatchedSink(file_sources.FileSink):
+        def writer(self, schema, overwrite):
+            return WatchedWriter(self.options)
+
+    monkeypatch.setattr(file_sources, "FileSink", WatchedSink)
+    usual = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    docs = spark.range(0, 300, 1, 1).select(F.concat("id", F.lit(".txt")).alias("path"), F.repeat(F.lit("x"), 400_000).alias("content"))
+    write_files(docs, root)
+    assert len(os.listdir(root)) == 300
+    with open(peaks) as found:
+        assert int(found.read()) < 60_000_000  # of 120 MB
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == usual
