@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from speakline.operators.runs import DIARIZE, current_run
 from speakline.plans.cue_table import read_table, replace_recordings
-from speakline.session import keep_state_on_disk
+from speakline.session import keep_state_on_disk, write_table
 from speakline.sources import schemas
-from speakline.sources.turns import parse_turn_files
+from speakline.sources.turns import parse_turn_lines, split_parsed
 
 TURNS = "recording_id bigint, turn_idx bigint, start_ms bigint, end_ms bigint, speaker string"
 TURN_QUARANTINE = "recording_id bigint, run_id bigint, line_no bigint"
@@ -61,6 +61,7 @@ def ingest_turn_stream(
         (
             batch.withColumn(BUCKET, line_bucket())
             .withColumn("batch_id", F.lit(batch_id))
+            .repartition(BUCKET)  # one file per bucket, not one per bucket and task
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET, "batch_id")
@@ -77,7 +78,8 @@ def ingest_turn_stream(
             .drop(BUCKET, "batch_id")
         )
         runs = diarization.join(touched, "recording_id", "left_semi")
-        parsed, bad = parse_turn_files(lines, runs)
+        # Both tables and the ranges they are sorted in need the parsed lines.
+        parsed, bad = split_parsed(write_table(parse_turn_lines(lines, runs), "stream_turns"))
         replace_recordings(spark, turns, parsed.drop("run_id"), touched, schema=TURNS, order="turn_idx")
         replace_recordings(spark, quarantine, bad, touched, schema=TURN_QUARANTINE, order="line_no")
 

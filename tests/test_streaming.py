@@ -65,3 +65,15 @@ def test_quarantine_of_a_stream_without_bad_segments_is_empty(spark):
         spark, f"{base}/landing", f"{base}/table", f"{base}/quarantine", f"{base}/checkpoint")
     assert seg_stream.read_segment_quarantine(spark, f"{base}/quarantine").collect() == []
     assert seg_stream.read_segment_table(spark, f"{base}/table").count() == 1
+
+
+def test_a_batch_of_turn_lines_leaves_one_file_per_bucket(spark):
+    base = folder(spark, "many_tasks")
+    rows = [line for r in range(40) for line in lines(r, 100 + r, ["0,5,A"], first_id=r)]
+    frame = spark.createDataFrame(rows, schemas.TURN_LINES)
+    frame.repartition(8).write.parquet(f"{base}/in")
+    runs = spark.createDataFrame([run(100 + r, r, "diarize") for r in range(40)], schemas.MODEL_RUNS)
+    turn_stream.ingest_turn_stream(spark, f"{base}/in", runs, f"{base}/lines", f"{base}/turns", f"{base}/bad", f"{base}/checkpoint")
+    assert turn_stream.read_turn_table(spark, f"{base}/turns").count() == 40
+    stored = spark.read.parquet(f"{base}/lines")
+    assert len(stored.inputFiles()) == stored.select("bucket").distinct().count()
