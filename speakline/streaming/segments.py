@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from speakline.plans.cue_table import stored_rows
 from speakline.session import keep_state_on_disk
 from speakline.sources import schemas
-from speakline.sources.transcripts import SEGMENT_COLUMNS, segment_rows
+from speakline.sources.transcripts import SEGMENT_COLUMNS, judge_segments, segment_rows
 
 QUARANTINE = "segment_id bigint, recording_id bigint, run_id bigint, reason string"
 
@@ -52,7 +52,7 @@ def ingest_segment_stream(
     reader = spark.readStream.schema(schemas.TRANSCRIPT_SEGMENTS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    deduped = reader.parquet(source).dropDuplicates(["segment_id"])
+    deduped = judge_segments(reader.parquet(source)).dropDuplicates(["segment_id"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -6,6 +6,7 @@ import os
 import uuid
 
 from speakline.sources import schemas
+from speakline.sources.transcripts import ingest_transcript_segments
 from speakline.streaming import segments as seg_stream
 from speakline.streaming import turns as turn_stream
 
@@ -77,3 +78,12 @@ def test_a_batch_of_turn_lines_leaves_one_file_per_bucket(spark):
     assert turn_stream.read_turn_table(spark, f"{base}/turns").count() == 40
     stored = spark.read.parquet(f"{base}/lines")
     assert len(stored.inputFiles()) == stored.select("bucket").distinct().count()
+
+
+def test_repeated_segments_are_dropped_without_their_words(spark, capsys):
+    frame = spark.createDataFrame([segment(1, 1, 1, 0, [(0.0, 1.0, " a")])] * 2, schemas.TRANSCRIPT_SEGMENTS)
+    table, quarantine = ingest_transcript_segments(frame)
+    table.explain()
+    plan = capsys.readouterr().out
+    assert "first(text" in plan and "first(words" not in plan
+    assert table.count() == 1 and quarantine.isEmpty()
