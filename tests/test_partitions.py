@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from speakline.session import PARTITION_BYTES, shuffle_partitions, size_partitions, write_bucketed
+from speakline.sources.files import read_text_files
 
 
 def test_partitions_grow_with_the_input(spark):
@@ -12,3 +16,14 @@ def test_partitions_grow_with_the_input(spark):
     assert len(stored.inputFiles()) == 20 and stored.count() == 2_000
     size_partitions(spark, 1)
     assert shuffle_partitions(spark) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_task_reads_many_small_files(spark):
+    size_partitions(spark, 1)
+    folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), f"small {uuid.uuid4().hex[:8]}")
+    os.makedirs(folder)
+    for i in range(200):
+        with open(f"{folder}/{i}.csv", "w") as out:
+            out.write("0,900,Ann\n")
+    files = read_text_files(spark, folder, "*.csv")
+    assert files.count() == 200 and files.rdd.getNumPartitions() <= 8
